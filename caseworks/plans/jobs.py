@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseworks import policy
-from caseworks.operators import caseload, queue
-from caseworks.session import prepare
-from caseworks.sources.tables import read_distinct
+from caseworks.operators import attachments, caseload, quality, queue, records, seeding, traffic, workflow
+from caseworks.operators import settings as settings_ops
+from caseworks.session import prepare, run_dir
+from caseworks.sources import decoding, sinks
+from caseworks.sources.tables import read_distinct, read_raw
 
 
 def _cases(spark: SparkSession, location: str) -> DataFrame:
@@ -137,4 +139,291 @@ def count_matching(spark: SparkSession, location: str) -> DataFrame:
     return queue.count_matching(_cases(spark, location))
 
 
-AS_OF = policy.AS_OF
+# Shared readers -------------------------------------------------------------
+
+
+def _notes(spark: SparkSession, location: str) -> DataFrame:
+    return read_distinct(prepare(spark), location, "case_notes")
+
+
+def _requests(spark: SparkSession, location: str) -> DataFrame:
+    return read_distinct(prepare(spark), location, "requests")
+
+
+def _commands(spark: SparkSession, location: str) -> DataFrame:
+    return decoding.decode_commands(read_distinct(prepare(spark), location, "command_log"))
+
+
+def _patches(spark: SparkSession, location: str) -> DataFrame:
+    return decoding.decode_setting_patches(read_distinct(prepare(spark), location, "setting_patches"))
+
+
+def _settings(spark: SparkSession, location: str) -> DataFrame:
+    return read_distinct(prepare(spark), location, "settings")
+
+
+def _replay(spark: SparkSession, location: str, ops: tuple[str, ...] | None = None) -> workflow.Replay:
+    commands = _commands(spark, location)
+    if ops is not None:
+        commands = commands.where(F.col("op").isin(list(ops)))
+    return workflow.Replay(_cases(spark, location), _notes(spark, location), commands)
+
+
+# Records --------------------------------------------------------------------
+
+
+def case_with_notes(spark: SparkSession, location: str) -> DataFrame:
+    return records.case_with_notes(_cases(spark, location), _notes(spark, location))
+
+
+def note_timeline(spark: SparkSession, location: str) -> DataFrame:
+    return records.note_timeline(_notes(spark, location))
+
+
+def document_manifest(spark: SparkSession, location: str) -> DataFrame:
+    return records.document_manifest(read_distinct(prepare(spark), location, "cases", ["id"]))
+
+
+def case_detail(spark: SparkSession, location: str) -> DataFrame:
+    return records.case_detail(_cases(spark, location), _notes(spark, location))
+
+
+def export_case_json(spark: SparkSession, location: str) -> DataFrame:
+    """Writes one JSON line per case under the run folder and returns the
+    (id, json) rows."""
+    out = records.export_case_json(_cases(spark, location), _notes(spark, location))
+    folder = run_dir(spark, "export_case_json")
+    sinks.write_parquet(out, folder + "/records")
+    written = spark.read.parquet(folder + "/records")
+    sinks.write_json_lines(written, "json", folder + "/json")
+    return written
+
+
+def stale_open_cases(spark: SparkSession, location: str) -> DataFrame:
+    return records.stale_open_cases(_cases(spark, location), _notes(spark, location))
+
+
+# Seed notes -----------------------------------------------------------------
+
+
+def seed_notes(spark: SparkSession, location: str) -> DataFrame:
+    return seeding.seed_notes(_cases(spark, location))
+
+
+def intake_notes(spark: SparkSession, location: str) -> DataFrame:
+    return seeding.intake_notes(_cases(spark, location))
+
+
+def outcome_notes(spark: SparkSession, location: str) -> DataFrame:
+    return seeding.outcome_notes(_cases(spark, location))
+
+
+def pending_notes(spark: SparkSession, location: str) -> DataFrame:
+    return seeding.pending_notes(_cases(spark, location))
+
+
+# Quality --------------------------------------------------------------------
+
+
+def constraint_audit(spark: SparkSession, location: str) -> DataFrame:
+    spark = prepare(spark)
+    return quality.constraint_audit(read_raw(spark, location, "cases"), read_raw(spark, location, "case_notes"))
+
+
+def ingest_case_snapshot(spark: SparkSession, location: str) -> DataFrame:
+    """Writes clean and quarantined cases and notes under the run folder and
+    returns every distinct case with its problems."""
+    cases = quality.case_problems(_cases(spark, location))
+    notes = quality.note_problems(_notes(spark, location), _cases(spark, location))
+    folder = run_dir(spark, "ingest_case_snapshot")
+    checked = sinks.write_parquet(cases, folder + "/checked_cases")
+    cases = spark.read.parquet(checked)
+    clean = F.size("problems") == 0
+    sinks.write_parquet(cases.where(clean).drop("problems"), folder + "/cases")
+    sinks.write_parquet(cases.where(~clean), folder + "/quarantine/cases")
+    sinks.write_parquet(notes.where(clean).drop("problems"), folder + "/case_notes")
+    sinks.write_parquet(notes.where(~clean), folder + "/quarantine/case_notes")
+    return cases
+
+
+def unknown_case_refs(spark: SparkSession, location: str) -> DataFrame:
+    return quality.unknown_case_refs(
+        _cases(spark, location), _commands(spark, location), _notes(spark, location), _requests(spark, location)
+    )
+
+
+RETENTION_DAYS = 365
+
+
+def cascade_delete(spark: SparkSession, location: str) -> DataFrame:
+    """Retention purge: deletes the cases closed more than a year before
+    the snapshot together with their notes, writes the remaining tables under
+    the run folder and returns every removed row."""
+    spark = prepare(spark)
+    cases = read_raw(spark, location, "cases")
+    cutoff = F.lit(policy.AS_OF) - F.expr(f"INTERVAL {RETENTION_DAYS} DAYS")
+    expired = cases.where(F.col("closed_at") < cutoff).select("id")
+    removed, cases_left, notes_left = quality.cascade_delete(cases, read_raw(spark, location, "case_notes"), expired)
+    folder = run_dir(spark, "cascade_delete")
+    sinks.write_parquet(removed, folder + "/removed")
+    sinks.write_parquet(cases_left, folder + "/cases")
+    sinks.write_parquet(notes_left, folder + "/case_notes")
+    return spark.read.parquet(folder + "/removed")
+
+
+def ingest_request_log(spark: SparkSession, location: str) -> DataFrame:
+    """Writes the clean log partitioned by day and the quarantined rows under
+    the run folder, and returns every distinct request with its problems."""
+    checked = quality.request_problems(_requests(spark, location))
+    folder = run_dir(spark, "ingest_request_log")
+    sinks.write_parquet(checked, folder + "/checked")
+    checked = spark.read.parquet(folder + "/checked")
+    clean = F.size("problems") == 0
+    sinks.write_parquet(
+        checked.where(clean).drop("problems").withColumn("day", F.to_date("started_at")), folder + "/requests", ["day"]
+    )
+    sinks.write_parquet(checked.where(~clean), folder + "/quarantine/requests")
+    return checked
+
+
+# Decoding and validation ----------------------------------------------------
+
+
+def decode_commands(spark: SparkSession, location: str) -> DataFrame:
+    return _commands(spark, location)
+
+
+def decode_setting_patches(spark: SparkSession, location: str) -> DataFrame:
+    return _patches(spark, location)
+
+
+def validate_intake(spark: SparkSession, location: str) -> DataFrame:
+    return workflow.validate_intake(_commands(spark, location))
+
+
+def validate_status(spark: SparkSession, location: str) -> DataFrame:
+    return workflow.validate_status(_commands(spark, location))
+
+
+def validate_notes(spark: SparkSession, location: str) -> DataFrame:
+    return workflow.validate_notes(_commands(spark, location))
+
+
+# Workflow -------------------------------------------------------------------
+
+
+def assign_ids(spark: SparkSession, location: str) -> DataFrame:
+    return workflow.assign_ids(_replay(spark, location, ("create",)))
+
+
+def create_cases(spark: SparkSession, location: str) -> DataFrame:
+    return workflow.create_cases(_replay(spark, location, ("create",)))
+
+
+def apply_status_changes(spark: SparkSession, location: str) -> DataFrame:
+    replay = _replay(spark, location, ("set_status",))
+    return replay.result_cases.select("id", "status", "assigned_officer", "updated_at", "closed_at", "sla_due_date")
+
+
+def audit_notes(spark: SparkSession, location: str) -> DataFrame:
+    return workflow.audit_notes(_replay(spark, location))
+
+
+def add_notes(spark: SparkSession, location: str) -> DataFrame:
+    """Appends the valid note requests: writes the updated cases and the new
+    notes under the run folder and returns the new notes."""
+    replay = _replay(spark, location, ("add_note",))
+    folder = run_dir(spark, "add_notes")
+    sinks.write_parquet(replay.result_cases, folder + "/cases")
+    sinks.write_parquet(replay.appended_notes.drop("op"), folder + "/new_notes")
+    return spark.read.parquet(folder + "/new_notes").select("seq", "id", "case_id", "author", "body", "created_at")
+
+
+def replay_output(spark: SparkSession, location: str, folder: str | None = None) -> str:
+    """Runs the full replay and writes cases, appended notes and rejects to a
+    folder of its own; returns that folder."""
+    replay = _replay(spark, location)
+    folder = folder or run_dir(spark, "replay_commands")
+    sinks.write_parquet(replay.result_cases, folder + "/cases")
+    sinks.write_parquet(replay.appended_notes.drop("op"), folder + "/new_notes")
+    sinks.write_parquet(replay.rejects, folder + "/rejects")
+    return folder
+
+
+def replay_commands(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.parquet(replay_output(spark, location) + "/cases")
+
+
+def command_rejects(spark: SparkSession, location: str) -> DataFrame:
+    return workflow.command_rejects(_replay(spark, location))
+
+
+def replayed_notes(spark: SparkSession, location: str) -> DataFrame:
+    return workflow.replayed_notes(_replay(spark, location))
+
+
+def status_transitions(spark: SparkSession, location: str) -> DataFrame:
+    return workflow.status_transitions(_replay(spark, location))
+
+
+def reopened_cases(spark: SparkSession, location: str) -> DataFrame:
+    return workflow.reopened_cases(_replay(spark, location))
+
+
+def dashboard_after_replay(spark: SparkSession, location: str) -> DataFrame:
+    return caseload.dashboard(_replay(spark, location).result_cases, policy.LOG_END)
+
+
+def fingerprint_attachments(spark: SparkSession, location: str) -> DataFrame:
+    return attachments.fingerprint_attachments(read_distinct(prepare(spark), location, "attachments"))
+
+
+def intake_with_attachment(spark: SparkSession, location: str) -> DataFrame:
+    replay = _replay(spark, location, ("create",))
+    return attachments.intake_with_attachment(replay.created, read_distinct(prepare(spark), location, "attachments"))
+
+
+# Settings -------------------------------------------------------------------
+
+
+def settings_state(spark: SparkSession, location: str) -> DataFrame:
+    """Writes the compacted settings table ordered by name and returns it."""
+    state = settings_ops.settings_state(_settings(spark, location), _patches(spark, location))
+    folder = run_dir(spark, "settings_state")
+    sinks.write_parquet(state.coalesce(1), folder + "/settings")
+    return spark.read.parquet(folder + "/settings")
+
+
+def settings_as_of(spark: SparkSession, location: str) -> DataFrame:
+    return settings_ops.settings_as_of(_requests(spark, location), _settings(spark, location), _patches(spark, location))
+
+
+def scenario_episodes(spark: SparkSession, location: str) -> DataFrame:
+    return settings_ops.scenario_episodes(_settings(spark, location), _patches(spark, location))
+
+
+def errors_during_scenarios(spark: SparkSession, location: str) -> DataFrame:
+    return settings_ops.errors_during_scenarios(settings_as_of(spark, location))
+
+
+# Traffic --------------------------------------------------------------------
+
+
+def flow_counters(spark: SparkSession, location: str) -> DataFrame:
+    return traffic.flow_counters(_requests(spark, location))
+
+
+def hot_cases_top_k(spark: SparkSession, location: str) -> DataFrame:
+    return traffic.hot_cases_top_k(_requests(spark, location))
+
+
+def error_rate_by_minute(spark: SparkSession, location: str) -> DataFrame:
+    return traffic.error_rate_by_minute(_requests(spark, location))
+
+
+def request_latency_percentiles(spark: SparkSession, location: str) -> DataFrame:
+    return traffic.request_latency_percentiles(_requests(spark, location))
+
+
+def distinct_cases_touched(spark: SparkSession, location: str) -> DataFrame:
+    return traffic.distinct_cases_touched(_requests(spark, location))
