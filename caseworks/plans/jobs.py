@@ -16,7 +16,11 @@ from caseworks.operators import attachments, caseload, quality, queue, records,
 from caseworks.operators import settings as settings_ops
 from caseworks.session import prepare, run_dir
 from caseworks.sources import decoding, sinks
-from caseworks.sources.tables import read_distinct, read_raw
+from caseworks.sources.tables import read_distinct, read_raw, table_path
+from caseworks.streaming import case_state as case_stream
+from caseworks.streaming import error_windows as error_stream
+from caseworks.streaming import flow_counters as flow_stream
+from caseworks.streaming import settings_tags as settings_stream
 
 
 def _cases(spark: SparkSession, location: str) -> DataFrame:
@@ -427,3 +431,37 @@ def request_latency_percentiles(spark: SparkSession, location: str) -> DataFrame
 
 def distinct_cases_touched(spark: SparkSession, location: str) -> DataFrame:
     return traffic.distinct_cases_touched(_requests(spark, location))
+
+
+# Streaming --------------------------------------------------------------------
+# Each job processes the whole table as a file stream (availableNow), in a
+# run folder of its own, and returns the final result.
+
+
+def stream_flow_counters(spark: SparkSession, location: str) -> DataFrame:
+    spark = prepare(spark)
+    return flow_stream.run(spark, table_path(location, "requests"), run_dir(spark, "stream_flow_counters"))
+
+
+def stream_case_state(spark: SparkSession, location: str) -> DataFrame:
+    spark = prepare(spark)
+    state = case_stream.run(
+        spark,
+        table_path(location, "command_log"),
+        run_dir(spark, "stream_case_state"),
+        _cases(spark, location),
+        _notes(spark, location),
+    )
+    return state.current_cases()
+
+
+def stream_with_settings(spark: SparkSession, location: str) -> DataFrame:
+    spark = prepare(spark)
+    return settings_stream.run(
+        spark, table_path(location, "requests"), table_path(location, "settings"), run_dir(spark, "stream_with_settings")
+    )
+
+
+def stream_error_rate_windows(spark: SparkSession, location: str) -> DataFrame:
+    spark = prepare(spark)
+    return error_stream.run(spark, table_path(location, "requests"), run_dir(spark, "stream_error_rate_windows"))
