@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from caseworks.operators.workflow import Replay
 from caseworks.sources.decoding import decode_commands
-from caseworks.sources.schemas import CASE_COLUMNS, CASES, COMMAND_LOG
+from caseworks.sources.schemas import CASE_COLUMNS, CASES, COMMAND_LOG, NOTE_COLUMNS
 from caseworks.streaming.common import batch_folder, committed_batches, read_stream, run_until_done, trigger_options
 
 META = "seq long, max_case_id long, max_note_id long"
@@ -75,7 +75,7 @@ class CaseState:
         )
         replay.result_cases.write.mode("overwrite").parquet(self.folder("cases", batch_id))
         written = self.spark.read.schema(CASES).parquet(self.folder("cases", batch_id))
-        replay.appended_notes.drop("op").write.mode("overwrite").parquet(self.folder("notes", batch_id))
+        replay.appended_notes.select(*NOTE_COLUMNS).write.mode("overwrite").parquet(self.folder("notes", batch_id))
         notes = self.spark.read.parquet(self.folder("notes", batch_id))
         rejects = replay.rejects.unionByName(late.select("seq", "op", F.lit("out_of_order").alias("reason")))
         rejects.write.mode("overwrite").parquet(self.folder("rejects", batch_id))
@@ -100,7 +100,7 @@ class CaseState:
         appended = [self.folder("notes", b) for b in committed_batches(self.spark, f"{self.out}/meta")]
         if not appended:
             return self.snapshot_notes
-        return self.snapshot_notes.unionByName(self.spark.read.parquet(*appended))
+        return self.snapshot_notes.select(*NOTE_COLUMNS).unionByName(self.spark.read.parquet(*appended).select(*NOTE_COLUMNS))
 
     def rejects(self) -> DataFrame:
         done = [self.folder("rejects", b) for b in committed_batches(self.spark, f"{self.out}/meta")]

@@ -1,116 +1,140 @@
 """Per-minute failure counts by flow on event time, with a watermark.
 
-The watermark is the highest ``started_at`` of earlier micro-batches minus
-the delay; Spark drops rows below it and reports how many in the query
-progress (``numRowsDroppedByWatermark``), which this job appends to a side
-output per batch. Repeated seqs are dropped within the watermark, so each
-counts once, also after a restart. A minute is emitted once its window
-closes; when the input ends, the windows still open are read from the
-aggregation state and emitted as well.
+The watermark is the highest ``started_at`` seen in earlier micro-batches
+minus the delay. A row below it when it arrives is dropped and counted in a
+side output. Spark's own watermark filters late rows against the watermark
+of the batch before the previous one, one batch later than this rule, so the
+rule is applied in the batch function. The state between batches is small
+and bounded by the delay:
+
+* ``open``: partial (total, failed) counts of the minutes not yet emitted;
+* ``seen``: seqs already counted whose rows could still arrive on time;
+* ``meta``: the highest start time seen.
+
+A minute is emitted once the watermark passes its end; when the input ends,
+the minutes still open are emitted too. Every batch writes its own folders,
+and a re-run batch reads the state of the batch before it, so a restart
+counts nothing twice.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseworks.sources.schemas import REQUESTS
-from caseworks.streaming.common import (
-    batch_folder,
-    committed_batches,
-    read_stream,
-    run_until_done,
-    trigger_options,
-    use_rocksdb,
-)
-
-DELAY = "10 minutes"
-COLUMNS = ["flow", "minute", "total", "failed", "failure_rate"]
-
-
-def windowed_counts(requests: DataFrame, delay: str = DELAY) -> DataFrame:
-    status = F.col("http_status")
-    return (
-        requests.withWatermark("started_at", delay)
-        .dropDuplicatesWithinWatermark(["seq"])
-        .where(status.isNotNull())
-        .groupBy("flow", F.window("started_at", "1 minute"))
-        .agg(F.count(F.lit(1)).alias("total"), F.count(F.when((status < 200) | (status > 299), 1)).alias("failed"))
-    )
+from caseworks.streaming.common import batch_folder, committed_batches, read_stream, run_until_done, trigger_options
 
-
-def _rows(counts: DataFrame) -> DataFrame:
-    return counts.select(
-        "flow",
-        F.col("window.start").alias("minute"),
-        "total",
-        "failed",
-        (F.col("failed") / F.col("total")).alias("failure_rate"),
-    )
+DELAY_SECONDS = 600
+COLUMNS = ["flow", "minute", "total", "failed", "failure_rate"]
+OPEN = "flow string, minute timestamp, total long, failed long"
+SEEN = "seq long, started_at timestamp"
+META = "top timestamp"
+
+
+class ErrorWindows:
+    def __init__(self, spark: SparkSession, out: str, delay_seconds: int = DELAY_SECONDS):
+        self.spark, self.out, self.delay = spark, out, delay_seconds
+
+    def folder(self, part: str, batch_id: int) -> str:
+        return batch_folder(f"{self.out}/{part}", batch_id)
+
+    def last_before(self, batch_id: int) -> int | None:
+        done = [b for b in committed_batches(self.spark, f"{self.out}/meta") if b < batch_id]
+        return done[-1] if done else None
+
+    def _state(self, batch_id: int):
+        last = self.last_before(batch_id)
+        if last is None:
+            empty = self.spark.createDataFrame
+            return empty([], OPEN), empty([], SEEN), None
+        read = self.spark.read
+        top = read.parquet(self.folder("meta", last)).collect()[0]["top"]
+        return read.schema(OPEN).parquet(self.folder("open", last)), read.schema(SEEN).parquet(self.folder("seen", last)), top
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        open_counts, seen, top = self._state(batch_id)
+        rows = batch.distinct()
+        if top is not None:
+            watermark = F.timestamp_micros(F.lit(int(top.timestamp() * 1_000_000) - self.delay * 1_000_000))
+            is_late = F.col("started_at") < watermark
+        else:
+            is_late = F.lit(False)
+        marked = rows.withColumn("_late", is_late)
+        late = marked.where(F.col("_late"))
+        self.spark.createDataFrame([(batch_id, late.count())], "batch_id long, late_rows long").coalesce(1).write.mode(
+            "overwrite"
+        ).parquet(self.folder("late_rows", batch_id))
+        fresh = marked.where(~F.col("_late")).drop("_late").dropDuplicates(["seq"]).join(seen, "seq", "left_anti")
+
+        batch_top = rows.agg(F.max("started_at")).collect()[0][0]
+        new_top = max(t for t in (top, batch_top) if t is not None) if (top or batch_top) else None
+        status = F.col("http_status")
+        added = (
+            fresh.where(status.isNotNull())
+            .groupBy("flow", F.date_trunc("minute", F.col("started_at")).alias("minute"))
+            .agg(F.count(F.lit(1)).alias("total"), F.count(F.when((status < 200) | (status > 299), 1)).alias("failed"))
+        )
+        merged = (
+            open_counts.unionByName(added)
+            .groupBy("flow", "minute")
+            .agg(F.sum("total").cast("long").alias("total"), F.sum("failed").cast("long").alias("failed"))
+        )
+        if new_top is not None:
+            horizon = int(new_top.timestamp() * 1_000_000) - self.delay * 1_000_000
+            closes = (F.unix_micros("minute") + F.lit(60_000_000)) <= F.lit(horizon)
+            keeps = F.unix_micros("started_at") >= F.lit(horizon)
+        else:
+            closes, keeps = F.lit(False), F.lit(True)
+        merged = merged.withColumn("_closed", closes)
+        merged.where(F.col("_closed")).drop("_closed").withColumn(
+            "failure_rate", F.col("failed") / F.col("total")
+        ).write.mode("overwrite").parquet(self.folder("minutes", batch_id))
+        merged.where(~F.col("_closed")).drop("_closed").write.mode("overwrite").parquet(self.folder("open", batch_id))
+        seen.unionByName(fresh.select("seq", "started_at")).where(keeps).write.mode("overwrite").parquet(
+            self.folder("seen", batch_id)
+        )
+        self.spark.createDataFrame([(new_top,)], META).coalesce(1).write.mode("overwrite").parquet(
+            self.folder("meta", batch_id)
+        )
+
+    def output(self) -> DataFrame:
+        """Emitted minutes plus the minutes still open."""
+        done = committed_batches(self.spark, f"{self.out}/meta")
+        if not done:
+            return self.spark.createDataFrame([], OPEN).withColumn("failure_rate", F.lit(None).cast("double"))
+        emitted = self.spark.read.parquet(*[self.folder("minutes", b) for b in done]).select(*COLUMNS)
+        still_open = self.spark.read.schema(OPEN).parquet(self.folder("open", done[-1]))
+        return emitted.unionByName(still_open.withColumn("failure_rate", F.col("failed") / F.col("total")))
+
+    def late_rows(self) -> DataFrame:
+        done = committed_batches(self.spark, f"{self.out}/meta")
+        return self.spark.read.parquet(*[self.folder("late_rows", b) for b in done])
 
 
 def start(
     spark: SparkSession,
     source: str,
     out: str,
-    delay: str = DELAY,
+    delay_seconds: int = DELAY_SECONDS,
     available_now: bool = False,
     interval: str = "10 seconds",
     files_per_trigger: int | None = None,
 ):
-    use_rocksdb(spark)
-    counts = windowed_counts(read_stream(spark, source, REQUESTS, files_per_trigger), delay)
-
-    def write(closed: DataFrame, batch_id: int) -> None:
-        _rows(closed).write.mode("overwrite").parquet(batch_folder(f"{out}/minutes", batch_id))
-
-    return (
-        counts.writeStream.outputMode("append")
-        .foreachBatch(write)
+    windows = ErrorWindows(spark, out, delay_seconds)
+    query = (
+        read_stream(spark, source, REQUESTS, files_per_trigger)
+        .writeStream.foreachBatch(windows.apply)
         .option("checkpointLocation", f"{out}/_checkpoint")
         .trigger(**trigger_options(available_now, interval))
         .start()
     )
+    return query, windows
 
 
-def record_late_rows(spark: SparkSession, query, out: str) -> None:
-    """Appends the rows each batch dropped as late to the side output."""
-    rows = []
-    for p in query.recentProgress:
-        dropped = sum(int(op.get("numRowsDroppedByWatermark", 0) or 0) for op in p.get("stateOperators", []))
-        rows.append((int(p["batchId"]), dropped, json.dumps(p.get("eventTime", {}))))
-    if rows:
-        df = spark.createDataFrame(rows, "batch_id long, late_rows long, event_time string")
-        df.coalesce(1).write.mode("append").parquet(f"{out}/late_rows")
-
-
-def open_windows(spark: SparkSession, out: str) -> DataFrame:
-    """Windows still held in the aggregation state, i.e. not yet emitted."""
-    state = spark.read.format("statestore").option("operatorId", 0).load(f"{out}/_checkpoint")
-    # The buffers of the two counts share a name, so they are renamed by position.
-    value = F.col("value").cast("struct<total:bigint,failed:bigint>")
-    return state.select(
-        F.col("key.flow").alias("flow"),
-        F.col("key.window.start").alias("minute"),
-        value["total"].alias("total"),
-        value["failed"].alias("failed"),
-    ).withColumn("failure_rate", F.col("failed") / F.col("total"))
-
-
-def output(spark: SparkSession, out: str, include_open: bool = True) -> DataFrame:
-    folders = [batch_folder(f"{out}/minutes", b) for b in committed_batches(spark, f"{out}/minutes")]
-    emitted = spark.read.parquet(*folders).select(*COLUMNS) if folders else None
-    parts = [p for p in (emitted, open_windows(spark, out) if include_open else None) if p is not None]
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p.select(*COLUMNS))
-    return result
-
-
-def run(spark: SparkSession, source: str, out: str, delay: str = DELAY, files_per_trigger: int | None = None) -> DataFrame:
-    query = start(spark, source, out, delay, available_now=True, files_per_trigger=files_per_trigger)
+def run(
+    spark: SparkSession, source: str, out: str, delay_seconds: int = DELAY_SECONDS, files_per_trigger: int | None = None
+) -> DataFrame:
+    query, windows = start(spark, source, out, delay_seconds, available_now=True, files_per_trigger=files_per_trigger)
     run_until_done(query)
-    record_late_rows(spark, query, out)
-    return output(spark, out)
+    return windows.output()
