@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseworks import policy
-from caseworks.operators import attachments, caseload, quality, queue, records, seeding, traffic, workflow
+from caseworks.operators import attachments, caseload, quality, queue, queue_log, records, seeding, traffic, workflow
 from caseworks.operators import settings as settings_ops
 from caseworks.session import prepare, run_dir
 from caseworks.sources import decoding, sinks
@@ -465,3 +465,7 @@ def stream_with_settings(spark: SparkSession, location: str) -> DataFrame:
 def stream_error_rate_windows(spark: SparkSession, location: str) -> DataFrame:
     spark = prepare(spark)
     return error_stream.run(spark, table_path(location, "requests"), run_dir(spark, "stream_error_rate_windows"))
+
+
+def queue_request_totals(spark: SparkSession, location: str) -> DataFrame:
+    return queue_log.queue_request_totals(_requests(spark, location), _cases(spark, location))
