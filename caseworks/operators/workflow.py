@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from caseworks import policy
 from caseworks.functions.columns import case_number, in_domain, is_terminal, nonempty, sla_due
-from caseworks.plans.ordering import number_rows, number_within
+from caseworks.plans.ordering import number_rows, number_within, stable
 from caseworks.sources.schemas import CASE_COLUMNS
 
 WHITE_SPACE = r"\p{IsWhite_Space}"
@@ -143,16 +143,18 @@ class Replay:
 
     @cached_property
     def judged(self) -> DataFrame:
-        """Every command with ``content_reason``, the refusal on its own terms."""
-        return self.commands.withColumn("content_reason", _content_reason())
+        """Every command with ``content_reason``, the refusal on its own terms.
+
+        Every later step reads this set, so it is materialized once."""
+        return stable(self.commands.withColumn("content_reason", _content_reason()))
 
     @cached_property
     def created(self) -> DataFrame:
         """Accepted creates with their new ids: (seq, ts, id, ...)."""
         valid = self.judged.where((F.col("op") == "create") & F.col("content_reason").isNull())
         numbered = number_rows(valid.select("seq", "ts", "citizen_name", "case_type", "priority"), ["seq"], "_r")
-        return numbered.select(
-            "seq", "ts", (self.max_case_id + F.col("_r")).alias("id"), "citizen_name", "case_type", "priority"
+        return stable(
+            numbered.select("seq", "ts", (self.max_case_id + F.col("_r")).alias("id"), "citizen_name", "case_type", "priority")
         )
 
     @cached_property
@@ -186,12 +188,13 @@ class Replay:
         joined = cmds.join(known, cmds["case_id"] == known["id"], "left")
         exists = F.col("id").isNotNull() & (F.col("created_seq").isNull() | (F.col("created_seq") < F.col("seq")))
         reason = F.coalesce(F.col("content_reason"), F.when(~exists, F.lit("case_not_found")))
-        return joined.select(*[F.col(c) for c in self.commands.columns], reason.alias("reason"))
+        keep = ["seq", "ts", "op", "case_id", "status", "actor", "note_body"]
+        return stable(joined.select(*[F.col(c) for c in keep], reason.alias("reason")))
 
     @cached_property
     def rejects(self) -> DataFrame:
         """(seq, op, reason) for every refused command."""
-        others = self.judged.where(F.col("op").isin("create", "unknown") & F.col("content_reason").isNotNull()).select(
+        others = self.judged.where(~F.col("op").isin("set_status", "add_note") & F.col("content_reason").isNotNull()).select(
             "seq", "op", F.col("content_reason").alias("reason")
         )
         return others.unionByName(self.targeted.where(F.col("reason").isNotNull()).select("seq", "op", "reason"))
