@@ -37,6 +37,20 @@ FILES = {
     "queue_page": "first_queue_page.sql",
     "page_summary": "first_page_summary.sql",
     "count_matching": "matching_case_count.sql",
+    "case_with_notes": "notes_nested_per_case.sql",
+    "note_timeline": "notes_numbered_per_case.sql",
+    "document_manifest": "derived_documents.sql",
+    "case_detail": "nested_case_records.sql",
+    "stale_open_cases": "open_cases_without_recent_notes.sql",
+    "outcome_notes": "outcome_seed_notes.sql",
+    "pending_notes": "pending_seed_notes.sql",
+    "constraint_audit": "constraint_violation_counts.sql",
+    "ingest_case_snapshot": "cases_with_problems.sql",
+    "flow_counters": "request_counters_by_flow.sql",
+    "hot_cases_top_k": "most_requested_cases.sql",
+    "error_rate_by_minute": "failure_rate_per_minute.sql",
+    "fingerprint_attachments": "attachment_fingerprints.sql",
+    "display_columns": "report_display_columns.sql",
 }
 
 
