@@ -256,11 +256,11 @@ def unknown_case_refs(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-RETENTION_DAYS = 365
+RETENTION_DAYS = 90
 
 
 def cascade_delete(spark: SparkSession, location: str) -> DataFrame:
-    """Retention purge: deletes the cases closed more than a year before
+    """Retention purge: deletes the cases closed more than 90 days before
     the snapshot together with their notes, writes the remaining tables under
     the run folder and returns every removed row."""
     spark = prepare(spark)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseworks.operators.settings import settings_as_of
+from caseworks.operators.settings import settings_as_of, settings_columns, tag_with_values
 from caseworks.sources import sinks
 from caseworks.sources.schemas import REQUESTS, SETTINGS
 from caseworks.streaming.common import (
@@ -34,6 +34,11 @@ class SettingsTagger:
     def kept_copy(self) -> str:
         return f"{self.out}/settings_last_good"
 
+    def settings_rows(self) -> list:
+        """The current settings rows, or the last good copy when a read fails."""
+        self.settings()
+        return self.last_good
+
     def settings(self) -> DataFrame:
         try:
             rows = self.spark.read.schema(SETTINGS).parquet(self.settings_path).collect()
@@ -48,7 +53,8 @@ class SettingsTagger:
         return self.spark.createDataFrame(self.last_good, SETTINGS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        tagged = settings_as_of(batch, self.settings(), None)
+        events = batch.select("seq", "started_at", "flow", "http_status")
+        tagged = settings_columns(tag_with_values(events, self.settings_rows()))
         tagged.write.mode("overwrite").parquet(batch_folder(f"{self.out}/tagged", batch_id))
 
 
