@@ -88,16 +88,37 @@ def _pick(df: DataFrame, column: str, ids) -> DataFrame:
     return df.where(F.col(column).isin(sorted({int(i) for i in ids})))
 
 
-def case_detail(cases: DataFrame, notes: DataFrame, ids=None, as_of=policy.AS_OF) -> DataFrame:
-    """Each picked case with its breach flag, notes and documents."""
+def case_detail(cases: DataFrame, notes: DataFrame, ids=None, as_of=policy.AS_OF, documents=None) -> DataFrame:
+    """Each picked case with its breach flag, notes and documents.
+
+    Documents are derived from the id unless ``documents`` is given: a
+    DataFrame of (case_id, position, name, pages, status, checksum) rows, or
+    a function returning one. Documents are best-effort: when that source
+    fails to load, every case keeps an empty list and ``documents_error``
+    says why, while the case and its notes are still returned.
+    """
     picked = cases if ids is None else _pick(cases, "id", ids)
     picked_notes = notes if ids is None else _pick(notes, "case_id", ids)
     detail = _with_notes(picked, picked_notes)
-    return detail.select(
-        *CASE_COLUMNS,
-        sla_breached(F.col("status"), F.col("sla_due_date"), as_of).alias("sla_breached"),
-        "notes",
-        documents_column(F.col("id")).alias("documents"),
+    columns = [*CASE_COLUMNS, sla_breached(F.col("status"), F.col("sla_due_date"), as_of).alias("sla_breached"), "notes"]
+    if documents is None:
+        return detail.select(*columns, documents_column(F.col("id")).alias("documents"))
+    empty = F.array().cast(f"array<{DOCUMENT_STRUCT}>")
+    try:
+        source = documents() if callable(documents) else documents
+        source.schema  # resolves the source now, so a missing one fails here
+    except Exception as exc:  # the documents source is optional
+        reason = str(exc).splitlines()[0][:200]
+        return detail.select(*columns, empty.alias("documents"), F.lit(reason).alias("documents_error"))
+    nested = source.groupBy("case_id").agg(
+        F.transform(
+            F.sort_array(F.collect_list(F.struct("position", "name", "pages", "status", "checksum"))),
+            lambda d: F.struct(d["name"].alias("name"), d["pages"].alias("pages"), d["status"].alias("status"), d["checksum"].alias("checksum")),
+        ).alias("_docs")
+    )
+    joined = detail.join(nested.withColumnRenamed("case_id", "id"), "id", "left")
+    return joined.select(
+        *columns, F.coalesce(F.col("_docs"), empty).alias("documents"), F.lit(None).cast("string").alias("documents_error")
     )
 
 

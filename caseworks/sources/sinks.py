@@ -49,3 +49,12 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def write_snapshot(cases: DataFrame, new_notes: DataFrame, path: str, partition_by_status: bool = False) -> str:
+    """Persists the result of a write batch: the new cases table and the
+    notes it added, in a folder of their own. With ``partition_by_status``
+    the cases are partitioned by status, so status filters prune files."""
+    write_parquet(cases, f"{path}/cases", ["status"] if partition_by_status else None)
+    write_parquet(new_notes, f"{path}/new_notes")
+    return path

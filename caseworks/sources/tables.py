@@ -46,3 +46,33 @@ def read_distinct(spark: SparkSession, location: str, name: str, columns: list[s
 def read_tables(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:
     """Several distinct tables at once, in the order named."""
     return [read_distinct(spark, location, n) for n in names]
+
+
+def scan_tables(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
+    """The distinct case and note tables of a snapshot folder."""
+    return read_distinct(spark, location, "cases"), read_distinct(spark, location, "case_notes")
+
+
+def read_jdbc(
+    spark: SparkSession,
+    url: str,
+    name: str,
+    properties: dict,
+    lower_id: int,
+    upper_id: int,
+    partitions: int,
+) -> DataFrame:
+    """A table from a live database, read in ``partitions`` parallel id
+    ranges and cast to the declared schema. The JDBC driver for the database
+    must be on the cluster's class path."""
+    schema, key = TABLES[name]
+    df = spark.read.jdbc(
+        url,
+        name,
+        column=key,
+        lowerBound=lower_id,
+        upperBound=upper_id,
+        numPartitions=partitions,
+        properties=properties,
+    )
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -231,3 +231,36 @@ def test_settings_patch_values(spark):
     assert final["BACKEND_SLOWDOWN"].enabled is True and final["BACKEND_SLOWDOWN"].intensity == 10
     assert final["BACKEND_SLOWDOWN"].updated_at == nv(2026, 3, 3)
     assert final["loadgen"].intensity == 100 and final["HIGH_CPU"].intensity == 0
+
+
+def test_case_detail_survives_missing_documents(spark, cases_of, tmp_path):
+    cases = cases_of([case(7), case(8)])
+    notes = spark.createDataFrame([], CASE_NOTES)
+    missing = str(tmp_path / "no_such_documents")
+    out = records.case_detail(cases, notes, documents=lambda: spark.read.parquet(missing)).collect()
+    assert len(out) == 2
+    assert all(r.documents == [] and r.documents_error for r in out)
+    derived = records.document_manifest(cases)
+    given = {r.id: r.documents for r in records.case_detail(cases, notes, documents=derived).collect()}
+    plain = {r.id: r.documents for r in records.case_detail(cases, notes).collect()}
+    assert given == plain
+
+
+def test_settings_active_only(spark):
+    base = spark.createDataFrame(
+        [("HIGH_CPU", True, 5, ts(2025, 1, 1)), ("loadgen", False, 6, ts(2025, 1, 1))], SETTINGS
+    )
+    patches = decoding.decode_setting_patches(spark.createDataFrame([], SETTING_PATCHES))
+    assert [r.name for r in settings.settings_state(base, patches, active_only=True).collect()] == ["HIGH_CPU"]
+
+
+def test_write_snapshot_round_trip(spark, cases_of, tmp_path):
+    from caseworks.sources.sinks import write_snapshot
+    from tests.compare import rows_of_spark
+
+    cases = cases_of([case(1, "Closed", closed=ts(2026, 1, 2)), case(2)])
+    notes = spark.createDataFrame([(1, 1, "Ann", "made-up note", ts(2026, 1, 2))], CASE_NOTES)
+    path = write_snapshot(cases, notes, str(tmp_path / "snap"), partition_by_status=True)
+    back = spark.read.schema(CASES).parquet(path + "/cases").select(*CASES.fieldNames())
+    assert rows_of_spark(back) == rows_of_spark(cases)
+    assert rows_of_spark(spark.read.parquet(path + "/new_notes")) == rows_of_spark(notes)

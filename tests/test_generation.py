@@ -1,0 +1,37 @@
+"""The case generator is reproducible and follows its distributions."""
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from caseworks import policy
+from caseworks.operators import seeding
+from caseworks.operators.quality import case_problems
+from tests.compare import rows_of_spark
+
+
+def test_same_rows_under_any_partitioning(spark):
+    a = seeding.generate_cases(spark, 2000, seed=7, partitions=1)
+    b = seeding.generate_cases(spark, 2000, seed=7, partitions=13)
+    assert rows_of_spark(a) == rows_of_spark(b)
+    assert rows_of_spark(a) != rows_of_spark(seeding.generate_cases(spark, 2000, seed=8, partitions=3))
+
+
+def test_rules_and_distributions(spark):
+    n = 20000
+    df = seeding.generate_cases(spark, n, seed=1)
+    assert df.count() == n
+    assert case_problems(df).where(F.size("problems") > 0).count() == 0
+    shares = {r.status: r["count"] / n for r in df.groupBy("status").count().collect()}
+    for status, weight in seeding.STATUS_WEIGHTS:
+        assert abs(shares[status] - weight / 100) < 0.02
+    as_of = policy.AS_OF.replace(tzinfo=None)
+    row = df.agg(
+        F.min("created_at").alias("first"),
+        F.max("created_at").alias("last"),
+        F.count(F.when(F.col("status").isin("Approved", "Denied", "Closed") != F.col("closed_at").isNotNull(), 1)).alias("bad_closed"),
+        F.count(F.when((F.col("status") == "New") & F.col("assigned_officer").isNotNull(), 1)).alias("bad_officer"),
+        F.count(F.when(F.col("closed_at") > F.lit(policy.AS_OF), 1)).alias("late_close"),
+    ).collect()[0]
+    assert row.first >= as_of - dt.timedelta(days=200) and row.last <= as_of
+    assert row.bad_closed == 0 and row.bad_officer == 0 and row.late_close == 0
