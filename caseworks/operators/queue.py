@@ -103,7 +103,8 @@ def lookup_cases(cases: DataFrame, ids, as_of=policy.AS_OF) -> DataFrame:
     (pushed to the scan as an IN filter) or a DataFrame with an ``id`` column
     (a semi join, so repeated ids give one row)."""
     if isinstance(ids, DataFrame):
-        picked = cases.join(ids.select(F.col(ids.columns[0]).alias("id")), "id", "left_semi")
+        # Distinct ids first: a hot id then costs one row per task, not one per request.
+        picked = cases.join(ids.select(F.col(ids.columns[0]).alias("id")).distinct(), "id", "left_semi")
     else:
         picked = cases.where(F.col("id").isin(sorted({int(i) for i in ids})))
     return with_breach_flag(picked, as_of)

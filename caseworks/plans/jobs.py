@@ -23,70 +23,76 @@ from caseworks.streaming import flow_counters as flow_stream
 from caseworks.streaming import settings_tags as settings_stream
 
 
-def _cases(spark: SparkSession, location: str) -> DataFrame:
-    return read_distinct(prepare(spark), location, "cases")
+def _cases(spark: SparkSession, location: str, columns: list[str] | None = None) -> DataFrame:
+    return read_distinct(prepare(spark), location, "cases", columns)
+
+
+# Columns each family of caseload queries reads.
+_COUNT = ["status", "case_type", "priority"]
+_TOTALS = ["status", "sla_due_date", "created_at", "closed_at"]
+_DASH = ["status", "case_type", "priority", "sla_due_date", "created_at", "closed_at"]
 
 
 # Caseload analytics -------------------------------------------------------
 
 
 def count_by_status(spark: SparkSession, location: str) -> DataFrame:
-    return caseload.count_by_status(_cases(spark, location))
+    return caseload.count_by_status(_cases(spark, location, ["status"]))
 
 
 def count_by_type(spark: SparkSession, location: str) -> DataFrame:
-    return caseload.count_by_type(_cases(spark, location))
+    return caseload.count_by_type(_cases(spark, location, ["case_type"]))
 
 
 def count_by_priority(spark: SparkSession, location: str) -> DataFrame:
-    return caseload.count_by_priority(_cases(spark, location))
+    return caseload.count_by_priority(_cases(spark, location, ["priority"]))
 
 
 def caseload_totals(spark: SparkSession, location: str) -> DataFrame:
-    return caseload.caseload_totals(_cases(spark, location))
+    return caseload.caseload_totals(_cases(spark, location, _TOTALS))
 
 
 def avg_days_to_close(spark: SparkSession, location: str) -> DataFrame:
-    return caseload.avg_days_to_close(_cases(spark, location))
+    return caseload.avg_days_to_close(_cases(spark, location, _TOTALS))
 
 
 def zero_filled_counts(spark: SparkSession, location: str) -> DataFrame:
-    return caseload.zero_filled_counts(_cases(spark, location))
+    return caseload.zero_filled_counts(_cases(spark, location, _COUNT))
 
 
 def percent_of_max(spark: SparkSession, location: str) -> DataFrame:
-    return caseload.percent_of_max(caseload.zero_filled_counts(_cases(spark, location)))
+    return caseload.percent_of_max(caseload.zero_filled_counts(_cases(spark, location, _COUNT)))
 
 
 def dashboard(spark: SparkSession, location: str) -> DataFrame:
-    return caseload.dashboard(_cases(spark, location))
+    return caseload.dashboard(_cases(spark, location, _DASH))
 
 
 def officer_workload(spark: SparkSession, location: str) -> DataFrame:
-    return caseload.officer_workload(_cases(spark, location))
+    return caseload.officer_workload(_cases(spark, location, ["assigned_officer", *_TOTALS]))
 
 
 def breach_by_type_priority(spark: SparkSession, location: str) -> DataFrame:
-    return caseload.breach_by_type_priority(_cases(spark, location))
+    return caseload.breach_by_type_priority(_cases(spark, location, _DASH))
 
 
 def daily_intake_and_closures(spark: SparkSession, location: str) -> DataFrame:
-    return caseload.daily_intake_and_closures(_cases(spark, location))
+    return caseload.daily_intake_and_closures(_cases(spark, location, ["created_at", "closed_at"]))
 
 
 def open_backlog_by_day(spark: SparkSession, location: str) -> DataFrame:
-    return caseload.open_backlog_by_day(_cases(spark, location))
+    return caseload.open_backlog_by_day(_cases(spark, location, _TOTALS))
 
 
 def time_to_close_by_type(spark: SparkSession, location: str) -> DataFrame:
-    return caseload.time_to_close_by_type(_cases(spark, location))
+    return caseload.time_to_close_by_type(_cases(spark, location, ["case_type", "created_at", "closed_at"]))
 
 
 # Queue --------------------------------------------------------------------
 
 
 def sla_breach_flag(spark: SparkSession, location: str) -> DataFrame:
-    return queue.sla_breach_flag(_cases(spark, location))
+    return queue.sla_breach_flag(_cases(spark, location, ["status", "sla_due_date"]))
 
 
 def filter_cases(spark: SparkSession, location: str) -> DataFrame:
@@ -94,17 +100,17 @@ def filter_cases(spark: SparkSession, location: str) -> DataFrame:
 
 
 def search_cases(spark: SparkSession, location: str) -> DataFrame:
-    return queue.search_cases(_cases(spark, location))
+    return queue.search_cases(_cases(spark, location, ["case_number", "citizen_name"]))
 
 
 def overdue_cases(spark: SparkSession, location: str) -> DataFrame:
-    return queue.overdue_cases(_cases(spark, location))
+    return queue.overdue_cases(_cases(spark, location, ["status", "priority", "sla_due_date"]))
 
 
 def lookup_cases(spark: SparkSession, location: str) -> DataFrame:
     """Answers every logged open-case request at once: the ids are the
     distinct case ids those requests target."""
-    requests = read_distinct(prepare(spark), location, "requests")
+    requests = read_distinct(prepare(spark), location, "requests", ["flow", "case_id"])
     ids = requests.where((F.col("flow") == "openCase") & F.col("case_id").isNotNull()).select(
         F.col("case_id").alias("id")
     )
@@ -112,23 +118,23 @@ def lookup_cases(spark: SparkSession, location: str) -> DataFrame:
 
 
 def sla_due_date(spark: SparkSession, location: str) -> DataFrame:
-    return queue.sla_due_date(_cases(spark, location))
+    return queue.sla_due_date(_cases(spark, location, ["priority", "created_at"]))
 
 
 def due_date_mismatches(spark: SparkSession, location: str) -> DataFrame:
-    return queue.due_date_mismatches(_cases(spark, location))
+    return queue.due_date_mismatches(_cases(spark, location, ["priority", "sla_due_date", "created_at"]))
 
 
 def display_columns(spark: SparkSession, location: str) -> DataFrame:
-    return queue.display_columns(_cases(spark, location))
+    return queue.display_columns(_cases(spark, location, ["status", "priority", "assigned_officer", "sla_due_date", "created_at", "closed_at"]))
 
 
 def triage_order(spark: SparkSession, location: str) -> DataFrame:
-    return queue.triage_order(_cases(spark, location))
+    return queue.triage_order(_cases(spark, location, ["priority", "sla_due_date"]))
 
 
 def paginate_all(spark: SparkSession, location: str) -> DataFrame:
-    return queue.paginate_all(_cases(spark, location))
+    return queue.paginate_all(_cases(spark, location, ["priority", "sla_due_date"]))
 
 
 def queue_page(spark: SparkSession, location: str) -> DataFrame:
@@ -136,22 +142,22 @@ def queue_page(spark: SparkSession, location: str) -> DataFrame:
 
 
 def page_summary(spark: SparkSession, location: str) -> DataFrame:
-    return queue.page_summary(_cases(spark, location))
+    return queue.page_summary(_cases(spark, location, ["status", "case_type", "priority", "sla_due_date", "citizen_name", "case_number"]))
 
 
 def count_matching(spark: SparkSession, location: str) -> DataFrame:
-    return queue.count_matching(_cases(spark, location))
+    return queue.count_matching(_cases(spark, location, ["status", "case_type", "priority", "sla_due_date", "citizen_name", "case_number"]))
 
 
 # Shared readers -------------------------------------------------------------
 
 
-def _notes(spark: SparkSession, location: str) -> DataFrame:
-    return read_distinct(prepare(spark), location, "case_notes")
+def _notes(spark: SparkSession, location: str, columns: list[str] | None = None) -> DataFrame:
+    return read_distinct(prepare(spark), location, "case_notes", columns)
 
 
-def _requests(spark: SparkSession, location: str) -> DataFrame:
-    return read_distinct(prepare(spark), location, "requests")
+def _requests(spark: SparkSession, location: str, columns: list[str] | None = None) -> DataFrame:
+    return read_distinct(prepare(spark), location, "requests", columns)
 
 
 def _commands(spark: SparkSession, location: str) -> DataFrame:
@@ -211,19 +217,19 @@ def stale_open_cases(spark: SparkSession, location: str) -> DataFrame:
 
 
 def seed_notes(spark: SparkSession, location: str) -> DataFrame:
-    return seeding.seed_notes(_cases(spark, location))
+    return seeding.seed_notes(_cases(spark, location, ["status", "assigned_officer", "created_at", "closed_at"]))
 
 
 def intake_notes(spark: SparkSession, location: str) -> DataFrame:
-    return seeding.intake_notes(_cases(spark, location))
+    return seeding.intake_notes(_cases(spark, location, ["status", "assigned_officer", "created_at"]))
 
 
 def outcome_notes(spark: SparkSession, location: str) -> DataFrame:
-    return seeding.outcome_notes(_cases(spark, location))
+    return seeding.outcome_notes(_cases(spark, location, ["status", "assigned_officer", "closed_at"]))
 
 
 def pending_notes(spark: SparkSession, location: str) -> DataFrame:
-    return seeding.pending_notes(_cases(spark, location))
+    return seeding.pending_notes(_cases(spark, location, ["status", "assigned_officer", "created_at"]))
 
 
 # Quality --------------------------------------------------------------------
@@ -252,7 +258,10 @@ def ingest_case_snapshot(spark: SparkSession, location: str) -> DataFrame:
 
 def unknown_case_refs(spark: SparkSession, location: str) -> DataFrame:
     return quality.unknown_case_refs(
-        _cases(spark, location), _commands(spark, location), _notes(spark, location), _requests(spark, location)
+        _cases(spark, location, ["id"]),
+        _commands(spark, location),
+        _notes(spark, location, ["case_id"]),
+        _requests(spark, location, ["case_id"]),
     )
 
 
@@ -399,7 +408,9 @@ def settings_state(spark: SparkSession, location: str) -> DataFrame:
 
 
 def settings_as_of(spark: SparkSession, location: str) -> DataFrame:
-    return settings_ops.settings_as_of(_requests(spark, location), _settings(spark, location), _patches(spark, location))
+    return settings_ops.settings_as_of(
+        _requests(spark, location, ["started_at", "flow", "http_status"]), _settings(spark, location), _patches(spark, location)
+    )
 
 
 def scenario_episodes(spark: SparkSession, location: str) -> DataFrame:
@@ -414,23 +425,23 @@ def errors_during_scenarios(spark: SparkSession, location: str) -> DataFrame:
 
 
 def flow_counters(spark: SparkSession, location: str) -> DataFrame:
-    return traffic.flow_counters(_requests(spark, location))
+    return traffic.flow_counters(_requests(spark, location, ["flow", "http_status"]))
 
 
 def hot_cases_top_k(spark: SparkSession, location: str) -> DataFrame:
-    return traffic.hot_cases_top_k(_requests(spark, location))
+    return traffic.hot_cases_top_k(_requests(spark, location, ["case_id", "http_status"]))
 
 
 def error_rate_by_minute(spark: SparkSession, location: str) -> DataFrame:
-    return traffic.error_rate_by_minute(_requests(spark, location))
+    return traffic.error_rate_by_minute(_requests(spark, location, ["flow", "started_at", "http_status"]))
 
 
 def request_latency_percentiles(spark: SparkSession, location: str) -> DataFrame:
-    return traffic.request_latency_percentiles(_requests(spark, location))
+    return traffic.request_latency_percentiles(_requests(spark, location, ["flow", "started_at", "finished_at"]))
 
 
 def distinct_cases_touched(spark: SparkSession, location: str) -> DataFrame:
-    return traffic.distinct_cases_touched(_requests(spark, location))
+    return traffic.distinct_cases_touched(_requests(spark, location, ["flow", "started_at", "case_id"]))
 
 
 # Streaming --------------------------------------------------------------------
@@ -468,4 +479,7 @@ def stream_error_rate_windows(spark: SparkSession, location: str) -> DataFrame:
 
 
 def queue_request_totals(spark: SparkSession, location: str) -> DataFrame:
-    return queue_log.queue_request_totals(_requests(spark, location), _cases(spark, location))
+    return queue_log.queue_request_totals(
+        _requests(spark, location, ["method", "path"]),
+        _cases(spark, location, ["status", "case_type", "priority", "sla_due_date", "citizen_name", "case_number"]),
+    )
