@@ -1,24 +1,30 @@
 """Keeping cases and notes current while commands arrive as a stream.
 
-Each micro-batch runs the batch replay on the state left by the last
-committed batch:
-
-* commands are decoded and repeated rows within the batch dropped;
-* a command whose seq is at or below the highest seq of an earlier batch is
-  not applied and goes to rejects as ``out_of_order``;
-* the new cases table, the notes the batch appends and its rejects are
-  written under ``batch=<id>`` folders, with a one-row meta table holding
-  the highest seq, case id and note id.
-
-The streaming checkpoint guarantees that a batch id always carries the same
-input; a batch re-run after a failure reads the state of the batch before it
-and overwrites only its own folders, so no command is applied twice.
+The cases table is kept merge-on-read: a base table plus, per micro-batch, a
+delta holding only the cases that batch created or touched. Each micro-batch:
+
+* decodes its commands and drops repeated rows;
+* sends commands whose seq is at or below the highest seq of an earlier batch
+  to rejects as ``out_of_order``;
+* reads the current rows of just the cases its commands target (base and
+  deltas, latest version per id) and runs the batch replay on them. A case
+  id that is not among them does not exist yet: cases are never deleted and
+  new ids are consecutive after the largest, which the meta table keeps;
+* writes the delta, the notes it appends, its rejects and a one-row meta
+  table (highest seq, case id and note id) under ``batch=<id>`` folders.
+
+Every ``compact_every`` batches the base is rewritten from base and deltas,
+so a batch never reads more than that many deltas. The streaming checkpoint
+gives a batch id the same input on a re-run, and a re-run reads the state of
+the batches before it and overwrites only its own folders, so no command is
+applied twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from caseworks.operators.workflow import Replay
 from caseworks.sources.decoding import decode_commands
@@ -26,39 +32,63 @@ from caseworks.sources.schemas import CASE_COLUMNS, CASES, COMMAND_LOG, NOTE_COL
 from caseworks.streaming.common import batch_folder, committed_batches, read_stream, run_until_done, trigger_options
 
 META = "seq long, max_case_id long, max_note_id long"
+DELTA = StructType([*CASES.fields, StructField("_v", LongType(), True)])
+COMPACT_EVERY = 20
 
 
 class CaseState:
     """Folders of the streaming state under ``out``."""
 
-    def __init__(self, spark: SparkSession, out: str, cases: DataFrame, notes: DataFrame):
+    def __init__(self, spark: SparkSession, out: str, cases: DataFrame, notes: DataFrame, compact_every: int = COMPACT_EVERY):
         self.spark, self.out = spark, out
-        self.snapshot_cases, self.snapshot_notes = cases, notes
+        self.snapshot_cases, self.snapshot_notes = cases.select(*CASE_COLUMNS), notes
+        self.compact_every = compact_every
 
     def folder(self, part: str, batch_id: int) -> str:
         return batch_folder(f"{self.out}/{part}", batch_id)
 
-    def last_before(self, batch_id: int) -> int | None:
-        done = [b for b in committed_batches(self.spark, f"{self.out}/meta") if b < batch_id]
-        return done[-1] if done else None
-
-    def previous(self, batch_id: int) -> tuple[DataFrame, dict]:
-        """Cases and meta left by the last committed batch before ``batch_id``."""
-        last = self.last_before(batch_id)
-        if last is None:
-            meta = self.snapshot_cases.agg(F.max("id").alias("max_case_id")).collect()[0]
-            notes = self.snapshot_notes.agg(F.max("id").alias("max_note_id")).collect()[0]
-            return self.snapshot_cases, {
-                "seq": None,
-                "max_case_id": meta["max_case_id"] or 0,
-                "max_note_id": notes["max_note_id"] or 0,
-            }
-        cases = self.spark.read.schema(CASES).parquet(self.folder("cases", last))
-        row = self.spark.read.parquet(self.folder("meta", last)).collect()[0]
-        return cases, row.asDict()
+    def committed(self, before: int | None = None) -> list[int]:
+        done = committed_batches(self.spark, f"{self.out}/meta")
+        return [b for b in done if before is None or b < before]
+
+    def _cases_as_of(self, done: list[int]) -> DataFrame:
+        """Base plus the deltas after it, tagged with their batch id."""
+        bases = [b for b in committed_batches(self.spark, f"{self.out}/base") if b in done]
+        if bases:
+            base = self.spark.read.schema(CASES).parquet(self.folder("base", bases[-1]))
+            start = bases[-1]
+        else:
+            base, start = self.snapshot_cases, -1
+        parts = base.withColumn("_v", F.lit(start).cast("long"))
+        deltas = [b for b in done if b > start]
+        if deltas:
+            delta = self.spark.read.schema(DELTA).parquet(*[self.folder("cases", b) for b in deltas])
+            parts = parts.unionByName(delta)
+        return parts
+
+    @staticmethod
+    def _latest(versions: DataFrame) -> DataFrame:
+        latest = versions.groupBy("id").agg(F.max_by(F.struct(*CASE_COLUMNS), "_v").alias("_row"))
+        return latest.select("_row.*")
+
+    def current(self, done: list[int], ids: DataFrame | None = None) -> DataFrame:
+        """Current case rows after the batches ``done``, optionally only those
+        whose id is in ``ids`` (filtered before the per-id merge)."""
+        versions = self._cases_as_of(done)
+        if ids is not None:
+            versions = versions.join(ids, "id", "left_semi")
+        return self._latest(versions)
+
+    def meta(self, done: list[int]) -> dict:
+        if not done:
+            cases = self.snapshot_cases.agg(F.max("id").alias("m")).collect()[0]["m"]
+            notes = self.snapshot_notes.agg(F.max("id").alias("m")).collect()[0]["m"]
+            return {"seq": None, "max_case_id": cases or 0, "max_note_id": notes or 0}
+        return self.spark.read.parquet(self.folder("meta", done[-1])).collect()[0].asDict()
 
     def apply(self, raw: DataFrame, batch_id: int) -> None:
-        cases, meta = self.previous(batch_id)
+        done = self.committed(before=batch_id)
+        meta = self.meta(done)
         commands = decode_commands(raw.distinct())
         last_seq = meta["seq"]
         if last_seq is None:
@@ -66,44 +96,48 @@ class CaseState:
         else:
             fresh = commands.where(F.col("seq") > F.lit(last_seq))
             late = commands.where(F.col("seq") <= F.lit(last_seq))
+        targets = fresh.where(F.col("case_id").isNotNull()).select(F.col("case_id").alias("id")).distinct()
+        touched = self.current(done, targets)
         replay = Replay(
-            cases,
+            touched,
             None,
             fresh,
             max_case_id=F.lit(meta["max_case_id"]).cast("long"),
             max_note_id=F.lit(meta["max_note_id"]).cast("long"),
         )
-        replay.result_cases.write.mode("overwrite").parquet(self.folder("cases", batch_id))
-        written = self.spark.read.schema(CASES).parquet(self.folder("cases", batch_id))
+        replay.result_cases.withColumn("_v", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+            self.folder("cases", batch_id)
+        )
         replay.appended_notes.select(*NOTE_COLUMNS).write.mode("overwrite").parquet(self.folder("notes", batch_id))
-        notes = self.spark.read.parquet(self.folder("notes", batch_id))
         rejects = replay.rejects.unionByName(late.select("seq", "op", F.lit("out_of_order").alias("reason")))
         rejects.write.mode("overwrite").parquet(self.folder("rejects", batch_id))
-        top = commands.agg(F.max("seq").alias("s")).collect()[0]["s"]
-        ids = written.agg(F.max("id").alias("c")).collect()[0]["c"]
-        note_top = notes.agg(F.max("id").alias("n")).collect()[0]["n"]
+        delta = self.spark.read.schema(DELTA).parquet(self.folder("cases", batch_id))
+        notes = self.spark.read.parquet(self.folder("notes", batch_id))
+        top = commands.agg(F.max("seq")).collect()[0][0]
+        ids = delta.agg(F.max("id")).collect()[0][0]
+        note_top = notes.agg(F.max("id")).collect()[0][0]
         seen = [x for x in (top, last_seq) if x is not None]
         row = (
             max(seen) if seen else None,
-            ids if ids is not None else meta["max_case_id"],
+            max(ids, meta["max_case_id"]) if ids is not None else meta["max_case_id"],
             note_top if note_top is not None else meta["max_note_id"],
         )
+        if (batch_id + 1) % self.compact_every == 0:
+            compacted = self._latest(self._cases_as_of(done + [batch_id]))
+            compacted.write.mode("overwrite").parquet(self.folder("base", batch_id))
         self.spark.createDataFrame([row], META).coalesce(1).write.mode("overwrite").parquet(self.folder("meta", batch_id))
 
     def current_cases(self) -> DataFrame:
-        last = self.last_before(1 << 62)
-        if last is None:
-            return self.snapshot_cases.select(*CASE_COLUMNS)
-        return self.spark.read.schema(CASES).parquet(self.folder("cases", last))
+        return self.current(self.committed())
 
     def all_notes(self) -> DataFrame:
-        appended = [self.folder("notes", b) for b in committed_batches(self.spark, f"{self.out}/meta")]
+        appended = [self.folder("notes", b) for b in self.committed()]
         if not appended:
             return self.snapshot_notes
         return self.snapshot_notes.select(*NOTE_COLUMNS).unionByName(self.spark.read.parquet(*appended).select(*NOTE_COLUMNS))
 
     def rejects(self) -> DataFrame:
-        done = [self.folder("rejects", b) for b in committed_batches(self.spark, f"{self.out}/meta")]
+        done = [self.folder("rejects", b) for b in self.committed()]
         return self.spark.read.parquet(*done) if done else self.spark.createDataFrame([], "seq long, op string, reason string")
 
 
@@ -116,9 +150,10 @@ def start(
     available_now: bool = False,
     interval: str = "10 seconds",
     files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ):
     """Starts the stream of ``command_log`` files under ``source``."""
-    state = CaseState(spark, out, cases, notes)
+    state = CaseState(spark, out, cases, notes, compact_every)
     return (
         read_stream(spark, source, COMMAND_LOG, files_per_trigger)
         .writeStream.foreachBatch(state.apply)
@@ -129,8 +164,16 @@ def start(
 
 
 def run(
-    spark: SparkSession, source: str, out: str, cases: DataFrame, notes: DataFrame, files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    out: str,
+    cases: DataFrame,
+    notes: DataFrame,
+    files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> CaseState:
     """Processes everything available and returns the state folders."""
-    run_until_done(start(spark, source, out, cases, notes, available_now=True, files_per_trigger=files_per_trigger))
-    return CaseState(spark, out, cases, notes)
+    run_until_done(
+        start(spark, source, out, cases, notes, available_now=True, files_per_trigger=files_per_trigger, compact_every=compact_every)
+    )
+    return CaseState(spark, out, cases, notes, compact_every)

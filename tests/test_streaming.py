@@ -80,8 +80,8 @@ def test_case_state_stream_in_seq_order_equals_replay(spark, scratch):
     cases = read_distinct(spark, LOCATION, "cases")
     notes = read_distinct(spark, LOCATION, "case_notes")
     out = os.path.join(root, "out")
-    case_state.run(spark, _stage(files[:2], feed), out, cases, notes, files_per_trigger=1)
-    state = case_state.run(spark, _stage(files, feed), out, cases, notes, files_per_trigger=1)
+    case_state.run(spark, _stage(files[:2], feed), out, cases, notes, files_per_trigger=1, compact_every=3)
+    state = case_state.run(spark, _stage(files, feed), out, cases, notes, files_per_trigger=1, compact_every=3)
     assert rows_of_spark(state.current_cases()) == rows_of_spark(jobs.replay_commands(spark, LOCATION))
     replayed = jobs.replayed_notes(spark, LOCATION)
     appended = state.all_notes().join(notes, "id", "left_anti")
