@@ -280,7 +280,46 @@ def time_to_close_by_type(cases: DataFrame) -> DataFrame:
     )
 
 
+# Age buckets of open cases: (label, smallest age in whole days), in order.
+AGE_BUCKETS = (("0-7", 0), ("8-30", 8), ("31-90", 31), ("91+", 91))
+
+
+def case_aging_buckets(cases: DataFrame, as_of=policy.AS_OF) -> DataFrame:
+    """Open cases per priority and age bucket (whole days since creation at
+    ``as_of``), for backlog-ageing reports."""
+    age = F.floor((F.unix_micros(ts_lit(as_of)) - F.unix_micros("created_at")) / F.lit(86_400_000_000))
+    label = F.lit(AGE_BUCKETS[0][0])
+    order = F.lit(0)
+    for k, (name, start) in enumerate(AGE_BUCKETS[1:], start=1):
+        label = F.when(age >= start, F.lit(name)).otherwise(label)
+        order = F.when(age >= start, F.lit(k)).otherwise(order)
+    return (
+        cases.where(is_open(F.col("status")))
+        .groupBy("priority", label.alias("age_bucket"), order.cast("int").alias("bucket_order"))
+        .agg(F.count(F.lit(1)).alias("open_cases"))
+    )
+
+
+def sla_compliance_by_priority(cases: DataFrame) -> DataFrame:
+    """Closed cases per priority, how many closed by their due date and how
+    many after it, and the on-time share of those with a due date."""
+    closed = cases.where(F.col("closed_at").isNotNull())
+    due = F.col("sla_due_date")
+    on_time = F.count(F.when(due.isNotNull() & (F.col("closed_at") <= due), 1))
+    late = F.count(F.when(due.isNotNull() & (F.col("closed_at") > due), 1))
+    return (
+        closed.groupBy("priority")
+        .agg(F.count(F.lit(1)).alias("closed_cases"), on_time.alias("on_time"), late.alias("late"))
+        .withColumn(
+            "on_time_rate",
+            F.when((F.col("on_time") + F.col("late")) > 0, F.col("on_time") / (F.col("on_time") + F.col("late"))),
+        )
+    )
+
+
 __all__ = [
+    "case_aging_buckets",
+    "sla_compliance_by_priority",
     "avg_days_to_close",
     "breach_by_type_priority",
     "caseload_totals",

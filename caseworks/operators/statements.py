@@ -51,6 +51,11 @@ FILES = {
     "error_rate_by_minute": "failure_rate_per_minute.sql",
     "fingerprint_attachments": "attachment_fingerprints.sql",
     "display_columns": "report_display_columns.sql",
+    "case_aging_buckets": "open_case_age_buckets.sql",
+    "sla_compliance_by_priority": "closed_on_time_by_priority.sql",
+    "stream_flow_counters": "request_counters_by_flow.sql",
+    "stream_error_rate_windows": "failure_rate_per_minute.sql",
+    "stream_with_settings": "settings_tagged_requests.sql",
 }
 
 

@@ -88,6 +88,14 @@ def time_to_close_by_type(spark: SparkSession, location: str) -> DataFrame:
     return caseload.time_to_close_by_type(_cases(spark, location, ["case_type", "created_at", "closed_at"]))
 
 
+def case_aging_buckets(spark: SparkSession, location: str) -> DataFrame:
+    return caseload.case_aging_buckets(_cases(spark, location, ["status", "priority", "created_at"]))
+
+
+def sla_compliance_by_priority(spark: SparkSession, location: str) -> DataFrame:
+    return caseload.sla_compliance_by_priority(_cases(spark, location, ["priority", "sla_due_date", "closed_at"]))
+
+
 # Queue --------------------------------------------------------------------
 
 
