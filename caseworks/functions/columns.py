@@ -128,14 +128,20 @@ def display_date(ts: Column) -> Column:
 
 def slug(text: Column) -> Column:
     """Lower-cased with every run of white space replaced by one hyphen."""
-    return F.regexp_replace(F.lower(text), r"[\s\p{Z}\u0085᠎​﻿]+", "-")
+    return F.regexp_replace(F.lower(text), r"\p{IsWhite_Space}+", "-")
+
+
+# Stands in for an escaped backslash while single backslashes are examined.
+ESCAPED_BACKSLASH = "\u0000"
 
 
 def like_literal(q: Column) -> Column:
     """A LIKE pattern from a search text: ``%`` and ``_`` stay wildcards, a
     backslash escapes a wildcard or another backslash, and a backslash before
-    any other character is dropped."""
-    return F.regexp_replace(q, r"\\(?![%_\\])", "")
+    any other character (or at the end) is dropped."""
+    pairs = F.regexp_replace(q, r"\\\\", ESCAPED_BACKSLASH)
+    singles = F.regexp_replace(pairs, r"\\(?![%_])", "")
+    return F.regexp_replace(singles, ESCAPED_BACKSLASH, r"\\\\")
 
 
 def contains_pattern(text: Column, q: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseworks import policy
-from caseworks.functions.columns import breached_true, contains_pattern, like_literal, nonempty
+from caseworks.functions.columns import ESCAPED_BACKSLASH, breached_true, contains_pattern, like_literal, nonempty
 from caseworks.operators.queue import summarize_totals
 
 GRAM = 3
@@ -57,9 +57,11 @@ def parse_queue_requests(requests: DataFrame) -> DataFrame:
 
 def _literal_key(q: Column) -> Column:
     """Lower-cased longest run of literal characters of the search pattern."""
-    pattern = like_literal(q)
+    pattern = F.regexp_replace(like_literal(q), r"\\\\", ESCAPED_BACKSLASH)
     pieces = F.split(pattern, r"(?<!\\)[%_]")
-    unescaped = F.transform(pieces, lambda p: F.regexp_replace(p, r"\\(.)", "$1"))
+    unescaped = F.transform(
+        pieces, lambda p: F.regexp_replace(F.regexp_replace(p, r"\\(.)", "$1"), ESCAPED_BACKSLASH, r"\\")
+    )
     longest = F.aggregate(
         unescaped, F.lit(""), lambda acc, p: F.when(F.length(p) > F.length(acc), p).otherwise(acc)
     )

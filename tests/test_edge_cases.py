@@ -75,7 +75,8 @@ def test_no_due_date_sorts_last_within_priority(cases_of):
 
 
 def test_search_case_folding_and_wildcards(cases_of):
-    rows = [case(1, name="Jo SMITH"), case(2, name="Ann Smyth"), case(3, name="Zoë Lane"), case(4, name="100% Ltd"), case(5, name="a_b")]
+    rows = [case(1, name="Jo SMITH"), case(2, name="Ann Smyth"), case(3, name="Zoë Lane"), case(4, name="100% Ltd"), case(5, name="a_b"),
+            case(6, name="back\\slash x")]
     df = cases_of(rows)
 
     def ids(q):
@@ -83,14 +84,17 @@ def test_search_case_folding_and_wildcards(cases_of):
 
     assert ids("smith") == [1]
     assert ids("sm_th") == [1, 2]
-    assert ids("%") == [1, 2, 3, 4, 5]
+    assert ids("%") == [1, 2, 3, 4, 5, 6]
     assert ids("zoe") == []
     assert ids("ZOË") == [3]
     assert ids("0\\%") == [4]
     assert ids("a\\_b") == [5]
     assert ids("\\Smith") == [1]
     assert ids("000004") == [4]
-    assert ids(None) == ids("") == [1, 2, 3, 4, 5]
+    assert ids(None) == ids("") == [1, 2, 3, 4, 5, 6]
+    assert ids("k\\\\s") == [6]
+    assert ids("\\\\slash") == [6]
+    assert ids("slash x\\") == [6]
 
 
 def test_page_clamps_and_past_the_end(cases_of):
@@ -264,3 +268,12 @@ def test_write_snapshot_round_trip(spark, cases_of, tmp_path):
     back = spark.read.schema(CASES).parquet(path + "/cases").select(*CASES.fieldNames())
     assert rows_of_spark(back) == rows_of_spark(cases)
     assert rows_of_spark(spark.read.parquet(path + "/new_notes")) == rows_of_spark(notes)
+
+
+def test_display_slugs_and_dates(cases_of):
+    rows = [case(1, "Approved ", priority=" Very\tHigh", officer=""), case(2, "In  Review", due=ts(2026, 3, 1, 23, 59))]
+    out = {r.id: r for r in queue.display_columns(cases_of(rows)).collect()}
+    assert out[1].status_slug == "approved-" and out[1].priority_slug == "-very-high"
+    assert out[1].officer_display == "Unassigned" and out[1].due_display == "—" and out[1].closed_display == "—"
+    assert out[2].status_slug == "in-review" and out[2].due_display == "Mar 1, 2026"
+    assert out[2].created_display == "Jan 1, 2026"

@@ -72,3 +72,14 @@ def test_queue_request_totals_match_one_by_one(spark, scale):
     assert set(got) == set(want)
     bad = [(s, tuple(got[s])[1:], w) for s, w in want.items() if tuple(got[s])[1:] != w]
     assert not bad, bad[:5]
+
+
+def test_literal_key_of_patterns(spark):
+    from pyspark.sql import functions as F
+
+    from caseworks.operators.queue_log import _literal_key
+
+    rows = [("Thorne",), ("sm_th",), ("a%bcd",), ("x\\%y",), ("k\\\\s",), ("%",), ("\\Ab",)]
+    df = spark.createDataFrame(rows, "q string")
+    keys = [r.k for r in df.select(_literal_key(F.col("q")).alias("k")).collect()]
+    assert keys == ["thorne", "sm", "bcd", "x%y", "k\\s", "", "ab"]
