@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from caseworks import policy
 from caseworks.functions.columns import case_number, in_domain, is_terminal, nonempty, sla_due
-from caseworks.plans.ordering import number_rows, number_within, stable
+from caseworks.plans.ordering import number_by_key, number_within, stable
 from caseworks.sources.schemas import CASE_COLUMNS
 
 WHITE_SPACE = r"\p{IsWhite_Space}"
@@ -152,7 +152,7 @@ class Replay:
     def created(self) -> DataFrame:
         """Accepted creates with their new ids: (seq, ts, id, ...)."""
         valid = self.judged.where((F.col("op") == "create") & F.col("content_reason").isNull())
-        numbered = number_rows(valid.select("seq", "ts", "citizen_name", "case_type", "priority"), ["seq"], "_r")
+        numbered = number_by_key(valid.select("seq", "ts", "citizen_name", "case_type", "priority"), "seq", "_r")
         return stable(
             numbered.select("seq", "ts", (self.max_case_id + F.col("_r")).alias("id"), "citizen_name", "case_type", "priority")
         )
@@ -300,7 +300,7 @@ class Replay:
     def appended_notes(self) -> DataFrame:
         """(seq, op, id, case_id, author, body, created_at), ids consecutive
         after the largest existing note id in seq order."""
-        numbered = number_rows(self.note_rows, ["seq"], "_r")
+        numbered = number_by_key(self.note_rows, "seq", "_r")
         return numbered.select(
             "seq", "op", (self.max_note_id + F.col("_r")).alias("id"), "case_id", "author", "body", "created_at"
         )

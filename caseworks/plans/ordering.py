@@ -76,6 +76,30 @@ def number_rows(df: DataFrame, order: list, name: str = "position", partitions:
     )
 
 
+def number_by_key(df: DataFrame, key: str, name: str = "position", width: int = 1 << 16) -> DataFrame:
+    """Adds ``name``: the 1-based rank of each row by ``key``, a unique
+    integer column (such as an arrival sequence).
+
+    Rows fall into buckets of ``width`` consecutive key values, so no bucket
+    holds more than ``width`` rows whatever the data; ranks are numbered
+    within each bucket and offset by the sizes of the buckets before it. The
+    buckets are a pure function of the key, so the result is deterministic
+    and needs no sample or checkpoint. The bucket table has one row per
+    occupied bucket.
+    """
+    # Exact floor division in long arithmetic, negative keys included.
+    bucketed = df.withColumn("_bucket", F.expr(f"(`{key}` - pmod(`{key}`, {width})) div {width}"))
+    local = bucketed.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(key)))
+    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return (
+        local.join(offsets, "_bucket")
+        .withColumn(name, (F.col("_off") + F.col("_local")).cast("long"))
+        .drop("_bucket", "_local", "_off")
+    )
+
+
 def number_within(
     df: DataFrame, keys: list[str], order: list, name: str = "n", partitions: int | None = None
 ) -> DataFrame:

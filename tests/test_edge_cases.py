@@ -277,3 +277,18 @@ def test_display_slugs_and_dates(cases_of):
     assert out[1].officer_display == "Unassigned" and out[1].due_display == "—" and out[1].closed_display == "—"
     assert out[2].status_slug == "in-review" and out[2].due_display == "Mar 1, 2026"
     assert out[2].created_display == "Jan 1, 2026"
+
+
+def test_numbering_helpers_agree(spark):
+    from caseworks.plans.ordering import number_by_key, number_rows, number_within
+
+    keys = [1, 2, 5, 70000, 70001, 200000, -3, 65535, 65536]
+    df = spark.createDataFrame([(k, k % 3) for k in keys], "seq long, g long").repartition(5)
+    want = {k: i + 1 for i, k in enumerate(sorted(keys))}
+    assert {r.seq: r.position for r in number_by_key(df, "seq", width=4).collect()} == want
+    assert {r.seq: r.position for r in number_by_key(df, "seq").collect()} == want
+    assert {r.seq: r.position for r in number_rows(df, ["seq"], partitions=3).collect()} == want
+    within = {r.seq: r.n for r in number_within(df, ["g"], ["seq"], partitions=3).collect()}
+    for g in range(3):
+        members = sorted(k for k in keys if k % 3 == g)
+        assert [within[k] for k in members] == list(range(1, len(members) + 1))
