@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from caseworks import policy
 from caseworks.functions.columns import (
     breached_true,
-    days_between,
     is_open,
     micros_between,
     round_half_away_tenths,
@@ -315,24 +314,3 @@ def sla_compliance_by_priority(cases: DataFrame) -> DataFrame:
             F.when((F.col("on_time") + F.col("late")) > 0, F.col("on_time") / (F.col("on_time") + F.col("late"))),
         )
     )
-
-
-__all__ = [
-    "case_aging_buckets",
-    "sla_compliance_by_priority",
-    "avg_days_to_close",
-    "breach_by_type_priority",
-    "caseload_totals",
-    "count_by_priority",
-    "count_by_status",
-    "count_by_type",
-    "daily_intake_and_closures",
-    "dashboard",
-    "days_between",
-    "flatten_dashboard",
-    "officer_workload",
-    "open_backlog_by_day",
-    "percent_of_max",
-    "time_to_close_by_type",
-    "zero_filled_counts",
-]

@@ -8,7 +8,6 @@ range-partitioned numbering of ``plans.ordering``.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -233,7 +232,3 @@ def summarize_totals(totals: DataFrame, page: Column, size: Column) -> DataFrame
         pages.alias("pages"),
         links.alias("page_links"),
     )
-
-
-def pages_for(total: int, size: int) -> int:
-    return max(1, math.ceil(total / size))

@@ -51,6 +51,7 @@ FILES = {
     "error_rate_by_minute": "failure_rate_per_minute.sql",
     "fingerprint_attachments": "attachment_fingerprints.sql",
     "display_columns": "report_display_columns.sql",
+    "ingest_request_log": "requests_with_problems.sql",
     "case_aging_buckets": "open_case_age_buckets.sql",
     "sla_compliance_by_priority": "closed_on_time_by_priority.sql",
     "stream_flow_counters": "request_counters_by_flow.sql",

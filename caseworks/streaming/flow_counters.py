@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseworks.operators.traffic import flow_counters
 from caseworks.sources.schemas import REQUESTS
 from caseworks.streaming.common import (
     batch_folder,
@@ -74,5 +73,3 @@ def run(spark: SparkSession, source: str, out: str, files_per_trigger: int | Non
     run_until_done(start(spark, source, out, available_now=True, files_per_trigger=files_per_trigger))
     return latest_report(spark, out)
 
-
-__all__ = ["flow_counters", "latest_report", "run", "start"]

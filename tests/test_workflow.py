@@ -3,9 +3,7 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
-from caseworks.operators import workflow
 from caseworks.plans import jobs
 from tests import models
 from tests.compare import norm
