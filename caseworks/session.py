@@ -53,12 +53,17 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured
-    current = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:  # a remote session has no local SparkContext
+        context = None
+    current = context.getCheckpointDir() if context is not None else None
     if current:
         return os.path.dirname(current.rstrip("/"))
     warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
     base = warehouse.rstrip("/") + "/" + _FALLBACK
-    spark.sparkContext.setCheckpointDir(base)
+    if context is not None:
+        context.setCheckpointDir(base)
     return base
 
 

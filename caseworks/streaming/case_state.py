@@ -92,7 +92,7 @@ class CaseState:
         commands = decode_commands(raw.distinct())
         last_seq = meta["seq"]
         if last_seq is None:
-            fresh, late = commands, commands.limit(0)
+            fresh, late = commands, commands.where(F.lit(False))
         else:
             fresh = commands.where(F.col("seq") > F.lit(last_seq))
             late = commands.where(F.col("seq") <= F.lit(last_seq))
