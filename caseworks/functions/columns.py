@@ -1,4 +1,4 @@
-"""Column-level building blocks. Every function returns a JVM-side ``Column``."""
+"""Column-level building blocks (JVM-side ``Column`` expressions) and small argument helpers."""
 
 from __future__ import annotations
 
@@ -148,3 +148,10 @@ def contains_pattern(text: Column, q: Column) -> Column:
     """``text ILIKE '%' || q || '%'`` with the escape rules of ``like_literal``."""
     pattern = F.concat(F.lit("%"), like_literal(q), F.lit("%"))
     return F.ilike(text, pattern)
+
+
+def id_list(ids) -> list[int]:
+    """Distinct ids, sorted, from one id or an iterable of ids."""
+    if isinstance(ids, int):
+        return [ids]
+    return sorted({int(i) for i in ids})

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseworks import policy
-from caseworks.functions.columns import in_domain
+from caseworks.functions.columns import id_list, in_domain
 
 REQUIRED_CASE_FIELDS = ("case_number", "citizen_name", "case_type", "status", "priority", "created_at", "updated_at")
 REQUIRED_NOTE_FIELDS = ("case_id", "author", "body", "created_at")
@@ -155,7 +155,7 @@ def cascade_delete(raw_cases: DataFrame, raw_notes: DataFrame, ids) -> tuple[Dat
         cases_left = raw_cases.join(id_df, raw_cases["id"] == id_df["_id"], "left_anti")
         notes_left = raw_notes.join(id_df, raw_notes["case_id"] == id_df["_id"], "left_anti")
     else:
-        wanted = sorted({int(i) for i in ids})
+        wanted = id_list(ids)
         cases_hit = raw_cases.where(F.col("id").isin(wanted))
         notes_hit = raw_notes.where(F.col("case_id").isin(wanted))
         cases_left = raw_cases.where(~F.col("id").isin(wanted) | F.col("id").isNull())

@@ -19,6 +19,7 @@ from caseworks.functions.columns import (
     contains_pattern,
     days_between,
     display_date,
+    id_list,
     nonempty,
     sla_breached,
     sla_due,
@@ -105,7 +106,7 @@ def lookup_cases(cases: DataFrame, ids, as_of=policy.AS_OF) -> DataFrame:
         # Distinct ids first: a hot id then costs one row per task, not one per request.
         picked = cases.join(ids.select(F.col(ids.columns[0]).alias("id")).distinct(), "id", "left_semi")
     else:
-        picked = cases.where(F.col("id").isin(sorted({int(i) for i in ids})))
+        picked = cases.where(F.col("id").isin(id_list(ids)))
     return with_breach_flag(picked, as_of)
 
 

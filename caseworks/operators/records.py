@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseworks import policy
-from caseworks.functions.columns import is_open, sha256_prefix, sla_breached, ts_lit, utf8
+from caseworks.functions.columns import id_list, is_open, sha256_prefix, sla_breached, ts_lit, utf8
 from caseworks.plans.ordering import number_within
 from caseworks.sources.schemas import CASE_COLUMNS
 
@@ -85,7 +85,7 @@ def note_timeline(notes: DataFrame, case_ids=None) -> DataFrame:
 def _pick(df: DataFrame, column: str, ids) -> DataFrame:
     if isinstance(ids, DataFrame):
         return df.join(ids.select(F.col(ids.columns[0]).alias(column)).distinct(), column, "left_semi")
-    return df.where(F.col(column).isin(sorted({int(i) for i in ids})))
+    return df.where(F.col(column).isin(id_list(ids)))
 
 
 def case_detail(cases: DataFrame, notes: DataFrame, ids=None, as_of=policy.AS_OF, documents=None) -> DataFrame:

@@ -292,3 +292,13 @@ def test_numbering_helpers_agree(spark):
     for g in range(3):
         members = sorted(k for k in keys if k % 3 == g)
         assert [within[k] for k in members] == list(range(1, len(members) + 1))
+
+
+def test_lookup_by_one_id_list_or_frame(spark, cases_of):
+    df = cases_of([case(1), case(2), case(3)])
+    assert [r.id for r in queue.lookup_cases(df, 2).collect()] == [2]
+    assert sorted(r.id for r in queue.lookup_cases(df, [3, 3, 9, 1]).collect()) == [1, 3]
+    ids = spark.createDataFrame([(2,), (2,), (7,)], "case_id long")
+    assert [r.id for r in queue.lookup_cases(df, ids).collect()] == [2]
+    notes = spark.createDataFrame([], CASE_NOTES)
+    assert [r.id for r in records.case_detail(df, notes, ids=1).collect()] == [1]
