@@ -73,12 +73,15 @@ def note_problems(notes: DataFrame, cases: DataFrame) -> DataFrame:
 def constraint_audit(raw_cases: DataFrame, raw_notes: DataFrame) -> DataFrame:
     """(rule, violations) for every rule, 0 when clean. Takes the tables as
     stored, since repeated ids are one of the rules."""
+    # One pass over the cases: everything else derives from the per-id rows
+    # (copies share their id, so the first case number is the case number).
     case_ids = raw_cases.groupBy("id").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.max(_any_null(REQUIRED_CASE_FIELDS).cast("int")).alias("_null"),
         F.max(_outside("status", policy.STATUSES).cast("int")).alias("_status"),
         F.max(_outside("case_type", policy.CASE_TYPES).cast("int")).alias("_type"),
         F.max(_outside("priority", policy.PRIORITIES).cast("int")).alias("_priority"),
+        F.first("case_number", ignorenulls=True).alias("case_number"),
     )
     case_counts = case_ids.agg(
         F.count(F.when(F.col("_rows") > 1, 1)).alias("cases_repeated_id"),
@@ -88,14 +91,12 @@ def constraint_audit(raw_cases: DataFrame, raw_notes: DataFrame) -> DataFrame:
         F.count(F.when(F.col("_priority") == 1, 1)).alias("cases_bad_priority"),
     )
     numbers = (
-        raw_cases.where(F.col("case_number").isNotNull())
-        .select("case_number", "id")
-        .distinct()
+        case_ids.where(F.col("case_number").isNotNull())
         .groupBy("case_number")
         .agg(F.count(F.lit(1)).alias("_ids"))
         .agg(F.count(F.when(F.col("_ids") > 1, 1)).alias("cases_duplicate_case_number"))
     )
-    known = raw_cases.select(F.col("id").alias("case_id")).distinct()
+    known = case_ids.select(F.col("id").alias("case_id"))
     note_ids = raw_notes.groupBy("id").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.max(_any_null(REQUIRED_NOTE_FIELDS).cast("int")).alias("_null"),
