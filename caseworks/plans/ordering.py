@@ -33,11 +33,13 @@ _LOCAL = "_local"
 _ROW_BITS = 33
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
+def _ranged(df: DataFrame, partitions: int | None, *cols: Column) -> DataFrame:
+    """Range-partitioned rows. Without an explicit count the partition count
+    follows ``spark.sql.shuffle.partitions`` and adaptive execution may merge
+    neighbouring ranges, which keeps partition ids in key order."""
     if partitions:
-        return partitions
-    conf = df.sparkSession.conf
-    return max(1, int(conf.get("spark.sql.shuffle.partitions", "200")))
+        return df.repartitionByRange(partitions, *cols)
+    return df.repartitionByRange(*cols)
 
 
 def stable(df: DataFrame) -> DataFrame:
@@ -59,7 +61,7 @@ def number_rows(df: DataFrame, order: list, name: str = "position", partitions:
     """
     cols = _sort_cols(order)
     ranged = (
-        df.repartitionByRange(_partitions(df, partitions), *cols)
+        _ranged(df, partitions, *cols)
         .sortWithinPartitions(*cols)
         .withColumn(_PID, F.spark_partition_id())
         # After the in-partition sort the low 33 bits count rows in order.
@@ -110,7 +112,7 @@ def number_within(
     """
     cols = _sort_cols(order)
     ranged = (
-        df.repartitionByRange(_partitions(df, partitions), *[F.col(k) for k in keys], *cols)
+        _ranged(df, partitions, *[F.col(k) for k in keys], *cols)
         .sortWithinPartitions(*[F.col(k) for k in keys], *cols)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
@@ -140,7 +142,7 @@ def running_max(df: DataFrame, order: list, values: dict[str, Column], partition
     """
     cols = _sort_cols(order)
     staged = df.select("*", *[expr.alias(f"_v_{k}") for k, expr in values.items()])
-    ranged = stable(staged.repartitionByRange(_partitions(df, partitions), *cols).withColumn(_PID, F.spark_partition_id()))
+    ranged = stable(_ranged(staged, partitions, *cols).withColumn(_PID, F.spark_partition_id()))
     upto = Window.partitionBy(_PID).orderBy(*cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.select("*", *[F.max(f"_v_{k}").over(upto).alias(f"_l_{k}") for k in values])
     tops = ranged.groupBy(_PID).agg(*[F.max(f"_v_{k}").alias(f"_t_{k}") for k in values])
