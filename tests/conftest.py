@@ -18,11 +18,14 @@ def spark():
     from caseworks.session import build_session
 
     scratch = tempfile.mkdtemp(prefix="caseworks-tests-")
+    # Shuffle partitions default to 4; TEST_SHUFFLE_PARTITIONS runs the suite
+    # with a production-like count instead.
+    partitions = os.environ.get("TEST_SHUFFLE_PARTITIONS", "4")
     session = build_session(
         "local[4]",
         "caseworks-tests",
         **{
-            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.shuffle.partitions": partitions,
             "spark.default.parallelism": "4",
             "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
             "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
