@@ -78,7 +78,7 @@ def number_rows(df: DataFrame, order: list, name: str = "position", partitions:
     )
 
 
-def number_by_key(df: DataFrame, key: str, name: str = "position", width: int = 1 << 16) -> DataFrame:
+def number_by_key(df: DataFrame, key: str, name: str = "position", width: int = 1 << 20) -> DataFrame:
     """Adds ``name``: the 1-based rank of each row by ``key``, a unique
     integer column (such as an arrival sequence).
 
