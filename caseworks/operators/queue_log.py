@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from caseworks import policy
 from caseworks.functions.columns import ESCAPED_BACKSLASH, breached_true, contains_pattern, like_literal, nonempty
 from caseworks.operators.queue import summarize_totals
+from caseworks.plans.ordering import stable
 
 GRAM = 3
 _FILTERS = ["status", "case_type", "priority"]
@@ -90,8 +91,9 @@ def _gid(filters: list[Column], breached_only: Column) -> Column:
 def queue_request_totals(requests: DataFrame, cases: DataFrame, as_of=policy.AS_OF) -> DataFrame:
     """(seq, total, page, page_size, pages) for every logged queue request."""
     parsed = parse_queue_requests(requests)
-    keyed = parsed.withColumn(
-        "_combo", _combo_key(*[F.col(c) for c in _FILTERS], F.col("q"), F.col("breached_only"))
+    # Read by both the filter-set list and the final join, so stored once.
+    keyed = stable(
+        parsed.withColumn("_combo", _combo_key(*[F.col(c) for c in _FILTERS], F.col("q"), F.col("breached_only")))
     )
     combos = keyed.select("_combo", *_FILTERS, "q", "breached_only").distinct().withColumn("_key", _literal_key(F.col("q")))
 
