@@ -83,3 +83,54 @@ def test_literal_key_of_patterns(spark):
     df = spark.createDataFrame(rows, "q string")
     keys = [r.k for r in df.select(_literal_key(F.col("q")).alias("k")).collect()]
     assert keys == ["thorne", "sm", "bcd", "x%y", "k\\s", "", "ab"]
+
+
+def test_odd_query_strings(spark):
+    import datetime as dt
+
+    from caseworks.operators.queue_log import queue_request_totals
+    from caseworks.sources.schemas import CASES, REQUESTS
+
+    utc = dt.timezone.utc
+    t0 = dt.datetime(2026, 1, 1, tzinfo=utc)
+    # Made-up cases and request paths for the test.
+    cases = spark.createDataFrame(
+        [
+            (1, "CSA-2026-000001", "Ann Lee", "Appeal", "New", "High", None, dt.datetime(2026, 2, 1, tzinfo=utc), t0, t0, None),
+            (2, "CSA-2026-000002", "Bo Lee", "Appeal", "In Review", "Low", None, dt.datetime(2026, 4, 1, tzinfo=utc), t0, t0, None),
+            (3, "CSA-2026-000003", "Cy Ray", "FOIA Request", "New", "High", None, None, t0, t0, None),
+        ],
+        CASES,
+    )
+    paths = {
+        1: "/api/cases?pageSize=1&page=2",
+        2: "/api/cases?q=lee&q=ray",
+        3: "/api/cases?q=Ann+Lee",
+        4: "/api/cases?q=%41nn%20L",
+        5: "/api/cases?page=-4&pageSize=500",
+        6: "/api/cases?page=abc&pageSize=x",
+        7: "/api/cases?slaBreached=true",
+        8: "/api/cases?slaBreached=TRUE",
+        9: "/api/cases?priority=High&type=Appeal",
+        10: "/api/cases?status=",
+        11: "/api/cases?qq=zzz&q",
+    }
+    reqs = spark.createDataFrame(
+        [(s, t0, None, "search", "GET", p, None, 200) for s, p in paths.items()]
+        + [(99, t0, None, "search", "POST", "/api/cases?q=x", None, 200)],
+        REQUESTS,
+    )
+    got = {r.seq: (r.total, r.page, r.page_size, r.pages) for r in queue_request_totals(reqs, cases).collect()}
+    assert got == {
+        1: (3, 2, 1, 3),
+        2: (2, 1, 25, 1),
+        3: (1, 1, 25, 1),
+        4: (1, 1, 25, 1),
+        5: (3, 1, 100, 1),
+        6: (3, 1, 25, 1),
+        7: (1, 1, 25, 1),
+        8: (3, 1, 25, 1),
+        9: (1, 1, 25, 1),
+        10: (3, 1, 25, 1),
+        11: (3, 1, 25, 1),
+    }
