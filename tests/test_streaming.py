@@ -168,3 +168,29 @@ def test_error_windows_drop_late_rows(spark, scratch):
     want = sorted((k[0], k[1], t, x, x / t) for k, (t, x) in kept.items())
     got_rows = sorted(tuple(r) for r in got.select("flow", "minute", "total", "failed", "failure_rate").collect())
     assert got_rows == want
+
+
+def test_settings_stream_picks_up_changed_settings(spark, scratch):
+    import datetime as dt
+
+    from caseworks.sources.schemas import SETTINGS
+
+    root = os.path.join(scratch, "settings_change")
+    first, full = _split(spark, "requests", "seq", 2, root)
+    feed = os.path.join(root, "feed")
+    out = os.path.join(root, "out")
+    settings_path = os.path.join(root, "settings")
+    when = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+
+    def write(enabled):
+        rows = [(n, enabled, 10, when) for n in ("BACKEND_SLOWDOWN", "DB_FAILURE_RATE", "HIGH_CPU", "loadgen")]
+        spark.createDataFrame(rows, SETTINGS).write.mode("overwrite").parquet(settings_path)
+
+    write(False)
+    before = settings_tags.run(spark, _stage(_files(first), feed), settings_path, out, files_per_trigger=1)
+    n_before = before.count()
+    assert before.where(F.col("db_failure_rate_on")).count() == 0
+    write(True)
+    after = settings_tags.run(spark, _stage(_files(full) + _files(first), feed), settings_path, out, files_per_trigger=1)
+    assert after.select("seq").distinct().count() == after.count() == read_distinct(spark, LOCATION, "requests").count()
+    assert after.where(~F.col("db_failure_rate_on")).count() == n_before
