@@ -194,3 +194,19 @@ def test_settings_stream_picks_up_changed_settings(spark, scratch):
     after = settings_tags.run(spark, _stage(_files(full) + _files(first), feed), settings_path, out, files_per_trigger=1)
     assert after.select("seq").distinct().count() == after.count() == read_distinct(spark, LOCATION, "requests").count()
     assert after.where(~F.col("db_failure_rate_on")).count() == n_before
+
+
+def test_case_state_rerun_of_a_batch_applies_nothing_twice(spark, scratch):
+    out = os.path.join(scratch, "cases_rerun")
+    cases = read_distinct(spark, LOCATION, "cases")
+    notes = read_distinct(spark, LOCATION, "case_notes")
+    cmd = read_raw(spark, LOCATION, "command_log")
+    cut = cmd.agg(F.expr("percentile_approx(seq, 0.5)")).collect()[0][0]
+    early, late = cmd.where(F.col("seq") <= cut), cmd.where(F.col("seq") > cut)
+    state = case_state.CaseState(spark, out, cases, notes)
+    state.apply(early, 0)
+    state.apply(early, 0)  # the same batch again, as after a failure before its commit
+    state.apply(late, 1)
+    assert rows_of_spark(state.current_cases()) == rows_of_spark(jobs.replay_commands(spark, LOCATION))
+    appended = state.all_notes().join(notes, "id", "left_anti")
+    assert appended.count() == appended.select("id").distinct().count() == jobs.replayed_notes(spark, LOCATION).count()
