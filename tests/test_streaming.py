@@ -210,3 +210,18 @@ def test_case_state_rerun_of_a_batch_applies_nothing_twice(spark, scratch):
     assert rows_of_spark(state.current_cases()) == rows_of_spark(jobs.replay_commands(spark, LOCATION))
     appended = state.all_notes().join(notes, "id", "left_anti")
     assert appended.count() == appended.select("id").distinct().count() == jobs.replayed_notes(spark, LOCATION).count()
+
+
+def test_error_windows_rerun_of_a_batch_counts_nothing_twice(spark, scratch):
+    req = read_raw(spark, LOCATION, "requests")
+    cut = req.agg(F.expr("percentile_approx(seq, 0.5)")).collect()[0][0]
+    early, late = req.where(F.col("seq") <= cut), req.where(F.col("seq") > cut)
+    once = error_windows.ErrorWindows(spark, os.path.join(scratch, "errors_once"))
+    once.apply(early, 0)
+    once.apply(late, 1)
+    twice = error_windows.ErrorWindows(spark, os.path.join(scratch, "errors_twice"))
+    twice.apply(early, 0)
+    twice.apply(early, 0)  # the same batch again, as after a failure before its commit
+    twice.apply(late, 1)
+    assert rows_of_spark(twice.output()) == rows_of_spark(once.output())
+    assert rows_of_spark(twice.late_rows()) == rows_of_spark(once.late_rows())
