@@ -60,7 +60,7 @@ def decode_command(seq, ts, method, path, body):
             raw, error = body, "malformed_body"
         elif isinstance(value, dict):
             fields = value
-    get = lambda k: _text(fields.get(k))
+    get = lambda k: _text(fields.get(k))
     actor = get("officer") if op == "set_status" else get("author") if op == "add_note" else None
     return {
         "seq": seq,
