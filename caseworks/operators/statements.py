@@ -43,6 +43,8 @@ FILES = {
     "case_detail": "nested_case_records.sql",
     "stale_open_cases": "open_cases_without_recent_notes.sql",
     "outcome_notes": "outcome_seed_notes.sql",
+    "intake_notes": "intake_seed_notes.sql",
+    "seed_notes": "numbered_seed_notes.sql",
     "pending_notes": "pending_seed_notes.sql",
     "constraint_audit": "constraint_violation_counts.sql",
     "ingest_case_snapshot": "cases_with_problems.sql",
