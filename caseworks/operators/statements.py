@@ -54,6 +54,7 @@ FILES = {
     "fingerprint_attachments": "attachment_fingerprints.sql",
     "display_columns": "report_display_columns.sql",
     "ingest_request_log": "requests_with_problems.sql",
+    "validate_intake": "checked_create_requests.sql",
     "case_aging_buckets": "open_case_age_buckets.sql",
     "sla_compliance_by_priority": "closed_on_time_by_priority.sql",
     "stream_flow_counters": "request_counters_by_flow.sql",
