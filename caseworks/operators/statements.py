@@ -55,6 +55,8 @@ FILES = {
     "display_columns": "report_display_columns.sql",
     "ingest_request_log": "requests_with_problems.sql",
     "validate_intake": "checked_create_requests.sql",
+    "validate_status": "checked_status_requests.sql",
+    "validate_notes": "checked_note_requests.sql",
     "case_aging_buckets": "open_case_age_buckets.sql",
     "sla_compliance_by_priority": "closed_on_time_by_priority.sql",
     "stream_flow_counters": "request_counters_by_flow.sql",
