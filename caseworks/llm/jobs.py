@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseworks.llm import archives, byte_pairs, languages, packing, quality, token_counts, url_rules
+from caseworks.llm import archives, byte_pairs, languages, neighbours, packing, quality, shingle_join, token_counts, url_rules
 from caseworks.llm.shipping import ship_package
 from caseworks.session import prepare, run_dir
 
@@ -81,3 +81,16 @@ def page_verdicts(spark: SparkSession, location: str) -> DataFrame:
     rows = ", ".join(f"('{host}', '{path}', '{verdict}')" for host, path, verdict in SITE_RULES)
     rules = spark.sql(f"SELECT * FROM VALUES {rows} AS rules(host, path, verdict)")
     return url_rules.judge_urls(_table(spark, location, "pages"), rules)
+
+
+def similar_documents(spark: SparkSession, location: str) -> DataFrame:
+    """The near-copy group of all documents, by 5-word shingles."""
+    run_dir(spark, "shingle_join")  # sets the checkpoint folder if the session has none
+    return shingle_join.link_similar(_table(spark, location, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """The ten nearest embeddings to every hundredth one, among all."""
+    run_dir(spark, "neighbours")
+    vectors = _table(spark, location, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
