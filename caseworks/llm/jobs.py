@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseworks.llm import archives, byte_pairs, languages, neighbours, packing, quality, shingle_join, token_counts, url_rules
+from caseworks.llm import archives, byte_pairs, languages, licences, neighbours, packing, quality, shingle_join, token_counts, url_rules
 from caseworks.llm.shipping import ship_package
 from caseworks.session import prepare, run_dir
 
@@ -94,3 +94,9 @@ def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
     run_dir(spark, "neighbours")
     vectors = _table(spark, location, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def licence_notices(spark: SparkSession, location: str) -> DataFrame:
+    """The licence notices in all documents that a template confirms."""
+    docs = _table(spark, location, "documents")
+    return licences.scan(docs, licences.LicenceModel(spark)).where("confirmed").drop("confirmed")
