@@ -1,16 +1,17 @@
 """Exact similarity join of texts on their sets of word shingles.
 
-Two sets that overlap enough share one of their rarest shingles, so sets meet
-in tiles: one shingle and one band of set sizes. In a tile, bitmaps of hashed
+Two sets that overlap enough share one of their rarest shingles, and few of a
+set's shingles can be missing from its partner. So sets without enough shared
+ones drop out early, and the others meet in tiles: one shingle and one band of
+set sizes. In a tile, bitmaps of hashed
 shingles bound every overlap from above, and only pairs that pass the bound are
 compared exactly. Copies stand in as one set. Links within groups of near
-copies are first sought from each tile's leading sets; after that, only pairs
-between different groups remain to be compared.
+copies are first sought from each set to the smallest match in its tile; after
+that, only pairs between different groups remain to be compared.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -81,8 +82,14 @@ def _frequencies(docs: DataFrame) -> np.ndarray:
     return np.concatenate([np.frombuffer(slots, "<i8") for _, slots in rows]) if rows else np.zeros(_SLOTS, np.int64)
 
 
+def _may_miss(n, percent: int):
+    """How many elements of a set of ``n`` a similar set can lack."""
+    return n - -(-percent * n // 100)
+
+
 def _described(docs: DataFrame, frequencies: np.ndarray, percent: int) -> DataFrame:
-    """Adds to each text its set's size, digest, bitmap and rarest shingles."""
+    """Adds to each text its set's size, digest, bitmap and rarest shingles: one
+    more than a similar set can lack, and a twentieth of the set besides."""
     order = np.minimum(frequencies, 2**31 - 1).astype(np.int32)
 
     def describe():
@@ -92,101 +99,109 @@ def _described(docs: DataFrame, frequencies: np.ndarray, percent: int) -> DataFr
             found = shingle_set(text)
             n = len(found)
             rare = np.argsort(order[(found % np.uint64(_SLOTS)).astype(np.int64)], kind="stable")
-            prefix = found[rare[: n + 1 - -(-percent * n // 100)]] if n else found
-            return n, xxh3_128_digest(found.tobytes()), bitmap(found), prefix.view(np.int64)
+            prefix = found[rare[: _may_miss(n, percent) + 1 + n // 20]]
+            return n, _may_miss(n, percent), xxh3_128_digest(found.tobytes()), bitmap(found), prefix.view(np.int64)
 
         return lambda rows: list(map(of, rows))
 
-    return append_columns(docs, "text", "n long, digest binary, bits binary, prefix array<long>", describe).drop("text")
+    schema = "n long, may_miss long, digest binary, bits binary, prefix array<long>"
+    return append_columns(docs, "text", schema, describe).drop("text")
 
 
-_TILE = ["shingle", "band"]
+def _if_small(frame: DataFrame) -> DataFrame:
+    """A checkpointed table of ids, marked for broadcast if it is small enough."""
+    frame = frame.checkpoint()
+    return F.broadcast(frame) if frame.count() <= _BROADCAST_ROWS else frame
 
 
 def _tiles(sets: DataFrame, percent: int) -> DataFrame:
-    """A row for each set and tile: sets enter the tile of their own size band
-    and, as guests, the next one, where the largest that they can match are."""
+    """A row for each set and tile: sets enter the tile of their own size band,
+    from one power of two to the next, and as guests the band above if it has
+    sets that they can match.
+
+    A shingle that only one set has is missing from every other. A set with
+    more of those among its rarest than a partner can lack has no partner.
+    """
     rows = sets.select(F.explode("prefix").alias("shingle"), "doc").repartition("shingle")
     shared = rows.groupBy("shingle").count().where("count > 1").select("shingle")
-    rows = rows.join(shared.hint("shuffle_hash"), "shingle").join(sets.select("doc", "n", "bits"), "doc")
-    band = F.floor(F.log("n") / math.log(100 / percent + 1e-7)).cast("int")
-    rows = rows.withColumn("guest", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("band", band + F.col("guest"))
-    return rows.select("shingle", "band", "guest", "n", "doc", "bits")
-
-
-class _Tile:
-    """The sets of one tile, from small to large."""
-
-    def __init__(self, columns: dict[str, np.ndarray], percent: int):
-        self.doc, self.group, self.n, self.guest = (columns[name] for name in ("doc", "group", "n", "guest"))
-        self._bits = columns["bits"]
-        self._percent = percent
-
-    def matches(self, i: int) -> np.ndarray:
-        """The later rows that could be similar enough to row ``i``."""
-        j = slice(i + 1, int(np.searchsorted(self.n, self.n[i] * 100 // self._percent, "right")))
-        differ = np.bitwise_count(self._bits[i] ^ self._bits[j]).sum(1, dtype=np.int64)
-        fit = differ * (100 + self._percent) <= (self.n[i] + self.n[j]) * (100 - self._percent)
-        fit &= (self.group[j] != self.group[i]) & ((self.guest[j] == 0) | (self.guest[i] == 0))
-        return np.flatnonzero(fit) + i + 1
-
-    def leading_pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Each set with the first one that it could match. A set that only
-        others' followers could match is paired with itself, to be remembered."""
-        led = np.zeros(len(self.doc), bool)
-        seen = np.zeros(len(self.doc), bool)
-        for i in range(len(self.doc) - 1):
-            found = self.matches(i)
-            if len(found):
-                seen[found] = seen[i] = True
-                if not led[i]:
-                    new = found[~led[found]]
-                    led[new] = True
-                    yield np.full(len(new), self.doc[i]), self.doc[new]
-        yield self.doc[seen], self.doc[seen]
-
-    def all_pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        if (self.group != self.group[0]).any():
-            for i in range(len(self.doc) - 1):
-                found = self.matches(i)
-                yield np.full(len(found), self.doc[i]), self.doc[found]
-
-
-def _candidates(tiles: DataFrame, percent: int, leading: bool) -> DataFrame:
-    """Distinct pairs ``a``, ``b`` of different groups that pass the bounds."""
+    rows = rows.join(shared.hint("shuffle_hash"), "shingle").checkpoint()
+    sizes = sets.select("doc", "n", "bits", (F.size("prefix") - F.col("may_miss")).alias("least"))
+    partnered = rows.groupBy("doc").count().join(sizes, "doc").where("count >= least").drop("count", "least")
+    band = F.floor(F.log2("n")).cast("int")
+    reaches = F.floor(F.log2(F.col("n") * 100 / percent)).cast("int")
+    rows = rows.join(partnered, "doc").withColumn("band", F.explode(F.array_distinct(F.array(band, reaches))))
+    return rows.select("shingle", "band", (F.col("band") != band).cast("int").alias("guest"), "n", "doc", "bits")
+
+
+def _matches(tiles: dict[str, np.ndarray], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of all pairs in a tile that could be similar enough.
+
+    Rows are in order of tile, size and id. Each step compares every row with
+    the one a step further on, so many small tiles cost as little as one."""
+    n, group, guest, bits = (tiles[name] for name in ("n", "group", "guest", "bits"))
+    tile = np.cumsum(np.concatenate(([0], (np.diff(tiles["shingle"]) != 0) | (np.diff(tiles["band"]) != 0))))
+    i, step = np.arange(len(n)), 0
+    while len(i):
+        step += 1
+        i = i[i + step < len(n)]
+        j = i + step
+        near = (tile[i] == tile[j]) & (100 * n[i] >= percent * n[j])
+        i, j = i[near], j[near]
+        open_ = np.flatnonzero((group[i] != group[j]) & ((guest[i] == 0) | (guest[j] == 0)))
+        a, b = i[open_], j[open_]
+        differ = np.bitwise_count(bits[a] ^ bits[b]).sum(1, dtype=np.int64)
+        fit = differ * (100 + percent) <= (n[a] + n[b]) * (100 - percent)
+        if fit.any():
+            yield a[fit], b[fit]
+
+
+def _candidates(tiles: DataFrame, percent: int, first_only: bool) -> DataFrame:
+    """Distinct pairs ``a``, ``b`` of different groups that pass the bounds.
+
+    With ``first_only``, each set comes with the first that it matches in a
+    tile, and all that match any with themselves."""
+
+    def settle(parts: list[dict[str, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        tiles = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+        doc, first, seen = tiles["doc"], np.full(len(tiles["doc"]), -1), np.zeros(len(tiles["doc"]), bool)
+        for a, b in _matches(tiles, percent):
+            if first_only:
+                first[b] = a  # later steps reach further back
+                seen[a] = seen[b] = True
+            else:
+                yield _pairs(doc[a], doc[b])
+        led = np.flatnonzero(first >= 0)
+        yield _pairs(np.concatenate((doc[first[led]], doc[seen])), np.concatenate((doc[led], doc[seen])))
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[dict[str, np.ndarray]] = []
-
-        def settle() -> Iterator[pa.RecordBatch]:
-            columns = {name: np.concatenate([part[name] for part in waiting]) for name in waiting[0]} if waiting else {}
-            if columns and len(columns["doc"]) > 1:
-                tile = _Tile(columns, percent)
-                found = list(tile.leading_pairs() if leading else tile.all_pairs())
-                if found:
-                    a, b = (np.concatenate(side) for side in zip(*found))
-                    yield pa.record_batch({"a": a, "b": b})
-            waiting.clear()
-
-        last = None
         for batch in batches:
+            if not batch.num_rows:
+                continue
             columns = {name: batch[name].to_numpy() for name in ("shingle", "band", "guest", "n", "doc", "group")}
             columns["bits"] = np.frombuffer(b"".join(batch["bits"].to_pylist()), np.uint64).reshape(-1, BITS // 64)
-            keys = np.stack([columns["shingle"], columns["band"].astype(np.int64)], 1)
-            starts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1).tolist(), len(keys)]
-            for start, stop in zip(starts, starts[1:]):
-                if start == stop:
-                    continue
-                if last is not None and last != tuple(keys[start]):
-                    yield from settle()
-                last = tuple(keys[start])
-                waiting.append({name: column[start:stop] for name, column in columns.items()})
-        yield from settle()
-
-    dealt = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "n", "doc")
+            # The last tile may go on in the next batch.
+            last = (columns["shingle"] == columns["shingle"][-1]) & (columns["band"] == columns["band"][-1])
+            cut = int(np.argmax(last))
+            if cut:
+                yield from settle([*waiting, {name: column[:cut] for name, column in columns.items()}])
+                waiting = []
+            elif waiting and (waiting[-1]["shingle"][-1], waiting[-1]["band"][-1]) != (columns["shingle"][0], columns["band"][0]):
+                yield from settle(waiting)
+                waiting = []
+            waiting.append({name: column[cut:] for name, column in columns.items()})
+        if waiting:
+            yield from settle(waiting)
+
+    dealt = tiles.repartition("shingle", "band").sortWithinPartitions("shingle", "band", "n", "doc")
     return dealt.mapInArrow(pairs, "a long, b long").distinct()
 
 
+def _pairs(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    distinct = np.unique(np.stack([a, b], 1), axis=0) if len(a) else np.zeros((0, 2), np.int64)
+    return pa.record_batch({"a": distinct[:, 0].copy(), "b": distinct[:, 1].copy()})
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets are similar enough, by exact intersection."""
 
@@ -214,13 +229,15 @@ def link_similar(docs: DataFrame, percent: int = PERCENT, key: str = "doc_id", t
     """
     docs = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     described = _described(docs, _frequencies(docs), percent).checkpoint()
-    copies = described.where("n > 0 AND doc IS NOT NULL").groupBy("digest").agg(F.min("doc").alias("first"))
-    sets = described.join(copies.select(F.col("first").alias("doc")), "doc", "left_semi")
+    real = described.where("n > 0 AND doc IS NOT NULL")
+    copies = real.groupBy("digest").agg(F.min("doc").alias("first"), F.count("*").alias("count")).checkpoint()
+    repeated = copies.where("count > 1").select("digest", "first")
+    again = _if_small(real.select("digest", "doc").join(repeated, "digest").where("doc > first").select("doc"))
+    sets = real.join(again, "doc", "left_anti")
 
     tiles = _tiles(sets, percent).checkpoint()
-    first = _candidates(tiles.withColumn("group", F.col("doc")), percent, leading=True).checkpoint()
-    needed = first.select(F.explode(F.array("a", "b")).alias("doc")).distinct().checkpoint()
-    small = F.broadcast(needed) if needed.count() <= _BROADCAST_ROWS else needed
+    first = _candidates(tiles.withColumn("group", F.col("doc")), percent, first_only=True).checkpoint()
+    small = _if_small(first.select(F.explode(F.array("a", "b")).alias("doc")).distinct())
     shingles = append_columns(
         docs.join(small, "doc", "left_semi"), "text", "shingles binary", lambda: lambda rows: [(shingle_set(row).tobytes(),) for row in rows]
     )
@@ -229,11 +246,11 @@ def link_similar(docs: DataFrame, percent: int = PERCENT, key: str = "doc_id", t
     links = _verified(first.where("a <> b"), shingles, percent).checkpoint()
     groups = connected_components(links)
     left = tiles.join(small, "doc", "left_semi").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
-    across = _candidates(left.withColumn("group", F.coalesce("component", "doc")), percent, leading=False)
+    across = _candidates(left.withColumn("group", F.coalesce("component", "doc")), percent, first_only=False)
     more = _verified(across, shingles, percent)
     components = connected_components(links.union(more))
 
-    named = copies.join(components.withColumnRenamed("node", "first"), "first", "left")
+    named = copies.drop("count").join(components.withColumnRenamed("node", "first"), "first", "left")
     named = named.select("digest", F.coalesce("component", "first").alias("component_id"))
     rows = described.select("doc", "n", F.when((F.col("n") > 0) & F.col("doc").isNotNull(), F.col("digest")).alias("digest"))
     result = rows.join(named, "digest", "left")
