@@ -205,6 +205,20 @@ def queue_page(
     return with_breach_flag(rows, as_of).select("position", *CASE_COLUMNS, "sla_breached")
 
 
+def queue_pages(
+    cases: DataFrame, filters: QueueFilters, pages: list[int], as_of=policy.AS_OF, page_size=policy.PAGE_SIZE
+) -> DataFrame:
+    """Several pages of one filtered queue at once, near and far ones. Only the
+    columns that order the queue are numbered; the pages' cases are joined to them."""
+    size = clamp_page_size(page_size)
+    matching = apply_filters(cases, filters, as_of)
+    ranked = matching.select("id", triage_rank(F.col("priority")).alias("rank"), "sla_due_date")
+    positions = number_rows(ranked, queue_order(), "position").select("id", "position")
+    wanted = F.ceil(F.col("position") / F.lit(size)).isin(sorted({clamp_page(page) for page in pages}))
+    rows = matching.join(positions.where(wanted), "id")
+    return with_breach_flag(rows, as_of).select("position", *CASE_COLUMNS, "sla_breached")
+
+
 def page_summary(
     cases: DataFrame,
     filters: QueueFilters = QueueFilters(),

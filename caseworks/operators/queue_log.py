@@ -31,7 +31,8 @@ def _param(query: Column, name: str) -> Column:
 
 
 def _number(text: Column, default: int) -> Column:
-    value = F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("int"))
+    beyond = F.when(text.startswith("-"), F.lit(-(2**31))).otherwise(F.lit(2**31 - 1))
+    value = F.when(text.rlike(r"^-?[0-9]+$"), F.coalesce(text.try_cast("int"), beyond))
     return F.coalesce(value, F.lit(default))
 
 

@@ -108,7 +108,7 @@ def case_detail(cases: DataFrame, notes: DataFrame, ids=None, as_of=policy.AS_OF
         source = documents() if callable(documents) else documents
         source.schema  # resolves the source now, so a missing one fails here
     except Exception as exc:  # the documents source is optional
-        reason = str(exc).splitlines()[0][:200]
+        reason = str(exc)
         return detail.select(*columns, empty.alias("documents"), F.lit(reason).alias("documents_error"))
     nested = source.groupBy("case_id").agg(
         F.transform(

@@ -149,6 +149,12 @@ def queue_page(spark: SparkSession, location: str) -> DataFrame:
     return queue.queue_page(_cases(spark, location))
 
 
+def queue_page_filtered(spark: SparkSession, location: str) -> DataFrame:
+    """Overdue benefits claims in review that match a search, on four pages."""
+    filters = queue.QueueFilters(status="In Review", case_type="Benefits Claim", q="O%E", breached_only=True)
+    return queue.queue_pages(_cases(spark, location), filters, pages=[1, 3, 20, 200], page_size=5)
+
+
 def page_summary(spark: SparkSession, location: str) -> DataFrame:
     return queue.page_summary(_cases(spark, location, ["status", "case_type", "priority", "sla_due_date", "citizen_name", "case_number"]))
 

@@ -25,6 +25,7 @@ def build_session(master: str | None = None, app_name: str = "caseworks", **conf
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.variant.allowDuplicateKeys": "true",
         "spark.ui.enabled": "false",
         # Checkpoint files of ordered computations are removed once unused.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -36,9 +37,11 @@ def build_session(master: str | None = None, app_name: str = "caseworks", **conf
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Makes a session fit for the operators: UTC dates and adaptive plans."""
+    """Makes a session fit for the operators: UTC dates, adaptive plans, and
+    JSON objects with repeated field names."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     return spark
 

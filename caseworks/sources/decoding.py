@@ -17,32 +17,32 @@ _CREATE = r"^/api/cases/?$"
 _TARGETED = r"^/api/cases/([^/]+)/(status|notes)$"
 _SCENARIO = r"^/api/scenarios/(.*)$"
 _LOADGEN = "/api/loadgen"
+_LARGEST_INT = float(2**31 - 1)
 
 
 def parsed_body(body: Column) -> Column:
     """VARIANT of the body, or NULL when it is not one complete JSON value.
 
-    The parser stops after the first value, so trailing text after a closing
-    brace or bracket is rejected here.
+    The parser stops after the first value, so the body is parsed as the first
+    of two array elements: only if nothing else stands beside it does the mark
+    come back as the second. Of repeated field names the last one counts.
     """
-    parsed = F.try_parse_json(body)
-    kind = F.schema_of_variant(parsed)
-    tail = F.substring(F.regexp_replace(body, r"\s+$", ""), -1, 1)
-    complete = (
-        F.when(kind.startswith("OBJECT"), tail == "}")
-        .when(kind.startswith("ARRAY"), tail == "]")
-        .otherwise(F.lit(True))
-    )
-    return F.when(complete, parsed)
+    mark = F.md5(body)
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]')))
+    whole = F.try_variant_get(pair, "$[1]", "string") == mark
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def variant_kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def field_text(v: Column, name: str) -> Column:
-    """A top-level field as text: strings decoded, other values as JSON."""
-    return F.try_variant_get(v, f"$.{name}", "string")
+def field_text(v: Column, body: Column, name: str) -> Column:
+    """A top-level field as text: strings decoded, other values as their JSON
+    text in the body, with the order of fields and all digits kept."""
+    text = F.try_variant_get(v, f"$.{name}", "string")
+    kind = field_kind(v, name)
+    return F.when((kind == "STRING") | (kind == "VOID"), text).otherwise(F.get_json_object(body, f"$.{name}"))
 
 
 def field_kind(v: Column, name: str) -> Column:
@@ -82,7 +82,7 @@ def decode_commands(command_log: DataFrame) -> DataFrame:
     is_object = variant_kind(v).startswith("OBJECT")
 
     def field(name: str) -> Column:
-        return F.when(is_object, field_text(v, name))
+        return F.when(is_object, field_text(v, F.col("_body"), name))
 
     actor = (
         F.when(F.col("op") == "set_status", field("officer"))
@@ -119,13 +119,13 @@ def _boolean_value(v: Column, name: str) -> Column:
 
 
 def clamp_intensity(value: Column, is_loadgen: Column) -> Column:
-    """Truncated toward zero, floored at 0, capped at 100 for the load
-    generator and at the largest int otherwise."""
+    """Truncated toward zero, floored at 0 and capped at 100 for the load
+    generator; NULL for a scenario strength that an int can't hold."""
     truncated = F.when(value < 0, F.ceil(value)).otherwise(F.floor(value))
     floored = F.greatest(truncated, F.lit(0).cast("double"))
-    cap = F.when(is_loadgen, F.lit(float(policy.LOADGEN_MAX_RPS))).otherwise(F.lit(float(2**31 - 1)))
+    capped = F.when(is_loadgen, F.least(floored, F.lit(float(policy.LOADGEN_MAX_RPS)))).otherwise(floored)
     # greatest() and least() skip NULLs, so a missing value must stay NULL here.
-    return F.when(value.isNotNull(), F.least(floored, cap).cast("int"))
+    return F.when(value.isNotNull() & (capped <= _LARGEST_INT), capped.cast("int"))
 
 
 def decode_setting_patches(patches: DataFrame) -> DataFrame:
@@ -147,12 +147,14 @@ def decode_setting_patches(patches: DataFrame) -> DataFrame:
         "name",
         F.when(is_object, enabled).alias("enabled"),
         F.when(is_object, clamp_intensity(number, lg)).alias("intensity"),
+        (is_object & number.isNotNull()).alias("_numbered"),
         is_object.alias("_obj"),
         known.alias("_known"),
     )
     reason = (
         F.when(~F.col("_obj"), F.lit("malformed_body"))
         .when(~F.col("_known"), F.lit("unknown_setting"))
+        .when(F.col("_numbered") & F.col("intensity").isNull(), F.lit("out_of_range"))
         .when(F.col("enabled").isNull() & F.col("intensity").isNull(), F.lit("no_fields"))
     )
     return typed.select("seq", "ts", "name", "enabled", "intensity", reason.alias("reject_reason"))

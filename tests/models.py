@@ -169,9 +169,13 @@ def decode_patch(seq, ts, path, body):
     intensity = None
     if isinstance(n, (int, float)) and not isinstance(n, bool) and math.isfinite(n):
         intensity = max(0, math.trunc(n))
-        intensity = min(intensity, 100 if lg else 2**31 - 1)
+        intensity = min(intensity, 100) if lg else intensity
+    beyond = intensity is not None and intensity >= 2**31
+    intensity = None if beyond else intensity
     if not (lg or name in ("HIGH_CPU", "DB_FAILURE_RATE", "BACKEND_SLOWDOWN")):
         reason = "unknown_setting"
+    elif beyond:
+        reason = "out_of_range"
     elif enabled is None and intensity is None:
         reason = "no_fields"
     else:
