@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FRAME_BYTES = 1 << 20
+FRAMES_PER_TASK = 32
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _INDEX = "page_id long, bundle string, frame int, offset long"
@@ -180,6 +181,9 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
     from pyarrow.fs import FileSystem
 
     frames = index.groupBy("bundle", "frame").agg(F.sort_array(F.collect_list("offset")).alias("offsets"))
+    # The index is far smaller than what it points at, so tasks are dealt by frames.
+    tasks = -(-index.select("bundle", "frame").distinct().count() // FRAMES_PER_TASK)
+    frames = frames.repartition(max(1, tasks), "bundle", "frame")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = FileSystem.from_uri(folder)

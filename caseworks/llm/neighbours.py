@@ -125,7 +125,8 @@ def build_graphs(vectors: DataFrame, copies: int, shard_rows: int = SHARD_ROWS)
 
     dealt = rows.select("vec_id", "embedding", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"))
     schema = "vec_id long, embedding array<float>, shard int, place int, edges array<int>"
-    return dealt.groupBy("shard").applyInArrow(build, schema)
+    # A task for each shard: small as the rows are, connecting them takes long.
+    return dealt.repartition(shards, "shard").groupBy("shard").applyInArrow(build, schema)
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, shard_rows: int = SHARD_ROWS) -> DataFrame:
