@@ -32,6 +32,7 @@ class BytePairs:
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self._longest = max(map(len, ranks), default=0)
         self._stable: dict[tuple[bytes, bytes], bool] = {}
+        self._made_of: dict[bytes, tuple[bytes, ...]] = {}
 
     def last_tokens(self, data: bytes, known: list[bytes] | None = None) -> list[bytes]:
         """The last token of each prefix of ``data``. ``known`` holds those of
@@ -86,16 +87,45 @@ class BytePairs:
         """Whether merging the bytes of two neighbours gives the two again."""
         if len(self._stable) >= _PAIRS_KEPT:
             self._stable.clear()
-        found = self._stable[pair] = self._merge(b"".join(pair)) == [token for token in pair if token]
+        found = self._stable[pair] = not self._would_join(*pair)
         return found
 
-    def _merge(self, data: bytes) -> list[bytes]:
+    def _would_join(self, left: bytes, right: bytes) -> bool:
+        """Whether a merge across the border comes before those that make the
+        two tokens. Undoes their merges from the last to the first and looks at
+        what met at the border before each. Of equal merges, the left comes first."""
+        ranks, halves = self.ranks, self._halves
+        if not halves(right) or left and not halves(left):
+            return True  # merging never makes this token
+        before = len(ranks) * 2
+        while left:
+            if ranks.get(left + right, before) < before:
+                return True
+            undo_left = len(left) > 1 and (len(right) == 1 or ranks[left] > ranks[right])
+            if undo_left:
+                before, left = ranks[left], halves(left)[1]
+            elif len(right) > 1:
+                before, right = ranks[right] + 1, halves(right)[0]
+            else:
+                break
+        return False
+
+    def _halves(self, token: bytes) -> tuple[bytes, ...]:
+        """The two tokens whose merge makes ``token``; none if merging its bytes
+        doesn't lead to it. A single byte is its own half."""
+        found = self._made_of.get(token)
+        if found is None:
+            parts = self._merge(token, self.ranks[token])
+            found = self._made_of[token] = tuple(parts) if len(parts) == min(2, len(token)) else ()
+        return found
+
+    def _merge(self, data: bytes, before: int) -> list[bytes]:
+        """Merges bytes as long as there is a merge of a rank below ``before``."""
         parts = [data[i : i + 1] for i in range(len(data))]
         while len(parts) > 1:
-            none = len(self.ranks) * 2
-            ranked = [self.ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
+            ranked = [self.ranks.get(a + b, before) for a, b in zip(parts, parts[1:])]
             best = min(ranked)
-            if best == none:
+            if best >= before:
                 break
             at = ranked.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
