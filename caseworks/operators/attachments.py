@@ -26,24 +26,32 @@ def _check(content: Column, file_name: Column) -> list[Column]:
     ]
 
 
-def fingerprint_attachments(attachments: DataFrame, default_name: str = DEFAULT_UPLOAD_NAME) -> DataFrame:
-    """Validity, page estimate, size, checksum and type per distinct upload."""
+def _checked_uploads(attachments: DataFrame, default_name: str) -> DataFrame:
+    """The check of every distinct upload. Repeats are told by the digest of
+    their content, so the content itself is never shuffled."""
     name = F.coalesce(F.col("file_name"), F.lit(default_name))
-    return attachments.select("seq", "uploaded_at", *_check(F.col("content"), name))
+    checked = attachments.select(
+        "seq",
+        "uploaded_at",
+        *_check(F.col("content"), name),
+        F.col("file_name").alias("_given_name"),
+        F.sha2("content", 256).alias("_digest"),
+    )
+    return checked.distinct().drop("_given_name", "_digest")
+
+
+def fingerprint_attachments(attachments: DataFrame, default_name: str = DEFAULT_UPLOAD_NAME) -> DataFrame:
+    """Validity, page estimate, size, checksum and type per distinct upload.
+    ``attachments`` may hold repeated rows."""
+    return _checked_uploads(attachments, default_name)
 
 
 def intake_with_attachment(created: DataFrame, attachments: DataFrame) -> DataFrame:
-    """One row per accepted create and matching upload (by seq); a create
-    without an upload gets one row with only the default file name.
+    """One row per accepted create and matching distinct upload (by seq); a
+    create without an upload gets one row with only the default file name.
 
     ``created`` holds (seq, id) of the accepted creates.
     """
-    joined = created.select("seq", F.col("id").alias("case_id")).join(
-        attachments.select("seq", "file_name", "content").withColumn("_has", F.lit(True)), "seq", "left"
-    )
-    name = F.coalesce(F.col("file_name"), F.lit(DEFAULT_INTAKE_NAME))
-    with_upload = joined.select("seq", "case_id", "_has", *_check(F.col("content"), name))
-    result = ["valid", "pages", "size_kb", "checksum", "mime_type"]
-    return with_upload.select(
-        "seq", "case_id", "file_name", *[F.when(F.col("_has"), F.col(c)).alias(c) for c in result]
-    )
+    uploads = _checked_uploads(attachments, DEFAULT_INTAKE_NAME).drop("uploaded_at")
+    joined = created.select("seq", F.col("id").alias("case_id")).join(uploads, "seq", "left")
+    return joined.withColumn("file_name", F.coalesce("file_name", F.lit(DEFAULT_INTAKE_NAME)))

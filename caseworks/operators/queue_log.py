@@ -4,9 +4,9 @@ Requests are reduced to their distinct filter sets first. Filter sets
 without a search text are answered from one cube aggregate of the cases
 over (status, case_type, priority, breached, text length), matched by
 grouping id. Filter sets with a search text find candidate cases through an
-n-gram equi-join on the longest literal run of the pattern (a necessary
+equi-join on the rarest piece of the pattern's longest literal run (a necessary
 condition for a match), and every candidate is then checked with the exact
-ILIKE rule, so no request is paired with every case.
+ILIKE rule, so the work grows with the matches.
 """
 
 from __future__ import annotations
@@ -19,7 +19,9 @@ from caseworks.functions.columns import ESCAPED_BACKSLASH, breached_true, contai
 from caseworks.operators.queue import summarize_totals
 from caseworks.plans.ordering import stable
 
-GRAM = 3
+# Searches find candidates by pieces of the longest of these lengths that fits.
+PIECE_LENGTHS = (1, 2, 3, 5, 8)
+BROADCAST_PIECES = 1_000_000
 _FILTERS = ["status", "case_type", "priority"]
 
 
@@ -89,6 +91,32 @@ def _gid(filters: list[Column], breached_only: Column) -> Column:
     return gid + F.when(breached_only, F.lit(0)).otherwise(F.lit(1 << 1))
 
 
+def _pieces(text: Column, length: Column) -> Column:
+    """All substrings of ``length`` characters; none if the text is shorter."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - length + 1, F.lit(1)))
+    return F.when(F.length(text) >= length, F.transform(starts, lambda at: text.substr(at, length)))
+
+
+def search_candidates(searched: DataFrame, cases: DataFrame) -> DataFrame:
+    """(_combo, id) of the cases that hold the rarest piece of a search's
+    literal text ``_key`` in their name or number."""
+    length = F.greatest(*[F.when(F.length("_key") >= n, F.lit(n)) for n in PIECE_LENGTHS])
+    asked = stable(searched.select("_combo", length.alias("_k"), F.explode(_pieces(F.col("_key"), length)).alias("_piece")))
+    wanted = stable(asked.select("_piece").distinct())
+    if wanted.count() <= BROADCAST_PIECES:
+        wanted = F.broadcast(wanted)
+    # At most as many as PIECE_LENGTHS has.
+    lengths = [F.lit(row["_k"]) for row in asked.select("_k").distinct().collect()] or [F.lit(1)]
+    texts = cases.select("id", F.explode(F.array(F.lower("citizen_name"), F.lower("case_number"))).alias("_text"))
+    texts = texts.select("id", "_text", F.explode(F.array(*lengths)).alias("_k"))
+    pieces = texts.select("id", F.explode(_pieces(F.col("_text"), F.col("_k"))).alias("_piece"))
+    found = stable(pieces.join(wanted, "_piece").distinct())
+    counts = found.groupBy("_piece").agg(F.count(F.lit(1)).alias("_n"))
+    ranked = F.struct(F.coalesce("_n", F.lit(0)), "_piece")
+    rarest = asked.join(counts, "_piece", "left").groupBy("_combo").agg(F.min(ranked)["_piece"].alias("_piece"))
+    return rarest.join(found, "_piece").select("_combo", "id")
+
+
 def queue_request_totals(requests: DataFrame, cases: DataFrame, as_of=policy.AS_OF) -> DataFrame:
     """(seq, total, page, page_size, pages) for every logged queue request."""
     parsed = parse_queue_requests(requests)
@@ -123,23 +151,9 @@ def queue_request_totals(requests: DataFrame, cases: DataFrame, as_of=policy.AS_
     cond.append(cube["_len"] >= plain["_need"])
     plain_totals = plain.join(cube, cond, "left").groupBy("_combo").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"))
 
-    # Filter sets with a search text: n-gram candidates, then the exact rule.
-    searched = combos.where(F.col("_key") != "").withColumn("_k", F.least(F.lit(GRAM), F.length("_key")))
-    searched = searched.withColumn("_gram", F.substring("_key", 1, GRAM).substr(F.lit(1), F.col("_k")))
-    # At most GRAM distinct gram lengths exist, so this list is bounded.
-    sizes = sorted(r[0] for r in searched.select("_k").distinct().collect())
-    texts = prepared.select(
-        "id", F.explode(F.array(F.lower("citizen_name"), F.lower("case_number"))).alias("_text")
-    ).select("id", "_text", F.explode(F.array(*[F.lit(k) for k in sizes] or [F.lit(GRAM)])).alias("_k"))
-    grams = (
-        texts.select(
-            "id", "_k", "_text", F.explode(F.sequence(F.lit(1), F.greatest(F.length("_text") - F.col("_k") + 1, F.lit(1)))).alias("_at")
-        )
-        .select("id", "_k", F.expr("substring(_text, _at, _k)").alias("_gram"))
-        .where(F.length("_gram") == F.col("_k"))
-        .distinct()
-    )
-    candidates = searched.select("_combo", "_k", "_gram", *_FILTERS, "q", "breached_only").join(grams, ["_k", "_gram"])
+    # Filter sets with a search text: candidates, then the exact rule.
+    searched = combos.where(F.col("_key") != "")
+    candidates = searched.select("_combo", *_FILTERS, "q", "breached_only").join(search_candidates(searched, prepared), "_combo")
     c = prepared.alias("c")
     checked = candidates.join(c, "id").where(
         (contains_pattern(F.col("c.citizen_name"), F.col("q")) | contains_pattern(F.col("c.case_number"), F.col("q")))

@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseworks import policy
@@ -35,6 +35,9 @@ from caseworks.sources.schemas import CASE_COLUMNS
 
 WHITE_SPACE = r"\p{IsWhite_Space}"
 
+# Status changes of one case are compared within spans of 2^20 seq values.
+SPAN_BITS = 20
+
 
 def _empty(col: Column) -> Column:
     return col.isNull() | (col == "")
@@ -225,12 +228,21 @@ class Replay:
             F.max_by("officer", F.when(F.col("officer").isNotNull(), F.col("seq"))).alias("new_officer"),
             F.min_by("ts", F.when(terminal, F.col("seq"))).alias("first_terminal_ts"),
         )
-        reopened = per_case.where(F.col("last_open_seq").isNotNull()).select("case_id", "last_open_seq")
+        # The first closing after the last opening is sought in spans of seq
+        # first, so that no task gets all changes of one case.
+        spans = (
+            s.withColumn("_span", F.shiftright("seq", SPAN_BITS))
+            .repartition("case_id", "_span")
+            .withColumn("_open", F.max(F.when(~terminal, F.col("seq"))).over(Window.partitionBy("case_id", "_span")))
+            .withColumn("_closes", terminal & (F.col("_open").isNull() | (F.col("seq") > F.col("_open"))))
+            .groupBy("case_id", "_span")
+            .agg(F.max("_open").alias("_open"), F.min(F.when(F.col("_closes"), F.struct("seq", "ts"))).alias("_closing"))
+        )
         after_reopen = (
-            s.join(reopened, "case_id")
-            .where(terminal & (F.col("seq") > F.col("last_open_seq")))
+            spans.withColumn("_last_open", F.max("_open").over(Window.partitionBy("case_id")))
+            .where(F.col("_closing.seq") > F.col("_last_open"))
             .groupBy("case_id")
-            .agg(F.min_by("ts", "seq").alias("closed_after_reopen"))
+            .agg(F.min("_closing")["ts"].alias("closed_after_reopen"))
         )
         touches = (
             s.select("seq", "ts", "case_id")
@@ -335,14 +347,13 @@ def status_transitions(replay: Replay) -> DataFrame:
 def reopened_cases(replay: Replay) -> DataFrame:
     """Cases moved from a terminal status to any other, with the count, the
     time of the last such move and the final status."""
-    moves = replay.transitions.where(is_terminal(F.col("from_status")) & ~is_terminal(F.col("to_status")))
-    per_case = moves.groupBy("case_id").agg(
-        F.count(F.lit(1)).alias("reopen_count"), F.max_by("ts", "seq").alias("last_reopened_at")
-    )
-    final = replay.result_cases.select(F.col("id").alias("case_id"), F.col("status").alias("final_status"))
-    return per_case.join(final, "case_id").select(
-        F.col("case_id").alias("id"), "reopen_count", "last_reopened_at", "final_status"
+    reopens = is_terminal(F.col("from_status")) & ~is_terminal(F.col("to_status"))
+    per_case = replay.transitions.groupBy(F.col("case_id").alias("id")).agg(
+        F.count_if(reopens).alias("reopen_count"),
+        F.max_by("ts", F.when(reopens, F.col("seq"))).alias("last_reopened_at"),
+        F.max_by("to_status", "seq").alias("final_status"),
     )
+    return per_case.where("reopen_count > 0")
 
 
 def assign_ids(replay: Replay) -> DataFrame:

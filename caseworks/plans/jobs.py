@@ -402,12 +402,12 @@ def dashboard_after_replay(spark: SparkSession, location: str) -> DataFrame:
 
 
 def fingerprint_attachments(spark: SparkSession, location: str) -> DataFrame:
-    return attachments.fingerprint_attachments(read_distinct(prepare(spark), location, "attachments"))
+    return attachments.fingerprint_attachments(read_raw(prepare(spark), location, "attachments"))
 
 
 def intake_with_attachment(spark: SparkSession, location: str) -> DataFrame:
     replay = _replay(spark, location, ("create",))
-    return attachments.intake_with_attachment(replay.created, read_distinct(prepare(spark), location, "attachments"))
+    return attachments.intake_with_attachment(replay.created, read_raw(prepare(spark), location, "attachments"))
 
 
 # Settings -------------------------------------------------------------------

@@ -11,10 +11,11 @@ delta holding only the cases that batch created or touched. Each micro-batch:
   id that is not among them does not exist yet: cases are never deleted and
   new ids are consecutive after the largest, which the meta table keeps;
 * writes the delta, the notes it appends, its rejects and a one-row meta
-  table (highest seq, case id and note id) under ``batch=<id>`` folders.
+  table (highest seq, case id and note id, and the latest base) under ``batch=<id>`` folders.
 
 Every ``compact_every`` batches the base is rewritten from base and deltas,
-so a batch never reads more than that many deltas. The streaming checkpoint
+so a batch never reads more than that many deltas. Batch ids are consecutive,
+so a batch opens the folders it needs without listing the earlier ones. The streaming checkpoint
 gives a batch id the same input on a re-run, and a re-run reads the state of
 the batches before it and overwrites only its own folders, so no command is
 applied twice.
@@ -31,7 +32,7 @@ from caseworks.sources.decoding import decode_commands
 from caseworks.sources.schemas import CASE_COLUMNS, CASES, COMMAND_LOG, NOTE_COLUMNS
 from caseworks.streaming.common import batch_folder, committed_batches, read_stream, run_until_done, trigger_options
 
-META = "seq long, max_case_id long, max_note_id long"
+META = "seq long, max_case_id long, max_note_id long, base long"
 DELTA = StructType([*CASES.fields, StructField("_v", LongType(), True)])
 COMPACT_EVERY = 20
 
@@ -47,48 +48,33 @@ class CaseState:
     def folder(self, part: str, batch_id: int) -> str:
         return batch_folder(f"{self.out}/{part}", batch_id)
 
-    def committed(self, before: int | None = None) -> list[int]:
-        done = committed_batches(self.spark, f"{self.out}/meta")
-        return [b for b in done if before is None or b < before]
+    def committed(self) -> list[int]:
+        return committed_batches(self.spark, f"{self.out}/meta")
 
-    def _cases_as_of(self, done: list[int]) -> DataFrame:
-        """Base plus the deltas after it, tagged with their batch id."""
-        bases = [b for b in committed_batches(self.spark, f"{self.out}/base") if b in done]
-        if bases:
-            base = self.spark.read.schema(CASES).parquet(self.folder("base", bases[-1]))
-            start = bases[-1]
-        else:
-            base, start = self.snapshot_cases, -1
-        parts = base.withColumn("_v", F.lit(start).cast("long"))
-        deltas = [b for b in done if b > start]
-        if deltas:
-            delta = self.spark.read.schema(DELTA).parquet(*[self.folder("cases", b) for b in deltas])
-            parts = parts.unionByName(delta)
-        return parts
+    def _cases_as_of(self, last: int, base: int) -> DataFrame:
+        """The base of batch ``base`` (-1 for the snapshot) and the deltas after
+        it up to batch ``last``, tagged with their batch id."""
+        rows = self.snapshot_cases if base < 0 else self.spark.read.schema(CASES).parquet(self.folder("base", base))
+        parts = rows.withColumn("_v", F.lit(base).cast("long"))
+        deltas = [self.folder("cases", b) for b in range(base + 1, last + 1)]
+        return parts.unionByName(self.spark.read.schema(DELTA).parquet(*deltas)) if deltas else parts
 
     @staticmethod
     def _latest(versions: DataFrame) -> DataFrame:
         latest = versions.groupBy("id").agg(F.max_by(F.struct(*CASE_COLUMNS), "_v").alias("_row"))
         return latest.select("_row.*")
 
-    def current(self, done: list[int], ids: DataFrame | None = None) -> DataFrame:
-        """Current case rows after the batches ``done``, optionally only those
-        whose id is in ``ids`` (filtered before the per-id merge)."""
-        versions = self._cases_as_of(done)
-        if ids is not None:
-            versions = versions.join(ids, "id", "left_semi")
-        return self._latest(versions)
-
-    def meta(self, done: list[int]) -> dict:
-        if not done:
+    def meta(self, last: int) -> dict:
+        """What batch ``last`` left behind; -1 stands for the snapshot."""
+        if last < 0:
             cases = self.snapshot_cases.agg(F.max("id").alias("m")).collect()[0]["m"]
             notes = self.snapshot_notes.agg(F.max("id").alias("m")).collect()[0]["m"]
-            return {"seq": None, "max_case_id": cases or 0, "max_note_id": notes or 0}
-        return self.spark.read.parquet(self.folder("meta", done[-1])).collect()[0].asDict()
+            return {"seq": None, "max_case_id": cases or 0, "max_note_id": notes or 0, "base": -1}
+        return self.spark.read.schema(META).parquet(self.folder("meta", last)).collect()[0].asDict()
 
     def apply(self, raw: DataFrame, batch_id: int) -> None:
-        done = self.committed(before=batch_id)
-        meta = self.meta(done)
+        meta = self.meta(batch_id - 1)
+        base = meta["base"]
         commands = decode_commands(raw.distinct())
         last_seq = meta["seq"]
         if last_seq is None:
@@ -97,7 +83,8 @@ class CaseState:
             fresh = commands.where(F.col("seq") > F.lit(last_seq))
             late = commands.where(F.col("seq") <= F.lit(last_seq))
         targets = fresh.where(F.col("case_id").isNotNull()).select(F.col("case_id").alias("id")).distinct()
-        touched = self.current(done, targets)
+        # Filtered before the versions of a case are merged.
+        touched = self._latest(self._cases_as_of(batch_id - 1, base).join(targets, "id", "left_semi"))
         replay = Replay(
             touched,
             None,
@@ -117,18 +104,21 @@ class CaseState:
         ids = delta.agg(F.max("id")).collect()[0][0]
         note_top = notes.agg(F.max("id")).collect()[0][0]
         seen = [x for x in (top, last_seq) if x is not None]
+        if (batch_id + 1) % self.compact_every == 0:
+            compacted = self._latest(self._cases_as_of(batch_id, base))
+            compacted.write.mode("overwrite").parquet(self.folder("base", batch_id))
+            base = batch_id
         row = (
             max(seen) if seen else None,
             max(ids, meta["max_case_id"]) if ids is not None else meta["max_case_id"],
             note_top if note_top is not None else meta["max_note_id"],
+            base,
         )
-        if (batch_id + 1) % self.compact_every == 0:
-            compacted = self._latest(self._cases_as_of(done + [batch_id]))
-            compacted.write.mode("overwrite").parquet(self.folder("base", batch_id))
         self.spark.createDataFrame([row], META).coalesce(1).write.mode("overwrite").parquet(self.folder("meta", batch_id))
 
     def current_cases(self) -> DataFrame:
-        return self.current(self.committed())
+        last = max(self.committed(), default=-1)
+        return self._latest(self._cases_as_of(last, self.meta(last)["base"]))
 
     def all_notes(self) -> DataFrame:
         appended = [self.folder("notes", b) for b in self.committed()]

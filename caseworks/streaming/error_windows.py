@@ -39,13 +39,9 @@ class ErrorWindows:
     def folder(self, part: str, batch_id: int) -> str:
         return batch_folder(f"{self.out}/{part}", batch_id)
 
-    def last_before(self, batch_id: int) -> int | None:
-        done = [b for b in committed_batches(self.spark, f"{self.out}/meta") if b < batch_id]
-        return done[-1] if done else None
-
     def _state(self, batch_id: int):
-        last = self.last_before(batch_id)
-        if last is None:
+        last = batch_id - 1  # batch ids are consecutive
+        if last < 0:
             empty = self.spark.createDataFrame
             return empty([], OPEN), empty([], SEEN), None
         read = self.spark.read

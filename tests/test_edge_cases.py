@@ -137,7 +137,9 @@ def test_create_with_lower_case_priority_gets_medium(spark):
     assert new.sla_due_date == nv(2026, 3, 23)
 
 
-def test_closing_time_history(spark):
+@pytest.mark.parametrize("span_bits", [0, 1, 20])
+def test_closing_time_history(spark, monkeypatch, span_bits):
+    monkeypatch.setattr(workflow, "SPAN_BITS", span_bits)
     cmds = [
         (1, ts(2026, 3, 2), "PATCH", "/api/cases/1/status", '{"status": "Approved"}'),
         (2, ts(2026, 3, 3), "PATCH", "/api/cases/1/status", '{"status": "Closed"}'),

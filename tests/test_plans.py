@@ -1,6 +1,7 @@
 """Physical plan properties: pushdown, top-k, single scans, no Python."""
 
 import os
+import re
 
 import pytest
 
@@ -38,6 +39,15 @@ def test_dashboard_scans_once(spark):
     assert "Expand" in p
 
 
+@pytest.mark.parametrize("job", [jobs.fingerprint_attachments, jobs.intake_with_attachment])
+def test_uploaded_contents_are_not_shuffled(spark, job):
+    text = job(spark, LOCATION)._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+    exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", text)
+    assert exchanges and not any("content#" in columns for columns in exchanges)
+
+
 NON_STREAMING = [
     n for n in dir(jobs)
     if not n.startswith("_") and callable(getattr(jobs, n)) and getattr(getattr(jobs, n), "__module__", "") == jobs.__name__

@@ -7,6 +7,7 @@ import urllib.parse
 
 import pytest
 
+from caseworks.operators.queue_log import search_candidates
 from caseworks.plans import jobs
 from tests.conftest import data_root
 
@@ -134,3 +135,10 @@ def test_odd_query_strings(spark):
         10: (3, 1, 25, 1),
         11: (3, 1, 25, 1),
     }
+
+
+def test_case_number_searches_meet_only_their_case(spark):
+    cases = spark.range(300).selectExpr("id", "'Ann' AS citizen_name", "format_string('CSA-2026-%06d', id) AS case_number")
+    searched = cases.where("id < 200").selectExpr("case_number AS _combo", "lower(case_number) AS _key")
+    pairs = search_candidates(searched, cases).collect()
+    assert sorted((p["_combo"], p["id"]) for p in pairs) == [(f"CSA-2026-{i:06d}", i) for i in range(200)]
