@@ -118,6 +118,7 @@ def constraint_audit(raw_cases: DataFrame, raw_notes: DataFrame) -> DataFrame:
 
 def unknown_case_refs(cases: DataFrame, commands: DataFrame, notes: DataFrame, requests: DataFrame) -> DataFrame:
     """(source, ref_id, case_id) for references to no snapshot case.
+    ``commands`` holds those that target a case.
 
     Each source is first reduced to its distinct case ids (a map-side
     combined aggregate, so a hot case costs one row per task), those are
@@ -134,9 +135,8 @@ def unknown_case_refs(cases: DataFrame, commands: DataFrame, notes: DataFrame, r
             matched = matched.unionByName(picked.where(F.col("case_id").isNull()))
         return matched.select("source", "ref_id", "case_id")
 
-    targeted = commands.where(F.col("op").isin("set_status", "add_note"))
     return (
-        refs("command", targeted, "seq")
+        refs("command", commands, "seq")
         .unionByName(refs("note", notes, "id"))
         .unionByName(refs("request", requests.where(F.col("case_id").isNotNull()), "seq"))
     )

@@ -183,6 +183,18 @@ def count_matching(cases: DataFrame, filters: QueueFilters = QueueFilters(), as_
     return apply_filters(cases, filters, as_of).agg(F.count(F.lit(1)).alias("total"))
 
 
+def _cases_at(matching: DataFrame, positions: DataFrame, as_of) -> DataFrame:
+    """The cases at a few positions. At most some pages' rows are looked up, so
+    they are sent to the cases, and repeated copies are dropped afterwards."""
+    rows = matching.join(F.broadcast(positions.select("id", "position")), "id").distinct()
+    return with_breach_flag(rows, as_of).select("position", *CASE_COLUMNS, "sla_breached")
+
+
+def _ranked(matching: DataFrame) -> DataFrame:
+    """What orders the queue, one row for each case."""
+    return matching.select("id", triage_rank(F.col("priority")).alias("rank"), "sla_due_date").distinct()
+
+
 def queue_page(
     cases: DataFrame,
     filters: QueueFilters = QueueFilters(),
@@ -190,33 +202,32 @@ def queue_page(
     page=1,
     page_size=policy.PAGE_SIZE,
 ) -> DataFrame:
-    """One page of the triage queue with overall positions and breach flags."""
+    """One page of the triage queue with overall positions and breach flags.
+    Repeated copies of a case count once."""
     page, size = clamp_page(page), clamp_page_size(page_size)
     start = (page - 1) * size
-    matching = apply_filters(cases, filters, as_of).withColumn("rank", triage_rank(F.col("priority")))
+    matching = apply_filters(cases, filters, as_of)
+    ranked = _ranked(matching)
     if start + size <= TOP_K_LIMIT:
         # A distributed top-k: each partition keeps its best rows and one
         # task merges at most TOP_K_LIMIT of them, so the window is bounded.
-        top = matching.orderBy(*queue_order()).limit(start + size)
+        top = ranked.orderBy(*queue_order()).limit(start + size)
         numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*queue_order())).cast("long"))
     else:
-        numbered = number_rows(matching, queue_order(), "position")
-    rows = numbered.where((F.col("position") > start) & (F.col("position") <= start + size))
-    return with_breach_flag(rows, as_of).select("position", *CASE_COLUMNS, "sla_breached")
+        numbered = number_rows(ranked, queue_order(), "position")
+    return _cases_at(matching, numbered.where((F.col("position") > start) & (F.col("position") <= start + size)), as_of)
 
 
 def queue_pages(
     cases: DataFrame, filters: QueueFilters, pages: list[int], as_of=policy.AS_OF, page_size=policy.PAGE_SIZE
 ) -> DataFrame:
-    """Several pages of one filtered queue at once, near and far ones. Only the
-    columns that order the queue are numbered; the pages' cases are joined to them."""
+    """Several pages of one filtered queue at once, near and far ones. Repeated
+    copies of a case count once."""
     size = clamp_page_size(page_size)
     matching = apply_filters(cases, filters, as_of)
-    ranked = matching.select("id", triage_rank(F.col("priority")).alias("rank"), "sla_due_date")
-    positions = number_rows(ranked, queue_order(), "position").select("id", "position")
+    positions = number_rows(_ranked(matching), queue_order(), "position")
     wanted = F.ceil(F.col("position") / F.lit(size)).isin(sorted({clamp_page(page) for page in pages}))
-    rows = matching.join(positions.where(wanted), "id")
-    return with_breach_flag(rows, as_of).select("position", *CASE_COLUMNS, "sla_breached")
+    return _cases_at(matching, positions.where(wanted), as_of)
 
 
 def page_summary(

@@ -109,7 +109,9 @@ class Replay:
     distinct ``cases`` and ``notes`` snapshots.
 
     ``max_case_id`` and ``max_note_id`` override the id bases, for callers
-    that keep them elsewhere (the streaming job).
+    that keep them elsewhere (the streaming job) or read them from narrower
+    tables, and ``case_ids`` names the known cases where reading ``cases``
+    for that would move all its columns.
     """
 
     def __init__(
@@ -120,6 +122,7 @@ class Replay:
         intake_body: str = policy.INTAKE_AUDIT_BODY,
         max_case_id: Column | None = None,
         max_note_id: Column | None = None,
+        case_ids: DataFrame | None = None,
     ):
         self.cases = cases
         self.notes = notes
@@ -127,6 +130,7 @@ class Replay:
         self.intake_body = intake_body
         self._max_case_id = max_case_id
         self._max_note_id = max_note_id
+        self.case_ids = cases.select("id") if case_ids is None else case_ids
 
     # Acceptance -------------------------------------------------------------
 
@@ -184,7 +188,7 @@ class Replay:
     @cached_property
     def targeted(self) -> DataFrame:
         """Status changes and notes with their final reason (NULL = accepted)."""
-        known = self.cases.select("id", F.lit(None).cast("long").alias("created_seq")).unionByName(
+        known = self.case_ids.select("id", F.lit(None).cast("long").alias("created_seq")).unionByName(
             self.new_cases.select("id", "created_seq")
         )
         cmds = self.judged.where(F.col("op").isin("set_status", "add_note"))

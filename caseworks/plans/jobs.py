@@ -8,7 +8,7 @@ session's shared folder (see ``caseworks.session``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseworks import policy
@@ -146,13 +146,13 @@ def paginate_all(spark: SparkSession, location: str) -> DataFrame:
 
 
 def queue_page(spark: SparkSession, location: str) -> DataFrame:
-    return queue.queue_page(_cases(spark, location))
+    return queue.queue_page(read_raw(prepare(spark), location, "cases"))
 
 
 def queue_page_filtered(spark: SparkSession, location: str) -> DataFrame:
     """Overdue benefits claims in review that match a search, on four pages."""
     filters = queue.QueueFilters(status="In Review", case_type="Benefits Claim", q="O%E", breached_only=True)
-    return queue.queue_pages(_cases(spark, location), filters, pages=[1, 3, 20, 200], page_size=5)
+    return queue.queue_pages(read_raw(prepare(spark), location, "cases"), filters, pages=[1, 3, 20, 200], page_size=5)
 
 
 def page_summary(spark: SparkSession, location: str) -> DataFrame:
@@ -190,14 +190,25 @@ def _replay(spark: SparkSession, location: str, ops: tuple[str, ...] | None = No
     commands = _commands(spark, location)
     if ops is not None:
         commands = commands.where(F.col("op").isin(list(ops)))
-    return workflow.Replay(_cases(spark, location), _notes(spark, location), commands)
+    return workflow.Replay(
+        _cases(spark, location),
+        _notes(spark, location),
+        commands,
+        max_case_id=_largest_id(spark, location, "cases"),
+        max_note_id=_largest_id(spark, location, "case_notes"),
+        case_ids=_cases(spark, location, ["id"]),
+    )
+
+
+def _largest_id(spark: SparkSession, location: str, name: str) -> Column:
+    return read_raw(spark, location, name).select(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar()
 
 
 # Records --------------------------------------------------------------------
 
 
 def case_with_notes(spark: SparkSession, location: str) -> DataFrame:
-    return records.case_with_notes(_cases(spark, location), _notes(spark, location))
+    return records.case_with_notes(_cases(spark, location, ["id"]), _notes(spark, location))
 
 
 def note_timeline(spark: SparkSession, location: str) -> DataFrame:
@@ -224,7 +235,8 @@ def export_case_json(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stale_open_cases(spark: SparkSession, location: str) -> DataFrame:
-    return records.stale_open_cases(_cases(spark, location), _notes(spark, location))
+    cases = _cases(spark, location, ["status", "assigned_officer", "created_at"])
+    return records.stale_open_cases(cases, _notes(spark, location, ["case_id", "created_at"]))
 
 
 # Seed notes -----------------------------------------------------------------
@@ -273,7 +285,7 @@ def ingest_case_snapshot(spark: SparkSession, location: str) -> DataFrame:
 def unknown_case_refs(spark: SparkSession, location: str) -> DataFrame:
     return quality.unknown_case_refs(
         _cases(spark, location, ["id"]),
-        _commands(spark, location),
+        decoding.command_targets(read_distinct(prepare(spark), location, "command_log", ["method", "path"])),
         _notes(spark, location, ["case_id"]),
         _requests(spark, location, ["case_id"]),
     )
@@ -306,9 +318,9 @@ def ingest_request_log(spark: SparkSession, location: str) -> DataFrame:
     sinks.write_parquet(checked, folder + "/checked")
     checked = spark.read.parquet(folder + "/checked")
     clean = F.size("problems") == 0
-    sinks.write_parquet(
-        checked.where(clean).drop("problems").withColumn("day", F.to_date("started_at")), folder + "/requests", ["day"]
-    )
+    # Each day goes to as few tasks as its size asks for, so it has few files.
+    by_day = checked.where(clean).drop("problems").withColumn("day", F.to_date("started_at")).hint("rebalance", "day")
+    sinks.write_parquet(by_day, folder + "/requests", ["day"])
     sinks.write_parquet(checked.where(~clean), folder + "/quarantine/requests")
     return checked
 
@@ -423,7 +435,7 @@ def settings_state(spark: SparkSession, location: str) -> DataFrame:
 
 def settings_as_of(spark: SparkSession, location: str) -> DataFrame:
     return settings_ops.settings_as_of(
-        _requests(spark, location, ["started_at", "flow", "http_status"]), _settings(spark, location), _patches(spark, location)
+        read_raw(prepare(spark), location, "requests"), _settings(spark, location), _patches(spark, location)
     )
 
 

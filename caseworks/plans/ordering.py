@@ -78,7 +78,7 @@ def number_rows(df: DataFrame, order: list, name: str = "position", partitions:
     )
 
 
-def number_by_key(df: DataFrame, key: str, name: str = "position", width: int = 1 << 20) -> DataFrame:
+def number_by_key(df: DataFrame, key: str, name: str = "position", width: int = 1 << 18) -> DataFrame:
     """Adds ``name``: the 1-based rank of each row by ``key``, a unique
     integer column (such as an arrival sequence).
 
@@ -86,15 +86,21 @@ def number_by_key(df: DataFrame, key: str, name: str = "position", width: int =
     holds more than ``width`` rows whatever the data; ranks are numbered
     within each bucket and offset by the sizes of the buckets before it. The
     buckets are a pure function of the key, so the result is deterministic
-    and needs no sample or checkpoint. The bucket table has one row per
-    occupied bucket.
+    and needs no sample or checkpoint. Sparse keys occupy many buckets, so
+    their sizes are summed in blocks of 2^22 buckets first, of which all
+    long integers make no more than 2^24.
     """
     # Exact floor division in long arithmetic, negative keys included.
     bucketed = df.withColumn("_bucket", F.expr(f"(`{key}` - pmod(`{key}`, {width})) div {width}"))
     local = bucketed.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(key)))
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    sizes = sizes.withColumn("_block", F.shiftright("_bucket", 22))
+    inside = Window.partitionBy("_block").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = sizes.groupBy("_block").agg(F.sum("_n").alias("_all"))
+    blocks = blocks.select("_block", F.coalesce(F.sum("_all").over(before), F.lit(0)).alias("_first"))
+    placed = sizes.select("_bucket", "_block", F.coalesce(F.sum("_n").over(inside), F.lit(0)).alias("_in"))
+    offsets = placed.join(blocks, "_block").select("_bucket", (F.col("_first") + F.col("_in")).alias("_off"))
     return (
         local.join(offsets, "_bucket")
         .withColumn(name, (F.col("_off") + F.col("_local")).cast("long"))

@@ -49,9 +49,10 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for outputs and checkpoints.
 
-    Uses ``spark.checkpoint.dir`` when set. Otherwise it falls back to a
-    folder inside the warehouse location and registers it as the
-    checkpoint folder, so both live on the same shared storage.
+    Uses ``spark.checkpoint.dir`` when set. A local session without it gets a
+    folder inside the warehouse location, registered as the checkpoint folder.
+    On a cluster that folder may lie on one machine's disk, so there the
+    setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -63,6 +64,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = context.getCheckpointDir() if context is not None else None
     if current:
         return os.path.dirname(current.rstrip("/"))
+    if not spark.conf.get("spark.master", "").startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
     base = warehouse.rstrip("/") + "/" + _FALLBACK
     if context is not None:

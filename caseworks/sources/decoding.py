@@ -56,16 +56,28 @@ def path_id(segment: Column) -> Column:
     return F.when(s.rlike(r"^-?[0-9]+$"), s.try_cast("long"))
 
 
-def decode_commands(command_log: DataFrame) -> DataFrame:
-    """Typed commands: op, target case and body fields, one row per input row."""
-    method, path, body = F.col("method"), F.col("path"), F.col("body")
+def operation(method: Column, path: Column) -> Column:
+    """What a request asks for: create, set_status, add_note or unknown."""
     targeted = F.regexp_extract(path, _TARGETED, 2)
-    op = (
+    return (
         F.when((method == "POST") & path.rlike(_CREATE), F.lit("create"))
         .when((method == "PATCH") & path.rlike(_TARGETED) & (targeted == "status"), F.lit("set_status"))
         .when((method == "POST") & path.rlike(_TARGETED) & (targeted == "notes"), F.lit("add_note"))
         .otherwise(F.lit("unknown"))
     )
+
+
+def command_targets(command_log: DataFrame) -> DataFrame:
+    """(seq, op, case_id) of the commands on a case; bodies are not needed."""
+    op = operation(F.col("method"), F.col("path"))
+    case_id = path_id(F.regexp_extract("path", _TARGETED, 1))
+    return command_log.select("seq", op.alias("op"), case_id.alias("case_id")).where(F.col("op").isin("set_status", "add_note"))
+
+
+def decode_commands(command_log: DataFrame) -> DataFrame:
+    """Typed commands: op, target case and body fields, one row per input row."""
+    path, body = F.col("path"), F.col("body")
+    op = operation(F.col("method"), path)
     empty = body.isNull() | (body == "")
     parsed = parsed_body(body)
     malformed = ~empty & parsed.isNull()

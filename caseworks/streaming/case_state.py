@@ -7,13 +7,14 @@ delta holding only the cases that batch created or touched. Each micro-batch:
 * sends commands whose seq is at or below the highest seq of an earlier batch
   to rejects as ``out_of_order``;
 * reads the current rows of just the cases its commands target (base and
-  deltas, latest version per id) and runs the batch replay on them. A case
+  deltas, latest version per id) and runs the batch replay on them. The base
+  is stored by ranges of ids, and only the targeted ranges are read. A case
   id that is not among them does not exist yet: cases are never deleted and
   new ids are consecutive after the largest, which the meta table keeps;
 * writes the delta, the notes it appends, its rejects and a one-row meta
   table (highest seq, case id and note id, and the latest base) under ``batch=<id>`` folders.
 
-Every ``compact_every`` batches the base is rewritten from base and deltas,
+The first batch and every ``compact_every``-th after it rewrite the base from base and deltas,
 so a batch never reads more than that many deltas. Batch ids are consecutive,
 so a batch opens the folders it needs without listing the earlier ones. The streaming checkpoint
 gives a batch id the same input on a re-run, and a re-run reads the state of
@@ -23,7 +24,7 @@ applied twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -34,7 +35,13 @@ from caseworks.streaming.common import batch_folder, committed_batches, read_str
 
 META = "seq long, max_case_id long, max_note_id long, base long"
 DELTA = StructType([*CASES.fields, StructField("_v", LongType(), True)])
+STORED = StructType([*CASES.fields, StructField("_range", LongType(), True)])
 COMPACT_EVERY = 20
+RANGE_BITS = 20  # about a million cases, or 100 MB, in a range
+
+
+def id_range(case_id: str) -> Column:
+    return F.shiftright(case_id, RANGE_BITS)
 
 
 class CaseState:
@@ -51,10 +58,14 @@ class CaseState:
     def committed(self) -> list[int]:
         return committed_batches(self.spark, f"{self.out}/meta")
 
-    def _cases_as_of(self, last: int, base: int) -> DataFrame:
+    def _cases_as_of(self, last: int, base: int, ranges: list[int] | None = None) -> DataFrame:
         """The base of batch ``base`` (-1 for the snapshot) and the deltas after
-        it up to batch ``last``, tagged with their batch id."""
-        rows = self.snapshot_cases if base < 0 else self.spark.read.schema(CASES).parquet(self.folder("base", base))
+        it up to batch ``last``, tagged with their batch id. With ``ranges``,
+        only those id ranges of the base."""
+        rows = self.snapshot_cases
+        if base >= 0:
+            rows = self.spark.read.schema(STORED).parquet(self.folder("base", base))
+            rows = (rows if ranges is None else rows.where(F.col("_range").isin(ranges))).drop("_range")
         parts = rows.withColumn("_v", F.lit(base).cast("long"))
         deltas = [self.folder("cases", b) for b in range(base + 1, last + 1)]
         return parts.unionByName(self.spark.read.schema(DELTA).parquet(*deltas)) if deltas else parts
@@ -84,7 +95,8 @@ class CaseState:
             late = commands.where(F.col("seq") <= F.lit(last_seq))
         targets = fresh.where(F.col("case_id").isNotNull()).select(F.col("case_id").alias("id")).distinct()
         # Filtered before the versions of a case are merged.
-        touched = self._latest(self._cases_as_of(batch_id - 1, base).join(targets, "id", "left_semi"))
+        ranges = [row["_range"] for row in targets.select(id_range("id").alias("_range")).distinct().collect()] if base >= 0 else None
+        touched = self._latest(self._cases_as_of(batch_id - 1, base, ranges).join(targets, "id", "left_semi"))
         replay = Replay(
             touched,
             None,
@@ -104,9 +116,9 @@ class CaseState:
         ids = delta.agg(F.max("id")).collect()[0][0]
         note_top = notes.agg(F.max("id")).collect()[0][0]
         seen = [x for x in (top, last_seq) if x is not None]
-        if (batch_id + 1) % self.compact_every == 0:
-            compacted = self._latest(self._cases_as_of(batch_id, base))
-            compacted.write.mode("overwrite").parquet(self.folder("base", batch_id))
+        if batch_id % self.compact_every == 0:
+            compacted = self._latest(self._cases_as_of(batch_id, base)).withColumn("_range", id_range("id"))
+            compacted.hint("rebalance", "_range").write.mode("overwrite").partitionBy("_range").parquet(self.folder("base", batch_id))
             base = batch_id
         row = (
             max(seen) if seen else None,

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caseworks.operators.settings import settings_as_of, settings_columns, tag_with_values
-from caseworks.sources import sinks
 from caseworks.sources.schemas import REQUESTS, SETTINGS
 from caseworks.streaming.common import (
     batch_folder,
@@ -31,9 +30,18 @@ class SettingsTagger:
         self.failed_reads = 0
 
     @property
-    def kept_copy(self) -> str:
+    def kept_copies(self) -> str:
         return f"{self.out}/settings_last_good"
 
+    def _keep(self, rows: list) -> None:
+        """Saves changed settings in a folder of their own, so that a crash
+        while writing leaves the copy before them whole."""
+        if rows != self.last_good:
+            number = max(committed_batches(self.spark, self.kept_copies), default=-1) + 1
+            copy = self.spark.createDataFrame(rows, SETTINGS).coalesce(1)
+            copy.write.mode("overwrite").parquet(batch_folder(self.kept_copies, number))
+        self.last_good = rows
+
     def settings_rows(self) -> list:
         """The current settings rows, or the last good copy when a read fails."""
         self.settings()
@@ -42,14 +50,14 @@ class SettingsTagger:
     def settings(self) -> DataFrame:
         try:
             rows = self.spark.read.schema(SETTINGS).parquet(self.settings_path).collect()
-            self.last_good = rows
-            self.spark.createDataFrame(rows, SETTINGS).coalesce(1).write.mode("overwrite").parquet(self.kept_copy)
+            self._keep(sorted(rows))
         except Exception:
             self.failed_reads += 1
             if self.last_good is None:
-                if not sinks.path_exists(self.spark, self.kept_copy):
+                kept = committed_batches(self.spark, self.kept_copies)
+                if not kept:
                     raise
-                self.last_good = self.spark.read.schema(SETTINGS).parquet(self.kept_copy).collect()
+                self.last_good = self.spark.read.schema(SETTINGS).parquet(batch_folder(self.kept_copies, kept[-1])).collect()
         return self.spark.createDataFrame(self.last_good, SETTINGS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

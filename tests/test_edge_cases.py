@@ -104,7 +104,7 @@ def test_page_clamps_and_past_the_end(cases_of):
     assert queue.queue_page(df, page=9, page_size=2).count() == 0
     s = queue.page_summary(df, page=9, page_size=2).collect()[0]
     assert (s.total, s.page, s.page_size, s.from_row, s.to_row, s.pages) == (7, 9, 2, 17, 7, 4)
-    assert s.page_links == [7, 8, 9] or s.page_links == []
+    assert s.page_links == []
     s = queue.page_summary(df, page=3, page_size=2).collect()[0]
     assert s.page_links == [1, 2, 3, 4]
     one = queue.page_summary(df, page=1, page_size=100).collect()[0]
@@ -288,6 +288,8 @@ def test_numbering_helpers_agree(spark):
     df = spark.createDataFrame([(k, k % 3) for k in keys], "seq long, g long").repartition(5)
     want = {k: i + 1 for i, k in enumerate(sorted(keys))}
     assert {r.seq: r.position for r in number_by_key(df, "seq", width=4).collect()} == want
+    far = df.withColumn("seq", F.col("seq") * 10**13)  # one bucket for each row, in many blocks
+    assert {r.seq // 10**13: r.position for r in number_by_key(far, "seq").collect()} == want
     assert {r.seq: r.position for r in number_by_key(df, "seq").collect()} == want
     assert {r.seq: r.position for r in number_rows(df, ["seq"], partitions=3).collect()} == want
     within = {r.seq: r.n for r in number_within(df, ["g"], ["seq"], partitions=3).collect()}

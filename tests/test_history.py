@@ -62,6 +62,17 @@ def test_settings_as_of(spark, tables):
     _same(jobs.settings_as_of(spark, location).collect(), want)
 
 
+def test_errors_during_scenarios(spark, tables):
+    location, _, _ = tables
+    counts = {}
+    for row in jobs.settings_as_of(spark, location).collect():
+        if row.http_status is not None:
+            total, failed = counts.get((row.flow, row.db_failure_rate_on), (0, 0))
+            counts[row.flow, row.db_failure_rate_on] = total + 1, failed + (not 200 <= row.http_status <= 299)
+    want = [[flow, on, total, failed, failed / total, 1 - failed / total] for (flow, on), (total, failed) in counts.items()]
+    _same(jobs.errors_during_scenarios(spark, location).collect(), want)
+
+
 def test_scenario_episodes(spark, tables):
     location, rows, patches = tables
     settings = {s["name"]: s for s in rows("settings")}

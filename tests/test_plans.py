@@ -33,6 +33,21 @@ def test_queue_page_is_a_top_k(spark):
     assert "TakeOrderedAndProject" in p
 
 
+@pytest.mark.parametrize(
+    "job, unread",
+    [(jobs.case_with_notes, "citizen_name"), (jobs.stale_open_cases, "citizen_name"), (jobs.stale_open_cases, "author"),
+     (jobs.unknown_case_refs, "body")],
+)
+def test_columns_that_a_job_does_not_use_are_not_read(spark, job, unread):
+    schemas = re.findall(r"ReadSchema: struct<(.*?)>", job(spark, LOCATION)._jdf.queryExecution().toString())
+    assert schemas and not any(f"{unread}:" in schema for schema in schemas)
+
+
+def test_settings_are_tagged_with_one_shuffle_of_the_requests(spark):
+    p = plan(jobs.settings_as_of(spark, LOCATION))
+    assert len(re.findall(r"Exchange hashpartitioning\(seq", p)) == 1 and "rangepartitioning" not in p
+
+
 def test_dashboard_scans_once(spark):
     p = plan(caseload.dashboard(read_distinct(spark, LOCATION, "cases")))
     assert p.count("FileScan parquet") == 1

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from caseworks.operators import traffic
 from caseworks.operators.settings import settings_as_of
+from caseworks.operators.workflow import Replay
 from caseworks.plans import jobs
+from caseworks.sources.decoding import decode_commands
 from caseworks.sources.tables import read_distinct, read_raw
 from caseworks.streaming import case_state, error_windows, flow_counters, settings_tags
 from tests.compare import rows_of_spark
@@ -102,6 +104,18 @@ def test_case_state_out_of_order_goes_to_rejects(spark, scratch):
     assert late.count() > 0
     # Every seq is either applied, refused on its merits, or late, once.
     assert rejects.select("seq").distinct().count() == rejects.count()
+    in_time = read_distinct(spark, LOCATION, "command_log").join(late, "seq", "left_anti")
+    assert rows_of_spark(state.current_cases()) == rows_of_spark(Replay(cases, notes, decode_commands(in_time)).result_cases)
+
+
+def test_case_state_reads_only_the_targeted_ranges_of_the_base(spark, scratch, monkeypatch):
+    monkeypatch.setattr(case_state, "RANGE_BITS", 8)
+    cases = read_distinct(spark, LOCATION, "cases")
+    state = case_state.CaseState(spark, os.path.join(scratch, "cases_ranges"), cases, read_distinct(spark, LOCATION, "case_notes"))
+    state.apply(read_raw(spark, LOCATION, "command_log").limit(0), 0)
+    files = state._cases_as_of(0, 0, [0, 2]).inputFiles()
+    assert state._cases_as_of(0, 0, [0, 2]).agg(F.max("id")).first()[0] < 3 * 256
+    assert rows_of_spark(state.current_cases()) == rows_of_spark(cases) and files
 
 
 def test_settings_stream_tags_every_request_once(spark, scratch):

@@ -2,11 +2,15 @@
 
 import os
 
+import duckdb
 import pytest
 
+from caseworks import policy
+from caseworks.operators.statements import statements
 from caseworks.plans import jobs
+from caseworks.sources.schemas import CASE_COLUMNS
 from tests import models
-from tests.compare import norm
+from tests.compare import assert_same, norm
 from tests.conftest import data_root
 
 SCALES = ["sf0.01", "odd"]
@@ -79,11 +83,14 @@ def test_reopened_cases(spark, world):
     _same(jobs.reopened_cases(spark, location).collect(), want)
 
 
-def test_dashboard_after_replay_counts(spark, world):
-    location, _, (state, _, _, _) = world
-    row = jobs.dashboard_after_replay(spark, location).collect()[0]
-    assert row.total == len(state)
-    assert row.open == sum(1 for c in state.values() if c["status"] not in models.TERMINAL)
+def test_dashboard_after_replay_equals_a_statement_over_the_replayed_cases(spark, world, tmp_path):
+    location, _, _ = world
+    jobs.replay_commands(spark, location).write.parquet(str(tmp_path / "cases"))
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW cases AS SELECT * FROM read_parquet('{tmp_path}/cases/*.parquet')")
+    at_log_end = statements()["dashboard"].replace(f"{policy.AS_OF:%Y-%m-%d}", f"{policy.LOG_END:%Y-%m-%d}")
+    assert_same(jobs.dashboard_after_replay(spark, location), con, at_log_end)
 
 
 def test_apply_status_changes_alone(spark, world):
@@ -111,6 +118,14 @@ def test_create_cases_and_ids(spark, world):
     _same(jobs.audit_notes(spark, location).collect(), audit)
 
 
+def test_create_cases_alone(spark, world):
+    location, decoded, _ = world
+    cases = _rows(spark.read.parquet(os.path.join(location, "cases.parquet")).distinct())
+    state, _, _, _ = models.replay(cases, [], [d for d in decoded if d["op"] == "create"])
+    want = [[c[k] for k in CASE_COLUMNS] for c in state.values() if "_created_seq" in c]
+    _same(jobs.create_cases(spark, location).collect(), want)
+
+
 def test_validate_intake_reasons(spark, world):
     location, decoded, (_, _, rejects, _) = world
     got = {r.seq: r.reject_reason for r in jobs.validate_intake(spark, location).collect()}
