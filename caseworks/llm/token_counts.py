@@ -51,7 +51,8 @@ def count_tokens(
     version = hashlib.sha256(definition).hexdigest()
     texts = docs.select(key, F.col(text).alias("text")).withColumn("content", content_digest(F.col("text")))
     known = read_counts(spark, cache, version)
-    missing = texts.join(known, "content", "left_anti").groupBy("content").agg(F.first("text").alias("text"))
+    # Copies meet in their own tasks first, so a text that fills much of the table costs one row a task.
+    missing = texts.groupBy("content").agg(F.first("text").alias("text")).join(known, "content", "left_anti")
 
     def counter():
         tokens = word_tokens(definition)
@@ -61,5 +62,6 @@ def count_tokens(
     counted.select(F.lit(version).alias("tokenizer"), "content", "n_tokens").write.mode("append").parquet(cache)
 
     sizes = texts.select(key, "content", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
-    result = sizes.join(read_counts(spark, cache, version), "content")
+    # Stored counts leave the join free to split a content that many rows have.
+    result = sizes.join(read_counts(spark, cache, version).checkpoint(), "content")
     return result.select(key, "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
