@@ -1,10 +1,11 @@
 """Licence notices in texts, found by a trained classifier and checked against templates.
 
-Each paragraph becomes a sparse set of words and word pairs. Logistic regression
-gives it a licence family or none, with a probability scaled on notices that
-training had not seen. A notice counts as confirmed if the paragraph also holds
-most of what one of the family's templates says. Everything here is DataFrame
-code; the model is a small table of weights that the paragraphs are joined to.
+Single lines, and lines of a paragraph read together, become sparse sets of words
+and word pairs. Logistic regression gives each a licence family or none, with a
+probability scaled on notices that training had not seen. A notice counts as
+confirmed if it also holds most of what one of the family's templates says.
+Everything here is DataFrame code; the model is a small table of weights that
+the passages are joined to.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import math
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 NONE = "none"
@@ -44,6 +45,8 @@ OTHER = [
 ]
 _CUE = r"(?i)licen[sc]e|copyright|rights\s+reserved|permission\s+is|redistribution|public\s+domain|\bcc0\b"
 
+_TOGETHER = 8  # lines of a long paragraph that are read together
+
 
 def grams(text: Column) -> Column:
     """The distinct words of a text, in lower case, and its pairs of neighbours."""
@@ -52,6 +55,33 @@ def grams(text: Column) -> Column:
     return F.array_distinct(F.concat(words, pairs))
 
 
+def _passages(text: Column) -> Column:
+    """All lines of a text, and its paragraphs of two lines or more with the line
+    breaks read as spaces. Long paragraphs also come in overlapping parts, since
+    a notice is hard to tell among many other words. A line without a letter or
+    digit, such as an empty comment line, ends a paragraph."""
+
+    def together(lines: Column) -> Column:
+        def passage(block: Column, first: Column, count: Column) -> Column:
+            return F.struct(block.alias("block"), first.alias("paragraph"), count.alias("lines"), F.array_join(F.slice(lines, first + 1, count), " ").alias("passage"))
+
+        def parts(block: Column) -> Column:
+            first, count = block["first"], block["count"]
+            starts = F.when(count > _TOGETHER, F.sequence(first, first + count - _TOGETHER // 2 - 1, F.lit(_TOGETHER // 2))).otherwise(F.array().cast("array<int>"))
+            alone = F.transform(F.sequence(first, first + count - 1), lambda i: passage(first, i, F.lit(1)))
+            some = F.transform(starts, lambda i: passage(first, i, F.least(F.lit(_TOGETHER), first + count - i)))
+            return F.concat(alone, some, F.when(count > 1, F.array(passage(first, first, count))).otherwise(F.slice(alone, 1, 0)))
+
+        breaks = F.filter(F.transform(lines, lambda line, i: F.when(~line.rlike(r"[\p{L}\p{N}]"), i)), lambda i: i.isNotNull())
+        blocks = F.zip_with(
+            F.concat(F.array(F.lit(-1)), breaks), F.concat(breaks, F.array(F.size(lines))), lambda a, b: F.struct((a + 1).alias("first"), (b - a - 1).alias("count"))
+        )
+        return F.flatten(F.transform(F.filter(blocks, lambda block: block["count"] > 0), parts))
+
+    # As a lambda's argument, the lines are split once and not for each use.
+    return F.transform(F.array(F.split(text, "\n")), together)[0]
+
+
 def _table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A small table from rows that stand in the plan as one constant."""
     names = [column.split()[0] for column in schema.split(", ")]
@@ -104,21 +134,24 @@ class LicenceModel:
 
 
 def scan(docs: DataFrame, model: LicenceModel, min_probability: float = 0.5, min_template: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row for each paragraph with a licence notice: ``key``, ``paragraph``
-    (its line number from 0), ``family``, ``probability``, ``template_share``
-    (of a template's words and pairs, how many it holds) and ``confirmed``.
-
-    Paragraphs that are probably of no family, or of none with enough
+    """One row for each licence notice: ``key``, ``paragraph`` (the number of its
+    first line, from 0), ``lines`` (how many it was read from), ``family``,
+    ``probability``, ``template_share`` (of a template's words and pairs, how
+    many it holds) and ``confirmed``.
+
+    Each line is judged alone. A notice that only shows when lines of a
+    paragraph are read together gives one row for each paragraph and family.
+    Passages that are probably of no family, or of none with enough
     probability, are ``unknown`` if they hold a whole template anyway and are
     left out otherwise. Null and empty texts have none. Repeated rows stay
     repeated.
     """
     spark = docs.sparkSession
-    lines = docs.select(F.col(key), F.col(text).alias("text")).where(F.col("text").rlike(_CUE))
-    lines = lines.withColumn("row", F.monotonically_increasing_id())
-    lines = lines.select("row", key, F.posexplode(F.split("text", "\n")).alias("paragraph", "line")).where(F.col("line").rlike(_CUE))
-    found = lines.select("row", key, "paragraph", F.explode(grams(F.col("line"))).alias("gram"))
-    place = ["row", key, "paragraph"]
+    texts = docs.select(F.col(key), F.col(text).alias("text")).where(F.col("text").rlike(_CUE))
+    texts = texts.withColumn("row", F.monotonically_increasing_id())
+    passages = texts.select("row", key, F.inline(_passages(F.col("text")))).where(F.col("passage").rlike(_CUE))
+    place = ["row", key, "block", "paragraph", "lines"]
+    found = passages.select(*place, F.explode(grams(F.col("passage"))).alias("gram"))
 
     count = len(model.families)
     sums = found.join(F.broadcast(model.weights(spark)), "gram").groupBy(place).agg(*(F.sum(f"w{i}").alias(f"w{i}") for i in range(count)))
@@ -138,6 +171,23 @@ def scan(docs: DataFrame, model: LicenceModel, min_probability: float = 0.5, min
     of_family = F.filter(F.map_values("held"), lambda x: ~sure | (x["of"] == F.col("predicted")))
     share = F.coalesce(F.array_max(F.transform(of_family, lambda x: x["share"])), F.lit(0.0))
     result = joined.select(
-        key, "paragraph", F.when(sure, F.col("predicted")).otherwise("unknown").alias("family"), "probability", share.alias("template_share"), (sure & (share >= min_template)).alias("confirmed")
+        *place, F.when(sure, F.col("predicted")).otherwise("unknown").alias("family"), "probability", share.alias("template_share"), (sure & (share >= min_template)).alias("confirmed")
     )
-    return result.where((F.col("family") != "unknown") | (F.col("template_share") >= 1))
+    result = result.where((F.col("family") != "unknown") | (F.col("template_share") >= 1))
+    return _narrowest(result).select(key, "paragraph", "lines", "family", "probability", "template_share", "confirmed")
+
+
+def _narrowest(found: DataFrame) -> DataFrame:
+    """Leaves out lines read together that say no more of a family than one of
+    them does alone, keeps the best of the others for each paragraph and family,
+    and leaves out the single lines that are parts of it."""
+    group = Window.partitionBy("row", "block", "family")
+    alone = F.when(F.col("lines") == 1, F.col("template_share"))
+    near = F.max(alone).over(group.orderBy("paragraph").rangeBetween(0, _TOGETHER - 1))
+    inside = F.when(F.col("lines") <= _TOGETHER, near).otherwise(F.max(alone).over(group))
+    found = found.withColumn("inside", inside).where("lines = 1 OR inside IS NULL OR template_share > inside")
+    rank = F.struct("template_share", "probability", (-F.col("lines")).alias("short"), (-F.col("paragraph")).alias("early"))
+    found = found.withColumn("rank", rank).withColumn("best", F.max(F.when(F.col("lines") > 1, F.col("rank"))).over(group))
+    start, end = -F.col("best.early"), -F.col("best.early") - F.col("best.short")
+    part = (F.col("paragraph") >= start) & (F.col("paragraph") < end) & (F.col("template_share") < F.col("best.template_share"))
+    return found.where(F.when(F.col("lines") > 1, F.col("rank") == F.col("best")).otherwise(~F.coalesce(part, F.lit(False))))

@@ -205,3 +205,28 @@ def test_licence_notices_are_found_and_named(shipped):
     assert sorted((row["doc_id"], row["paragraph"], row["family"]) for row in rows) == [
         (2, 1, "mit"), (3, 0, "apache"), (5, 0, "proprietary"), (6, 0, "cc-by-nc"), (6, 1, "cc-by"),
     ]
+
+
+GPL_HEADER = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+BSD_TEXT = """Copyright (c) 2020, The Authors
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""
+MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+
+
+def test_licence_notices_wrapped_over_lines_are_found(shipped):
+    prose = "\n".join(f"At the meeting in the town hall it was clear for number {i}" for i in range(40))
+    commented = "\n".join(f"# {line}" for line in ["", *GPL_HEADER.split("\n"), "", "Made for tests."])
+    texts = [GPL_HEADER, BSD_TEXT, MPL_HEADER, commented, f"{prose}\n{GPL_HEADER}\n{prose}", "Released under the\nMIT License.\n\nReleased under the MIT License."]
+    rows = licences.scan(frame(shipped, texts), licences.LicenceModel(shipped)).collect()
+    found = {(row["doc_id"], row["paragraph"], row["lines"], row["family"]) for row in rows}
+    assert {(0, 0, 4, "gpl"), (1, 1, 1, "proprietary"), (1, 3, 2, "bsd"), (2, 0, 3, "mpl"), (3, 1, 4, "gpl"), (5, 0, 2, "mit"), (5, 3, 1, "mit")} <= found
+    assert [row["family"] for row in rows if row["doc_id"] == 4] == ["gpl"]
+    assert len(rows) == len(found)
