@@ -97,6 +97,6 @@ def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
 
 
 def licence_notices(spark: SparkSession, location: str) -> DataFrame:
-    """The licence notices in all documents that a template confirms."""
+    """The licence notices in all documents, with what speaks for each."""
     docs = _table(spark, location, "documents")
-    return licences.scan(docs, licences.LicenceModel(spark)).where("confirmed").drop("confirmed")
+    return licences.scan(docs, licences.LicenceModel(spark))

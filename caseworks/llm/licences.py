@@ -141,9 +141,8 @@ def scan(docs: DataFrame, model: LicenceModel, min_probability: float = 0.5, min
 
     Each line is judged alone. A notice that only shows when lines of a
     paragraph are read together gives one row for each paragraph and family.
-    Passages that are probably of no family, or of none with enough
-    probability, are ``unknown`` if they hold a whole template anyway and are
-    left out otherwise. Null and empty texts have none. Repeated rows stay
+    Notices of which no family has enough probability are ``unknown``, as are
+    passages that are probably none but hold a whole template. Null and empty texts have none. Repeated rows stay
     repeated.
     """
     spark = docs.sparkSession
@@ -171,9 +170,9 @@ def scan(docs: DataFrame, model: LicenceModel, min_probability: float = 0.5, min
     of_family = F.filter(F.map_values("held"), lambda x: ~sure | (x["of"] == F.col("predicted")))
     share = F.coalesce(F.array_max(F.transform(of_family, lambda x: x["share"])), F.lit(0.0))
     result = joined.select(
-        *place, F.when(sure, F.col("predicted")).otherwise("unknown").alias("family"), "probability", share.alias("template_share"), (sure & (share >= min_template)).alias("confirmed")
+        *place, "predicted", F.when(sure, F.col("predicted")).otherwise("unknown").alias("family"), "probability", share.alias("template_share"), (sure & (share >= min_template)).alias("confirmed")
     )
-    result = result.where((F.col("family") != "unknown") | (F.col("template_share") >= 1))
+    result = result.where((F.col("predicted") != NONE) | (F.col("template_share") >= 1))
     return _narrowest(result).select(key, "paragraph", "lines", "family", "probability", "template_share", "confirmed")
 
 

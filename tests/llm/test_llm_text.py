@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from caseworks.llm import byte_pairs, languages, licences, packing, quality, shingle_join, token_counts
+from caseworks.llm import byte_pairs, jobs, languages, licences, packing, quality, shingle_join, token_counts
 from caseworks.llm.shipping import ship_package
 
 # Made-up texts: nulls, white space only, one word, repeats and odd characters.
@@ -195,18 +195,34 @@ def test_filter_names_every_language_of_an_ngram():
     assert (found.containing(grams["bb"]) & np.uint64(1)).mean() < 0.05
 
 
-def test_licence_notices_are_found_and_named(shipped):
+@pytest.fixture(scope="module")
+def licence_model(shipped):
+    return licences.LicenceModel(shipped)
+
+
+def test_licence_notices_are_found_and_named(shipped, licence_model):
     # Made-up documents around common notices.
     texts = [
         None, "", "Nothing here.\nReleased under the MIT License.\nMore.", "We met. This file is licensed under the Apache License, version 2.0. Then we left.",
         "Her driving license was renewed.", "ALL RIGHTS RESERVED.", "Licensed under CC BY-NC 4.0.\nLicensed under CC BY 4.0.",
     ]
-    rows = licences.scan(frame(shipped, texts), licences.LicenceModel(shipped)).where("confirmed").collect()
+    rows = licences.scan(frame(shipped, texts), licence_model).where("confirmed").collect()
     assert sorted((row["doc_id"], row["paragraph"], row["family"]) for row in rows) == [
         (2, 1, "mit"), (3, 0, "apache"), (5, 0, "proprietary"), (6, 0, "cc-by-nc"), (6, 1, "cc-by"),
     ]
 
 
+def test_licence_job_returns_unconfirmed_and_unknown_notices(shipped, licence_model, tmp_path):
+    # Made-up documents.
+    docs = frame(shipped, ["Available under the MIT license.", "Released under the MIT License."])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = jobs.licence_notices(shipped, str(tmp_path)).collect()
+    assert sorted((row["doc_id"], row["family"], row["confirmed"]) for row in rows) == [(0, "mit", False), (1, "mit", True)]
+    assert all(0 < row["probability"] <= 1 and 0 < row["template_share"] <= 1 for row in rows)
+    strict = licences.scan(docs, licence_model, min_probability=1.0).collect()
+    assert sorted((row["doc_id"], row["family"], row["confirmed"]) for row in strict) == [(0, "unknown", False), (1, "unknown", False)]
+
+
 GPL_HEADER = """This program is free software: you can redistribute it and/or modify
 it under the terms of the GNU General Public License as published by
 the Free Software Foundation, either version 3 of the License, or
@@ -221,11 +237,11 @@ License, v. 2.0. If a copy of the MPL was not distributed with this
 file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
 
-def test_licence_notices_wrapped_over_lines_are_found(shipped):
+def test_licence_notices_wrapped_over_lines_are_found(shipped, licence_model):
     prose = "\n".join(f"At the meeting in the town hall it was clear for number {i}" for i in range(40))
     commented = "\n".join(f"# {line}" for line in ["", *GPL_HEADER.split("\n"), "", "Made for tests."])
     texts = [GPL_HEADER, BSD_TEXT, MPL_HEADER, commented, f"{prose}\n{GPL_HEADER}\n{prose}", "Released under the\nMIT License.\n\nReleased under the MIT License."]
-    rows = licences.scan(frame(shipped, texts), licences.LicenceModel(shipped)).collect()
+    rows = licences.scan(frame(shipped, texts), licence_model).collect()
     found = {(row["doc_id"], row["paragraph"], row["lines"], row["family"]) for row in rows}
     assert {(0, 0, 4, "gpl"), (1, 1, 1, "proprietary"), (1, 3, 2, "bsd"), (2, 0, 3, "mpl"), (3, 1, 4, "gpl"), (5, 0, 2, "mit"), (5, 3, 1, "mit")} <= found
     assert [row["family"] for row in rows if row["doc_id"] == 4] == ["gpl"]
