@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import json
 import math
+import re
+from collections import Counter
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
@@ -43,8 +45,23 @@ OTHER = [
     "We may use this file in the general meeting.", "The terms of the agreement are under review.", "A creative person works in the commons.",
     "The attribution of the painting is disputed.", "All seats in the first row are reserved.", "The new version of the program is on the air.",
 ]
-_CUE = r"(?i)licen[sc]e|copyright|rights\s+reserved|permission\s+is|redistribution|public\s+domain|\bcc0\b"
-
+# Names that licences go by, and notices in several languages that they stand in.
+NAMES = {
+    "agpl": ["AGPL", "AGPLv3"], "apache": ["Apache", "Apache 2.0"], "bsd": ["BSD", "BSD 3-Clause"], "cc-by": ["CC BY", "CC BY 4.0"],
+    "cc-by-nc": ["CC BY-NC", "CC BY-NC 4.0"], "cc-by-sa": ["CC BY-SA", "CC BY-SA 4.0"], "cc0": ["CC0", "CC0 1.0"], "gpl": ["GPL", "GPLv2", "GPLv3"],
+    "lgpl": ["LGPL", "LGPLv3"], "mit": ["MIT"], "mpl": ["MPL", "MPL 2.0"],
+}
+PHRASES = ["Distributed under {}.", "Shared under the {} license.", "Publicado bajo la licencia {}.", "Lizenziert unter der {}-Lizenz.", "Distribué sous licence {}."]
+for _family, _names in NAMES.items():
+    NOTICES[_family] += [phrase.format(name) for name in _names for phrase in PHRASES]
+NOTICES["proprietary"] += ["Todos los derechos reservados.", "Alle Rechte vorbehalten.", "Tous droits réservés."]
+OTHER += [
+    "Er kam mit dem Zug und ging mit den Kindern unter der Brücke durch.", "Sie hat ihre Lizenz mit der Post erhalten.", "Die Rechte der Kinder stehen unter Schutz.",
+    "La licencia de obras fue aprobada bajo la lluvia.", "Los derechos de la ciudad fueron publicado en la prensa.", "Elle a obtenu sa licence de droit sous la pluie.",
+    "Der Mann, der mit der Bahn kam, ist mit ihr befreundet.", "Auch mit ein wenig Geduld und mit viel Zeit geht es nicht.", "Das Haus mit dem Garten liegt auf der Höhe.", "Wir sind mit den Gästen und mit euch zufrieden.",
+    "Le livre a été distribué dans tous les pays.", "The Apache helicopter landed by the river.", "A professor at MIT shared the results under embargo.", "The food was distributed under the bridge by 4 people.",
+]
+_OTHERS = 10  # passages without a notice for each one with, other than in training
 _TOGETHER = 8  # lines of a long paragraph that are read together
 
 
@@ -105,8 +122,13 @@ class LicenceModel:
         self._fit(spark, [row for row in rows if row not in unseen])
         self.scale = self._calibrated(spark, unseen)
         self._fit(spark, rows)
+        self.intercepts[0] += math.log(_OTHERS) / self.scale
+        self.telling = self._telling_words([row["held"] for row in self.templates.select(grams(F.col("paragraph")).alias("held")).collect()], Counter(re.findall(r"\w+", " ".join(other).lower())))
 
     def _fit(self, spark: SparkSession, rows: list[tuple[str, str]]) -> None:
+        # Each notice also beside another sentence, which doesn't speak against it.
+        other = [text for family, text in rows if family == NONE]
+        rows = rows + [(family, f"{text} {other[i % len(other)]}") for i, (family, text) in enumerate(rows) if other and family != NONE]
         number = F.array_position(F.array(*map(F.lit, self.families)), F.col("family")) - 1
         table = _paragraphs(spark, rows).select(number.cast("double").alias("label"), grams(F.col("paragraph")).alias("grams"))
         words = CountVectorizer(inputCol="grams", outputCol="features", binary=True).fit(table)
@@ -120,6 +142,28 @@ class LicenceModel:
         table = _table(spark, list(self._weights.items()), "gram string, w array<double>")
         return table.select("gram", *(F.col("w")[i].alias(f"w{i}") for i in range(len(self.families))))
 
+    def _telling_words(self, templates: list[list[str]], ordinary: Counter[str]) -> list[str]:
+        """Words of which each passage that can get a family or holds a whole
+        template has at least one: all the others' weights together can't
+        outdo the start that no family has. Short and frequent words are avoided."""
+        gains = {gram: [max(0.0, w - row[0]) for w in row[1:]] for gram, row in self._weights.items()}
+        needed = [self.intercepts[0] - start - 1e-6 for start in self.intercepts[1:]]
+        strength: dict[str, float] = {word: 0.0 for held in templates for word in held if " " not in word}
+        for gram, gain in gains.items():
+            for word in gram.split():
+                strength[word] = max(strength.get(word, 0.0), *gain)
+        others: set[str] = set()
+        for word in sorted(strength, key=lambda word: (len(word) > 4, strength[word] / (1 + ordinary[word]), word)):
+            tried = others | {word}
+            reached = map(sum, zip([0.0] * len(needed), *(gain for gram, gain in gains.items() if tried.issuperset(gram.split()))))
+            if all(x < y for x, y in zip(reached, needed)) and not any(tried.issuperset(" ".join(held).split()) for held in templates):
+                others = tried
+        return sorted(strength.keys() - others)
+
+    def may_name(self, text: Column) -> Column:
+        """False only for texts in which ``scan`` can't find a notice."""
+        return F.lower(text).rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(self.telling)})(?![\p{{L}}\p{{N}}])")
+
     def _calibrated(self, spark: SparkSession, unseen: list[tuple[str, str]]) -> float:
         """The factor on the scores that makes unseen notices most likely."""
         scored = []
@@ -142,13 +186,13 @@ def scan(docs: DataFrame, model: LicenceModel, min_probability: float = 0.5, min
     Each line is judged alone. A notice that only shows when lines of a
     paragraph are read together gives one row for each paragraph and family.
     Notices of which no family has enough probability are ``unknown``, as are
-    passages that are probably none but hold a whole template. Null and empty texts have none. Repeated rows stay
-    repeated.
+    passages that are probably none but hold a whole template. Null and empty
+    texts have none. Repeated rows stay repeated.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(key), F.col(text).alias("text")).where(F.col("text").rlike(_CUE))
+    texts = docs.select(F.col(key), F.col(text).alias("text")).where(model.may_name(F.col("text")))
     texts = texts.withColumn("row", F.monotonically_increasing_id())
-    passages = texts.select("row", key, F.inline(_passages(F.col("text")))).where(F.col("passage").rlike(_CUE))
+    passages = texts.select("row", key, F.inline(_passages(F.col("text")))).where(model.may_name(F.col("passage")))
     place = ["row", key, "block", "paragraph", "lines"]
     found = passages.select(*place, F.explode(grams(F.col("passage"))).alias("gram"))
 
@@ -168,9 +212,10 @@ def scan(docs: DataFrame, model: LicenceModel, min_probability: float = 0.5, min
     joined = predicted.join(shares, place)
     sure = (F.col("predicted") != NONE) & (F.col("probability") >= min_probability)
     of_family = F.filter(F.map_values("held"), lambda x: ~sure | (x["of"] == F.col("predicted")))
-    share = F.coalesce(F.array_max(F.transform(of_family, lambda x: x["share"])), F.lit(0.0))
+    nearest = F.array_max(F.transform(of_family, lambda x: F.struct(x["share"].alias("share"), x["of"].alias("of"))))
+    share = F.coalesce(nearest["share"], F.lit(0.0))
     result = joined.select(
-        *place, "predicted", F.when(sure, F.col("predicted")).otherwise("unknown").alias("family"), "probability", share.alias("template_share"), (sure & (share >= min_template)).alias("confirmed")
+        *place, "predicted", F.coalesce(nearest["of"], "predicted").alias("near"), F.when(sure, F.col("predicted")).otherwise("unknown").alias("family"), "probability", share.alias("template_share"), (sure & (share >= min_template)).alias("confirmed")
     )
     result = result.where((F.col("predicted") != NONE) | (F.col("template_share") >= 1))
     return _narrowest(result).select(key, "paragraph", "lines", "family", "probability", "template_share", "confirmed")
@@ -179,8 +224,9 @@ def scan(docs: DataFrame, model: LicenceModel, min_probability: float = 0.5, min
 def _narrowest(found: DataFrame) -> DataFrame:
     """Leaves out lines read together that say no more of a family than one of
     them does alone, keeps the best of the others for each paragraph and family,
-    and leaves out the single lines that are parts of it."""
-    group = Window.partitionBy("row", "block", "family")
+    and leaves out the single lines that are parts of it. An unknown notice
+    counts to the family whose template is nearest."""
+    group = Window.partitionBy("row", "block", "near")
     alone = F.when(F.col("lines") == 1, F.col("template_share"))
     near = F.max(alone).over(group.orderBy("paragraph").rangeBetween(0, _TOGETHER - 1))
     inside = F.when(F.col("lines") <= _TOGETHER, near).otherwise(F.max(alone).over(group))

@@ -223,6 +223,14 @@ def test_licence_job_returns_unconfirmed_and_unknown_notices(shipped, licence_mo
     assert sorted((row["doc_id"], row["family"], row["confirmed"]) for row in strict) == [(0, "unknown", False), (1, "unknown", False)]
 
 
+def test_licence_notices_without_usual_words_are_found(shipped, licence_model):
+    # Made-up notices, and sentences that are none.
+    notices = {"Shared under CC BY 4.0.": "cc-by", "Distributed under GPLv3.": "gpl", "Bajo la licencia MIT.": "mit", "Lizenziert unter der Apache-Lizenz": "apache"}
+    plain = ["Er fuhr mit dem Zug nach Berlin und kam mit dem Bus nach Hause.", "The terms of the work are free for the public.", "Version 2.0 of the file is subject to review."]
+    rows = licences.scan(frame(shipped, [*notices, *plain]), licence_model).collect()
+    assert {row["doc_id"]: row["family"] for row in rows} == dict(enumerate(notices.values()))
+
+
 GPL_HEADER = """This program is free software: you can redistribute it and/or modify
 it under the terms of the GNU General Public License as published by
 the Free Software Foundation, either version 3 of the License, or
