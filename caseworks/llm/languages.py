@@ -1,6 +1,7 @@
 """Language identification by Bloom filters that answer for all languages at once.
 
-The filter is an array of bit masks with one bit for each language. Adding an
+The filter is an array of bit masks with one bit for each language, in as many
+64-bit words as the languages need. Adding an
 n-gram of a language sets that language's bit in a few hashed places; the masks
 at an n-gram's places, combined by AND, name every language that has it. A text
 goes to the language that has most of its n-grams, after taking off the hits
@@ -35,22 +36,21 @@ def ngrams(text: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageFilter:
-    """``masks`` has a power of two of entries; bit i of each belongs to ``languages[i]``."""
+    """``masks`` has a power of two of rows, each with a word for 64 languages:
+    bit ``i % 64`` of word ``i // 64`` belongs to ``languages[i]``."""
 
     languages: list[str]
     masks: np.ndarray
 
     @classmethod
     def of(cls, grams: dict[str, np.ndarray]) -> LanguageFilter:
-        """A filter for up to 64 languages with 16 places or more for each n-gram."""
-        if len(grams) > 64:
-            raise ValueError(f"{len(grams)} languages, but a mask has 64 bits")
+        """A filter with 16 places or more for each n-gram of a language."""
         most = max(map(len, grams.values()), default=1)
-        masks = np.zeros(1 << max(10, int(16 * most).bit_length()), np.uint64)
+        masks = np.zeros((1 << max(10, int(16 * most).bit_length()), max(1, -(-len(grams) // 64))), np.uint64)
         found = cls(sorted(grams), masks)
-        for bit, language in enumerate(found.languages):
+        for i, language in enumerate(found.languages):
             for places in found._places(grams[language]):
-                masks[places] |= np.uint64(1 << bit)
+                masks[places, i // 64] |= np.uint64(1 << i % 64)
         return found
 
     def _places(self, grams: np.ndarray) -> Iterator[np.ndarray]:
@@ -60,22 +60,25 @@ class LanguageFilter:
             yield (mixed ^ mixed >> np.uint32(13)) * multiplier >> shift
 
     def containing(self, grams: np.ndarray) -> np.ndarray:
-        """For each n-gram the mask of all languages that have it."""
+        """For each n-gram the masks of all languages that have it."""
         found = None
         for places in self._places(grams):
             found = self.masks[places] if found is None else found & self.masks[places]
         return found
 
     def false_positive_rates(self) -> np.ndarray:
-        filled = [(self.masks >> np.uint64(bit) & np.uint64(1)).mean() for bit in range(len(self.languages))]
-        return np.array(filled) ** _PLACES
+        return (self._counts(self.masks) / len(self.masks)) ** _PLACES
+
+    def _counts(self, masks: np.ndarray) -> np.ndarray:
+        """In how many of the masks each language's bit is set."""
+        return np.array([np.count_nonzero(masks[:, i // 64] & np.uint64(1 << i % 64)) for i in range(len(self.languages))], np.int64)
 
     def shares(self, text: str, rates: np.ndarray) -> np.ndarray:
         """The share of the text's n-grams that each language has, corrected."""
         hits, total = np.zeros(len(self.languages)), 0
         for start in range(0, len(text) or 1, _CHUNK):
             masks = self.containing(ngrams(text[start : start + _CHUNK]))
-            hits += [np.count_nonzero(masks & np.uint64(1 << bit)) for bit in range(len(self.languages))]
+            hits += self._counts(masks)
             total += len(masks)
         return np.clip((hits / total - rates) / (1 - rates), 0, 1)
 
@@ -88,7 +91,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: i
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
     sizes = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageFilter([], np.zeros(1024, np.uint64))
+        return LanguageFilter([], np.zeros((1024, 1), np.uint64))
     spread = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     share = F.coalesce(*(F.when(F.col("lang") == name, min(1.0, sample / size)) for name, size in sizes.items()))
 

@@ -195,6 +195,15 @@ def test_filter_names_every_language_of_an_ngram():
     assert (found.containing(grams["bb"]) & np.uint64(1)).mean() < 0.05
 
 
+def test_more_than_64_languages_are_told_apart(shipped):
+    # Made-up languages, each with words of its own.
+    texts = [" ".join(f"{chr(97 + i // 10)}{chr(107 + i % 10)}{x}{y}" for x in "aeiou" for y in "lmnr") for i in range(130)]
+    names = [f"l{i:03}" for i in range(130)]
+    trained = languages.train(shipped.createDataFrame(list(zip(texts, names)), "text string, lang string"))
+    rows = languages.identify(frame(shipped, texts), trained).orderBy("doc_id").collect()
+    assert [row["lang_pred"] for row in rows] == names
+
+
 @pytest.fixture(scope="module")
 def licence_model(shipped):
     return licences.LicenceModel(shipped)
