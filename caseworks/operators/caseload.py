@@ -224,12 +224,11 @@ def daily_intake_and_closures(cases: DataFrame) -> DataFrame:
     )
 
 
-def open_backlog_by_day(cases: DataFrame, as_of=policy.AS_OF) -> DataFrame:
-    """Open and overdue cases at the end of each UTC day from the first
-    creation day to the day before ``as_of``.
+def _backlog_changes(cases: DataFrame, *keys: str) -> DataFrame:
+    """By how much the open and overdue cases of each group change per day.
 
     Each case contributes +1 on the day it starts counting and -1 on the day
-    it stops, so the backlog is a running sum over a calendar of days, whose
+    it stops, so a backlog is a running sum over a calendar of days, whose
     length depends on the time span and not on the number of cases.
     """
     created = F.to_date("created_at")
@@ -244,28 +243,45 @@ def open_backlog_by_day(cases: DataFrame, as_of=policy.AS_OF) -> DataFrame:
             F.when(live & closed.isNotNull(), F.struct(closed.alias("day"), F.lit(measure).alias("m"), F.lit(-1).alias("d"))),
         ]
 
-    deltas = (
-        cases.select(F.explode(F.array(*span(created, "open"), *span(overdue_from, "overdue"))).alias("e"))
+    return (
+        cases.select(*keys, F.explode(F.array(*span(created, "open"), *span(overdue_from, "overdue"))).alias("e"))
         .where(F.col("e").isNotNull() & F.col("e.day").isNotNull())
-        .groupBy(F.col("e.day").alias("day"))
+        .groupBy(*keys, F.col("e.day").alias("day"))
         .agg(
             F.sum(F.when(F.col("e.m") == "open", F.col("e.d"))).alias("d_open"),
             F.sum(F.when(F.col("e.m") == "overdue", F.col("e.d"))).alias("d_overdue"),
         )
     )
+
+
+def _backlog_days(cases: DataFrame, as_of) -> Column:
+    """All days from the first creation to the day before ``as_of``, as an array."""
     last_day = F.date_sub(F.to_date(ts_lit(as_of)), 1)
-    calendar = cases.agg(F.min(created).alias("first")).select(
-        F.explode(F.when(F.col("first") <= last_day, F.sequence(F.col("first"), last_day))).alias("day")
-    )
-    upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        calendar.join(deltas, "day", "left")
-        .select(
-            "day",
-            F.coalesce(F.sum("d_open").over(upto), F.lit(0)).cast("long").alias("open_at_end"),
-            F.coalesce(F.sum("d_overdue").over(upto), F.lit(0)).cast("long").alias("overdue_at_end"),
-        )
-    )
+    first = cases.select(F.min(F.to_date("created_at"))).scalar()
+    return F.when(first <= last_day, F.sequence(first, last_day))
+
+
+def _backlog(group: list[str]) -> list[Column]:
+    upto = Window.partitionBy(*group).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return [F.coalesce(F.sum(f"d_{m}").over(upto), F.lit(0)).cast("long").alias(f"{m}_at_end") for m in ("open", "overdue")]
+
+
+def open_backlog_by_day(cases: DataFrame, as_of=policy.AS_OF) -> DataFrame:
+    """Open and overdue cases at the end of each UTC day from the first
+    creation day to the day before ``as_of``."""
+    calendar = cases.sparkSession.range(1).select(F.explode(_backlog_days(cases, as_of)).alias("day"))
+    return calendar.join(_backlog_changes(cases), "day", "left").select("day", *_backlog([]))
+
+
+def officer_backlog_by_day(cases: DataFrame, as_of=policy.AS_OF) -> DataFrame:
+    """``open_backlog_by_day`` for each assigned officer, with unassigned cases
+    as the NULL group. Every group has a row for every day."""
+    changes = _backlog_changes(cases, "assigned_officer")
+    days = cases.select("assigned_officer").distinct().select("assigned_officer", F.explode(_backlog_days(cases, as_of)).alias("day"))
+    # A group without an officer would find no partner in a join.
+    rows = days.unionByName(changes, allowMissingColumns=True).groupBy("assigned_officer", "day")
+    totals = rows.agg(F.sum("d_open").alias("d_open"), F.sum("d_overdue").alias("d_overdue"))
+    return totals.where(F.col("day") < F.to_date(ts_lit(as_of))).select("assigned_officer", "day", *_backlog(["assigned_officer"]))
 
 
 def time_to_close_by_type(cases: DataFrame) -> DataFrame:

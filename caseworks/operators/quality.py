@@ -70,6 +70,24 @@ def note_problems(notes: DataFrame, cases: DataFrame) -> DataFrame:
     return joined.select(*notes.columns, problems.alias("problems"))
 
 
+def missing_status_notes(cases: DataFrame, notes: DataFrame) -> DataFrame:
+    """Cases whose status isn't the one that their latest status note names:
+    the note of the last change is missing. Cases without any status note were
+    loaded with their status and are left out. Notes may hold repeated rows."""
+    named = {policy.STATUS_NOTE % status: status for status in policy.STATUSES}
+    latest = (
+        notes.where(F.col("body").isin(list(named)))
+        .groupBy(F.col("case_id").alias("id"))
+        .agg(F.max(F.struct("created_at", F.col("id").alias("note"), "body")).alias("_last"))
+    )
+    status = F.create_map(*[F.lit(part) for pair in named.items() for part in pair])[F.col("_last.body")]
+    return (
+        cases.join(latest.select("id", status.alias("noted_status"), F.col("_last.created_at").alias("noted_at")), "id")
+        .where("status <> noted_status")
+        .select("id", "status", "noted_status", "noted_at", "updated_at")
+    )
+
+
 def constraint_audit(raw_cases: DataFrame, raw_notes: DataFrame) -> DataFrame:
     """(rule, violations) for every rule, 0 when clean. Takes the tables as
     stored, since repeated ids are one of the rules."""

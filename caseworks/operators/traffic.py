@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caseworks.plans.ordering import running_totals, stable
+
 
 def is_ok(status: Column) -> Column:
     return (status >= 200) & (status <= 299)
@@ -36,6 +38,36 @@ def flow_counters(requests: DataFrame) -> DataFrame:
     return per_flow.unionByName(overall)
 
 
+def report_ticks(requests: DataFrame, seconds: int = 15) -> DataFrame:
+    """The load client's status reports, rebuilt from distinct requests: one row
+    for every ``seconds``, from the first start to the last start or answer, with
+    the running ``total``, ``ok`` and ``failed`` and the requests ``in_flight``.
+
+    Starts and answers are first summed per tick, so what follows depends on
+    the time span alone. An answer counts no earlier than its request's start.
+    """
+    status, width = F.col("http_status"), seconds * 1_000_000
+
+    def tick(time: Column) -> Column:
+        """The number of the tick at or after ``time``, in whole numbers."""
+        micros = F.unix_micros(time)
+        return F.call_function("div", micros + F.pmod(-micros, F.lit(width)), F.lit(width))
+
+    def event(time: Column, total: Column, ok: Column, failed: Column) -> Column:
+        return F.struct(tick(time).alias("tick"), total.alias("total"), ok.alias("ok"), failed.alias("failed"))
+
+    zero, one = F.lit(0), F.lit(1)
+    answer = event(F.greatest("started_at", "finished_at"), zero, is_ok(status).cast("int"), (~is_ok(status)).cast("int"))
+    events = requests.select(F.explode(F.array(event(F.col("started_at"), one, zero, zero), F.when(status.isNotNull(), answer))).alias("e"))
+    counts = ["total", "ok", "failed"]
+    changes = stable(events.where("e.tick IS NOT NULL").groupBy("e.tick").agg(*[F.sum(f"e.{c}").alias(c) for c in counts]))
+    first, last = changes.agg(F.min("tick"), F.max("tick")).first()
+    ticks = requests.sparkSession.range(first or 0, 0 if last is None else last + 1).toDF("tick")
+    totals = running_totals(ticks.join(changes, "tick", "left"), "tick", counts)
+    in_flight = F.col("total") - F.col("ok") - F.col("failed")
+    return totals.select(F.timestamp_micros(F.col("tick") * width).alias("tick"), in_flight.alias("in_flight"), *counts)
+
+
 def hot_cases_top_k(requests: DataFrame, k: int = 20) -> DataFrame:
     """Cases ranked by request count, keeping every case whose rank (1 +
     cases with strictly more requests) is at most ``k``.

@@ -299,7 +299,7 @@ class Replay:
             F.lit("set_status").alias("op"),
             "case_id",
             F.coalesce(F.col("officer"), F.lit(policy.DEFAULT_NOTE_AUTHOR)).alias("author"),
-            F.format_string('Status changed to "%s".', F.col("status")).alias("body"),
+            F.format_string(policy.STATUS_NOTE, F.col("status")).alias("body"),
             F.col("ts").alias("created_at"),
         )
         notes = self.added_notes.select(
@@ -326,8 +326,8 @@ class Replay:
     @cached_property
     def transitions(self) -> DataFrame:
         """Accepted status changes with the status just before each:
-        (seq, ts, case_id, from_status, to_status)."""
-        s = number_within(self.status_changes.select("seq", "ts", "case_id", "status"), ["case_id"], ["seq"], "_n")
+        (seq, ts, case_id, from_status, to_status, officer)."""
+        s = number_within(self.status_changes, ["case_id"], ["seq"], "_n")
         prev = s.select("case_id", (F.col("_n") + 1).alias("_n"), F.col("status").alias("_prev"))
         base = self.cases.select(F.col("id").alias("case_id"), F.col("status").alias("_base")).unionByName(
             self.new_cases.select(F.col("id").alias("case_id"), F.col("status").alias("_base"))
@@ -340,6 +340,28 @@ class Replay:
             "case_id",
             F.coalesce(F.col("_prev"), F.col("_base")).alias("from_status"),
             F.col("status").alias("to_status"),
+            "officer",
+        )
+
+    @cached_property
+    def status_history(self) -> DataFrame:
+        """One row per case and unbroken stretch of one status: (id, period,
+        status, valid_from, valid_to, set_by).
+
+        A case's first stretch needs no numbering, so only moves to another
+        status are ordered, and a busy case's moves are split over tasks."""
+        moves = number_within(self.transitions.where("from_status <> to_status"), ["case_id"], ["seq"], "_n")
+        by = F.coalesce("officer", F.lit(policy.DEFAULT_NOTE_AUTHOR))
+        moves = stable(moves.select(F.col("case_id").alias("id"), "_n", F.col("to_status").alias("status"), "ts", by.alias("set_by")))
+        known = self.cases.select("id", F.lit(0).alias("_n"), "status")
+        created = self.new_cases.select(
+            "id", F.lit(0).alias("_n"), "status", F.col("created_at").alias("ts"), F.lit(policy.INTAKE_AUTHOR).alias("set_by")
+        )
+        periods = known.unionByName(created, allowMissingColumns=True).unionByName(moves)
+        ends = moves.select("id", (F.col("_n") - 1).alias("_n"), F.col("ts").alias("valid_to"))
+        period = (F.col("_n") + 1).cast("long").alias("period")
+        return periods.join(ends, ["id", "_n"], "left").select(
+            "id", period, "status", F.col("ts").alias("valid_from"), "valid_to", "set_by"
         )
 
 
@@ -360,6 +382,11 @@ def reopened_cases(replay: Replay) -> DataFrame:
     return per_case.where("reopen_count > 0")
 
 
+def case_status_history(replay: Replay) -> DataFrame:
+    """Which status each case had from when to when, and who set it."""
+    return replay.status_history
+
+
 def assign_ids(replay: Replay) -> DataFrame:
     """(seq, id) of the accepted creates."""
     return replay.created.select("seq", "id")

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseworks import policy
-from caseworks.operators import attachments, caseload, quality, queue, queue_log, records, seeding, traffic, workflow
+from caseworks.operators import assignment, attachments, caseload, outlook, quality, queue, queue_log, records, seeding, traffic, workflow
 from caseworks.operators import settings as settings_ops
+from caseworks.plans.ordering import stable
 from caseworks.session import prepare, run_dir
 from caseworks.sources import decoding, sinks
 from caseworks.sources.tables import read_distinct, read_raw, table_path
@@ -84,6 +85,23 @@ def open_backlog_by_day(spark: SparkSession, location: str) -> DataFrame:
     return caseload.open_backlog_by_day(_cases(spark, location, _TOTALS))
 
 
+def officer_backlog_by_day(spark: SparkSession, location: str) -> DataFrame:
+    return caseload.officer_backlog_by_day(_cases(spark, location, ["assigned_officer", "sla_due_date", "created_at", "closed_at"]))
+
+
+def closing_curve(spark: SparkSession, location: str) -> DataFrame:
+    return outlook.closing_curve(_cases(spark, location, ["priority", "created_at", "closed_at"]))
+
+
+def breach_forecast(spark: SparkSession, location: str) -> DataFrame:
+    columns = ["status", "priority", "assigned_officer", "sla_due_date", "created_at", "closed_at"]
+    return outlook.breach_forecast(_cases(spark, location, columns))
+
+
+def assign_officers(spark: SparkSession, location: str) -> DataFrame:
+    return assignment.assign_officers(_cases(spark, location, ["status", "priority", "assigned_officer", "sla_due_date"]))
+
+
 def time_to_close_by_type(spark: SparkSession, location: str) -> DataFrame:
     return caseload.time_to_close_by_type(_cases(spark, location, ["case_type", "created_at", "closed_at"]))
 
@@ -182,6 +200,12 @@ def _patches(spark: SparkSession, location: str) -> DataFrame:
     return decoding.decode_setting_patches(read_distinct(prepare(spark), location, "setting_patches"))
 
 
+def _patch_history(spark: SparkSession, location: str) -> DataFrame:
+    """The decoded patches, stored once: Spark would copy their parsing into
+    every place that filters or compares them."""
+    return stable(_patches(spark, location))
+
+
 def _settings(spark: SparkSession, location: str) -> DataFrame:
     return read_distinct(prepare(spark), location, "settings")
 
@@ -282,6 +306,10 @@ def ingest_case_snapshot(spark: SparkSession, location: str) -> DataFrame:
     return cases
 
 
+def missing_status_notes(spark: SparkSession, location: str) -> DataFrame:
+    return quality.missing_status_notes(_cases(spark, location, ["status", "updated_at"]), read_raw(prepare(spark), location, "case_notes"))
+
+
 def unknown_case_refs(spark: SparkSession, location: str) -> DataFrame:
     return quality.unknown_case_refs(
         _cases(spark, location, ["id"]),
@@ -405,6 +433,10 @@ def status_transitions(spark: SparkSession, location: str) -> DataFrame:
     return workflow.status_transitions(_replay(spark, location))
 
 
+def case_status_history(spark: SparkSession, location: str) -> DataFrame:
+    return workflow.case_status_history(_replay(spark, location))
+
+
 def reopened_cases(spark: SparkSession, location: str) -> DataFrame:
     return workflow.reopened_cases(_replay(spark, location))
 
@@ -427,7 +459,7 @@ def intake_with_attachment(spark: SparkSession, location: str) -> DataFrame:
 
 def settings_state(spark: SparkSession, location: str) -> DataFrame:
     """Writes the compacted settings table ordered by name and returns it."""
-    state = settings_ops.settings_state(_settings(spark, location), _patches(spark, location))
+    state = settings_ops.settings_state(_settings(spark, location), _patch_history(spark, location))
     folder = run_dir(spark, "settings_state")
     sinks.write_parquet(state.coalesce(1), folder + "/settings")
     return spark.read.parquet(folder + "/settings")
@@ -435,12 +467,22 @@ def settings_state(spark: SparkSession, location: str) -> DataFrame:
 
 def settings_as_of(spark: SparkSession, location: str) -> DataFrame:
     return settings_ops.settings_as_of(
-        read_raw(prepare(spark), location, "requests"), _settings(spark, location), _patches(spark, location)
+        read_raw(prepare(spark), location, "requests"), _settings(spark, location), _patch_history(spark, location)
     )
 
 
 def scenario_episodes(spark: SparkSession, location: str) -> DataFrame:
-    return settings_ops.scenario_episodes(_settings(spark, location), _patches(spark, location))
+    return settings_ops.scenario_episodes(_settings(spark, location), _patch_history(spark, location))
+
+
+def scenario_impact(spark: SparkSession, location: str) -> DataFrame:
+    requests = read_raw(prepare(spark), location, "requests")
+    return settings_ops.scenario_impact(requests, _settings(spark, location), _patch_history(spark, location))
+
+
+def load_report_timeline(spark: SparkSession, location: str) -> DataFrame:
+    requests = _requests(spark, location, ["started_at", "finished_at", "http_status"])
+    return settings_ops.load_report_timeline(requests, _settings(spark, location), _patch_history(spark, location))
 
 
 def errors_during_scenarios(spark: SparkSession, location: str) -> DataFrame:

@@ -159,3 +159,37 @@ def running_max(df: DataFrame, order: list, values: dict[str, Column], partition
         out = out.withColumn(k, F.greatest(F.col(f"_c_{k}"), F.col(f"_l_{k}")))
     drop = [_PID] + [f"_{p}_{k}" for k in values for p in ("v", "l", "c")]
     return out.drop(*drop)
+
+
+def running_totals(df: DataFrame, key: str, columns: list[str], width: int = 1 << 12) -> DataFrame:
+    """Replaces ``columns`` by their sums over every row at or before the
+    current one by ``key``, a unique integer column; NULLs count as 0.
+
+    Spans of ``width`` key values are summed on their own and then raised by
+    the totals of the spans before them, so only the latter pass one task.
+    ``df`` is read twice.
+    """
+    spanned = df.withColumn("_span", F.expr(f"(`{key}` - pmod(`{key}`, {width})) div {width}"))
+    upto = Window.partitionBy("_span").orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    totals = spanned.groupBy("_span").agg(*[F.sum(c).alias(c) for c in columns])
+    offsets = totals.select("_span", *[F.sum(c).over(before).alias(f"_off_{c}") for c in columns])
+    local = spanned.select("*", *[F.sum(c).over(upto).alias(f"_in_{c}") for c in columns]).drop(*columns)
+    sums = [(F.coalesce(f"_off_{c}", F.lit(0)) + F.coalesce(f"_in_{c}", F.lit(0))).alias(c) for c in columns]
+    return local.join(offsets, "_span").select(*[c for c in df.columns if c not in columns], *sums)
+
+
+def latest_mark(events: DataFrame, time: str, marks: DataFrame, name: str) -> DataFrame:
+    """Adds ``name``: the latest of the times in ``marks`` (one timestamp
+    column) at or before ``time``; NULL where there is none.
+
+    Every minute with events takes over the last mark before it, and events
+    look only at the marks of their own minute.
+    """
+    line = marks.toDF("_at").where("_at IS NOT NULL").distinct().select(F.col("_at").alias("_t"), "_at")
+    minutes = events.select(F.date_trunc("minute", time).alias("_t")).where("_t IS NOT NULL").distinct()
+    line = line.unionByName(minutes, allowMissingColumns=True)
+    marked = running_max(line, ["_t", F.col("_at").isNull()], {"_last": F.col("_at")})
+    known = marked.groupBy(F.date_trunc("minute", "_t").alias("_minute")).agg(F.collect_set("_last").alias("_marks"))
+    joined = events.withColumn("_minute", F.date_trunc("minute", time)).join(known, "_minute", "left")
+    return joined.withColumn(name, F.array_max(F.filter("_marks", lambda at: at <= F.col(time)))).drop("_minute", "_marks")

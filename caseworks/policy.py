@@ -61,6 +61,9 @@ DEFAULT_NOTE_AUTHOR = "Case Officer"
 # Body of the audit note a create adds.
 INTAKE_AUDIT_BODY = "Case created through the online intake form."
 
+# Body of the audit note a status change adds.
+STATUS_NOTE = 'Status changed to "%s".'
+
 # Document kinds of the derived document manifest, indexed from 0.
 DOCUMENT_KINDS = ("Application Form", "Proof of Identity", "Supporting Statement", "Income Verification")
 

@@ -1,7 +1,7 @@
 """Decoding raw API requests into typed rows, JVM-side.
 
-Bodies are parsed with ``try_parse_json`` into a VARIANT, and fields are read
-with ``try_variant_get``: strings come back decoded, other JSON values as
+``try_parse_json`` says whether a body is valid JSON and of which kind, and
+``from_json`` reads its fields: strings come back decoded, other JSON values as
 their JSON text, and JSON null or a missing field as NULL. A body that is not
 valid JSON is kept verbatim in ``raw``.
 """
@@ -18,6 +18,7 @@ _TARGETED = r"^/api/cases/([^/]+)/(status|notes)$"
 _SCENARIO = r"^/api/scenarios/(.*)$"
 _LOADGEN = "/api/loadgen"
 _LARGEST_INT = float(2**31 - 1)
+BODY_FIELDS = ["citizenName", "caseType", "priority", "status", "officer", "author", "body", "fileName"]
 
 
 def parsed_body(body: Column) -> Column:
@@ -37,12 +38,29 @@ def variant_kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def field_text(v: Column, body: Column, name: str) -> Column:
-    """A top-level field as text: strings decoded, other values as their JSON
-    text in the body, with the order of fields and all digits kept."""
-    text = F.try_variant_get(v, f"$.{name}", "string")
-    kind = field_kind(v, name)
-    return F.when((kind == "STRING") | (kind == "VOID"), text).otherwise(F.get_json_object(body, f"$.{name}"))
+# Whatever stands before a number in JSON text, whole strings included, and the number.
+_BEFORE_AND_NUMBER = r'\G((?:"(?:[^"\\]|\\.)*+"|[^"0-9-])*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def fields_text(body: Column, names: list[str]) -> Column:
+    """A struct of top-level fields as text: strings decoded, other values as
+    compact JSON text. Of repeated names the last one counts.
+
+    The parser would read numbers as doubles and write them anew. So they are
+    put into marked strings first, and keep all their digits.
+    """
+    mark = F.md5(body)
+    opening, closing = F.concat(mark, F.lit("<")), F.concat(F.lit(">"), mark)
+    quoted = F.concat(F.lit('$1"'), opening, F.lit("$2"), closing, F.lit('"'))
+    read = F.from_json(F.regexp_replace(body, F.lit(_BEFORE_AND_NUMBER), quoted), ", ".join(f"{name} string" for name in names))
+
+    def unmarked(text: Column) -> Column:
+        bare = text
+        for part in (F.concat(F.lit('"'), opening), F.concat(closing, F.lit('"')), opening, closing):
+            bare = F.replace(bare, part)
+        return F.when(F.contains(text, mark), bare).otherwise(text)
+
+    return F.transform(F.array(read), lambda row: F.struct(*[unmarked(row[name]).alias(name) for name in names]))[0]
 
 
 def field_kind(v: Column, name: str) -> Column:
@@ -87,14 +105,12 @@ def decode_commands(command_log: DataFrame) -> DataFrame:
         op.alias("op"),
         F.regexp_extract(path, _TARGETED, 1).alias("_segment"),
         body.alias("_body"),
-        parsed.alias("_v"),
+        F.when(variant_kind(parsed).startswith("OBJECT"), fields_text(body, BODY_FIELDS)).alias("_fields"),
         malformed.alias("_malformed"),
     )
-    v = F.col("_v")
-    is_object = variant_kind(v).startswith("OBJECT")
 
     def field(name: str) -> Column:
-        return F.when(is_object, field_text(v, F.col("_body"), name))
+        return F.col("_fields")[name]
 
     actor = (
         F.when(F.col("op") == "set_status", field("officer"))

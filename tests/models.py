@@ -15,20 +15,33 @@ PRIORITIES = ["Low", "Medium", "High", "Urgent"]
 SLA = {"Urgent": 5, "High": 12, "Medium": 21}
 
 
+class Digits(float):
+    """A number that remembers how it was written."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
+def _json(value):
+    if isinstance(value, Digits):
+        return value.text
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_json(k)}:{_json(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_json, value)) + "]"
+    return json.dumps(value, ensure_ascii=False)
+
+
 def _text(value):
-    if value is None:
-        return None
-    if isinstance(value, str):
-        return value
-    if isinstance(value, float) and math.isinf(value):
-        return "Infinity" if value > 0 else "-Infinity"
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return value if value is None or isinstance(value, str) else _json(value)
 
 
 def parse(body):
     """(ok, value): ok is False when the body is not valid JSON."""
     try:
-        return True, json.loads(body)
+        return True, json.loads(body, parse_float=Digits, parse_int=Digits)
     except (ValueError, TypeError):
         return False, None
 

@@ -32,6 +32,13 @@ def test_broken_bodies_are_refused(spark):
         ('{"body":{"b":1,"a":[1,2]}}', '{"b":1,"a":[1,2]}'),
         ('{"body":' + "1234567890" * 5 + "}", "1234567890" * 5),
         (' {"body" : "\\u00e9" }\n', "é"),
+        ('{"body":0.1000000000000000000000000000001}', "0.1000000000000000000000000000001"),
+        ('{"x":-1,"body":1e2}', "1e2"),
+        ('{"body":1.50}', "1.50"),
+        ('{"body":"x","body":[1, 2.0]}', "[1,2.0]"),
+        ('{"body":[1, 2],"body":"5"}', "5"),
+        ('{"a":"\\\\","b":"\\"1","body":{"n": 1.50, "s": "2.50 \\" 3"}}', '{"n":1.50,"s":"2.50 \\" 3"}'),
+        ('{"body":"' + "a1 \\u00e9" * 20000 + '"}', "a1 é" * 20000),
         ('{"body":null}', None),
         ("[1]", None),
         ("", None),

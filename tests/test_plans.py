@@ -7,6 +7,7 @@ import pytest
 
 from caseworks.operators import caseload, queue
 from caseworks.plans import jobs
+from caseworks.plans.ordering import stable
 from caseworks.sources.tables import read_distinct
 from tests.conftest import data_root
 
@@ -75,3 +76,16 @@ NON_STREAMING = [
 def test_no_python_evaluation(spark, name):
     p = plan(getattr(jobs, name)(spark, LOCATION))
     assert "EvalPython" not in p and "PythonUDF" not in p and "MapInPandas" not in p
+
+
+@pytest.mark.parametrize("job", [jobs.settings_state, jobs.settings_as_of, jobs.scenario_episodes, jobs.errors_during_scenarios])
+def test_bodies_of_settings_updates_are_parsed_once(spark, job, monkeypatch):
+    parses = []
+
+    def count(frame):
+        parses.append(frame._jdf.queryExecution().optimizedPlan().toString().count("parseJson"))
+        return stable(frame)
+
+    monkeypatch.setattr(jobs, "stable", count)
+    assert "parseJson" not in job(spark, LOCATION)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(parses) == 1 and 1 <= parses[0] <= 2
