@@ -12,11 +12,26 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseworks.llm import archives, byte_pairs, languages, licences, neighbours, packing, quality, shingle_join, token_counts, url_rules
+from caseworks.llm import (
+    archives,
+    byte_pairs,
+    languages,
+    licences,
+    neighbours,
+    packing,
+    quality,
+    shingle_join,
+    token_alignment,
+    token_counts,
+    url_rules,
+    whitening,
+)
 from caseworks.llm.shipping import ship_package
 from caseworks.session import prepare, run_dir
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 END_OF_DOCUMENT = 2
 
@@ -100,3 +115,17 @@ def licence_notices(spark: SparkSession, location: str) -> DataFrame:
     """The licence notices in all documents, with what speaks for each."""
     docs = _table(spark, location, "documents")
     return licences.scan(docs, licences.LicenceModel(spark))
+
+
+def aligned_tokens(spark: SparkSession, location: str) -> DataFrame:
+    """How the tokens of two vocabularies match in all documents."""
+    folder = run_dir(spark, "token_alignment")
+    docs = _table(spark, location, "documents")
+    return token_alignment.align_tokens(docs, vocabulary(BYTE_VOCABULARY), vocabulary(PIECE_MODEL), folder)
+
+
+def whitened_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """All embeddings on their 32 strongest components, each with variance 1."""
+    run_dir(spark, "whitening")
+    vectors = _table(spark, location, "embeddings")
+    return whitening.whiten(vectors, whitening.fit(vectors))
