@@ -19,6 +19,7 @@ from caseworks.llm import (
     licences,
     neighbours,
     packing,
+    personal_data,
     quality,
     shingle_join,
     token_alignment,
@@ -124,6 +125,15 @@ def aligned_tokens(spark: SparkSession, location: str) -> DataFrame:
     return token_alignment.align_tokens(docs, vocabulary(BYTE_VOCABULARY), vocabulary(PIECE_MODEL), folder)
 
 
+def personal_data_spans(spark: SparkSession, location: str) -> DataFrame:
+    """Where all documents hold personal data, and how much by fixed patterns."""
+    run_dir(spark, "personal_data")
+    found = personal_data.find_personal_data(_table(spark, location, "documents"))
+    counts = [F.size(F.filter("by_pattern", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    spans = [F.sha2(personal_data.as_text(F.col("by_pattern")), 256).alias("base_sha256"), personal_data.as_text(F.col("found")).alias("spans")]
+    return found.select("doc_id", *counts, *spans)
+
+
 def whitened_vectors(spark: SparkSession, location: str) -> DataFrame:
     """All embeddings on their 32 strongest components, each with variance 1."""
     run_dir(spark, "whitening")
