@@ -133,14 +133,17 @@ def _tiles(sets: DataFrame, percent: int) -> DataFrame:
     return rows.select("shingle", "band", (F.col("band") != band).cast("int").alias("guest"), "n", "doc", "bits")
 
 
-def _matches(tiles: dict[str, np.ndarray], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of all pairs in a tile that could be similar enough.
+def _matches(tiles: dict[str, np.ndarray], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Row numbers of all pairs in a tile that could be similar enough, and by
+    how many elements they differ at least.
 
     Rows are in order of tile, size and id. Each step compares every row with
     the one a step further on, so many small tiles cost as little as one."""
     n, group, guest, bits = (tiles[name] for name in ("n", "group", "guest", "bits"))
     tile = np.cumsum(np.concatenate(([0], (np.diff(tiles["shingle"]) != 0) | (np.diff(tiles["band"]) != 0))))
-    i, step = np.arange(len(n)), 0
+    starts = np.flatnonzero(np.diff(tile, prepend=-1))
+    mixed = np.minimum.reduceat(group, starts) != np.maximum.reduceat(group, starts)
+    i, step = np.flatnonzero(mixed[tile]), 0  # tiles of a single group have no pair
     while len(i):
         step += 1
         i = i[i + step < len(n)]
@@ -152,26 +155,34 @@ def _matches(tiles: dict[str, np.ndarray], percent: int) -> Iterator[tuple[np.nd
         differ = np.bitwise_count(bits[a] ^ bits[b]).sum(1, dtype=np.int64)
         fit = differ * (100 + percent) <= (n[a] + n[b]) * (100 - percent)
         if fit.any():
-            yield a[fit], b[fit]
+            yield a[fit], b[fit], differ[fit]
 
 
-def _candidates(tiles: DataFrame, percent: int, first_only: bool) -> DataFrame:
-    """Distinct pairs ``a``, ``b`` of different groups that pass the bounds.
-
-    With ``first_only``, each set comes with the first that it matches in a
-    tile, and all that match any with themselves."""
+def _candidates(tiles: DataFrame, percent: int, keep: str) -> DataFrame:
+    """Distinct pairs ``a``, ``b`` of different groups that pass the bounds:
+    ``all`` of them, or for each set in a tile only the ``first`` that it
+    matches, or the ``closest`` by their bitmaps. With ``first``, all sets that
+    match any come with themselves too."""
 
     def settle(parts: list[dict[str, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         tiles = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
-        doc, first, seen = tiles["doc"], np.full(len(tiles["doc"]), -1), np.zeros(len(tiles["doc"]), bool)
-        for a, b in _matches(tiles, percent):
-            if first_only:
-                first[b] = a  # later steps reach further back
+        doc = tiles["doc"]
+        partner, least, seen = np.full(len(doc), -1), np.full(len(doc), np.iinfo(np.int64).max), np.zeros(len(doc), bool)
+        for a, b, differ in _matches(tiles, percent):
+            if keep == "all":
+                yield _pairs(doc[a], doc[b])
+            elif keep == "first":
+                partner[b] = a  # later steps reach further back
                 seen[a] = seen[b] = True
             else:
-                yield _pairs(doc[a], doc[b])
-        led = np.flatnonzero(first >= 0)
-        yield _pairs(np.concatenate((doc[first[led]], doc[seen])), np.concatenate((doc[led], doc[seen])))
+                for one, other in ((a, b), (b, a)):  # no set occurs twice on one side of a step
+                    closer = differ < least[one]
+                    partner[one[closer]], least[one[closer]] = other[closer], differ[closer]
+        led = np.flatnonzero(partner >= 0)
+        one, other = doc[partner[led]], doc[led]
+        if keep == "closest":
+            one, other = np.minimum(one, other), np.maximum(one, other)
+        yield _pairs(np.concatenate((one, doc[seen])), np.concatenate((other, doc[seen])))
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[dict[str, np.ndarray]] = []
@@ -236,7 +247,7 @@ def link_similar(docs: DataFrame, percent: int = PERCENT, key: str = "doc_id", t
     sets = real.join(again, "doc", "left_anti")
 
     tiles = _tiles(sets, percent).checkpoint()
-    first = _candidates(tiles.withColumn("group", F.col("doc")), percent, first_only=True).checkpoint()
+    first = _candidates(tiles.withColumn("group", F.col("doc")), percent, "first").checkpoint()
     small = _if_small(first.select(F.explode(F.array("a", "b")).alias("doc")).distinct())
     shingles = append_columns(
         docs.join(small, "doc", "left_semi"), "text", "shingles binary", lambda: lambda rows: [(shingle_set(row).tobytes(),) for row in rows]
@@ -244,11 +255,21 @@ def link_similar(docs: DataFrame, percent: int = PERCENT, key: str = "doc_id", t
     shingles = shingles.select("doc", "shingles").checkpoint()
 
     links = _verified(first.where("a <> b"), shingles, percent).checkpoint()
-    groups = connected_components(links)
-    left = tiles.join(small, "doc", "left_semi").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
-    across = _candidates(left.withColumn("group", F.coalesce("component", "doc")), percent, first_only=False)
-    more = _verified(across, shingles, percent)
-    components = connected_components(links.union(more))
+    left = tiles.join(small, "doc", "left_semi").checkpoint()
+    # One link joins two groups, however many there are between them. So each set
+    # is first compared with the closest one outside its group, until that links
+    # nothing more, and only then with all outside its group.
+    keep = "closest"
+    while True:
+        components = connected_components(links)
+        grouped = left.join(components.withColumnRenamed("node", "doc"), "doc", "left").withColumn("group", F.coalesce("component", "doc"))
+        more = _verified(_candidates(grouped, percent, keep), shingles, percent).checkpoint()
+        found = not more.isEmpty()
+        links = links.union(more)
+        if keep == "all":
+            break
+        keep = "closest" if found else "all"
+    components = connected_components(links) if found else components
 
     named = copies.drop("count").join(components.withColumnRenamed("node", "first"), "first", "left")
     named = named.select("digest", F.coalesce("component", "first").alias("component_id"))
