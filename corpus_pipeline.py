@@ -25,9 +25,13 @@ def _apart(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Drops texts that the quality rules find bad, too short or repetitive."""
-    votes = quality.rate_texts(docs.select("text"))
-    return quality.judge(quality.rate_texts(_apart(docs)), votes).where("kept").select("document.*")
+    """Drops texts that the quality rules find bad, too short or repetitive.
+
+    Texts are rated once and written beside their votes, which the rules'
+    accuracies are learned from before anything is dropped."""
+    folder = run_dir(spark, "rated")
+    quality.rate_texts(_apart(docs)).select("document", "n_words", "n_repeat_words", "votes").write.parquet(folder)
+    return quality.judge(spark.read.parquet(folder)).where("kept").select("document.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
@@ -44,7 +48,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, location: str) ->
     """Keeps the document with the smallest id of each group of near copies."""
     groups = shingle_join.link_similar(docs)
     others = groups.where("component_id <> doc_id").select("doc_id").distinct().checkpoint()
-    return docs.join(F.broadcast(others) if others.count() <= BROADCAST_IDS else others, "doc_id", "left_anti").select(docs.columns)
+    others = F.broadcast(others) if others.count() <= BROADCAST_IDS else others
+    return docs.join(others, docs["doc_id"] == others["doc_id"], "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
