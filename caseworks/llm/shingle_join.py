@@ -13,6 +13,7 @@ that, only pairs between different groups remain to be compared.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ BITS = 512
 _SLOTS = 1 << 20
 _BLOCKS = 64
 _BROADCAST_ROWS = 2_000_000
+_PAIRS = 1 << 20
 
 
 def shingle_set(text: bytes | None, words: int = WORDS) -> np.ndarray:
@@ -164,7 +166,7 @@ def _candidates(tiles: DataFrame, percent: int, keep: str) -> DataFrame:
     matches, or the ``closest`` by their bitmaps. With ``first``, all sets that
     match any come with themselves too."""
 
-    def settle(parts: list[dict[str, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    def settle(parts: list[dict[str, np.ndarray]]) -> Iterator[np.ndarray]:
         tiles = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
         doc = tiles["doc"]
         partner, least, seen = np.full(len(doc), -1), np.full(len(doc), np.iinfo(np.int64).max), np.zeros(len(doc), bool)
@@ -185,6 +187,19 @@ def _candidates(tiles: DataFrame, percent: int, keep: str) -> DataFrame:
         yield _pairs(np.concatenate((one, doc[seen])), np.concatenate((other, doc[seen])))
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Long sets share many tiles, so pairs are combined before they leave the task."""
+        found, held = np.zeros((0, 2), np.int64), 0
+        for part in chain.from_iterable(compared(batches)):
+            found = np.concatenate((found, part))
+            if len(found) > 2 * held + _PAIRS:
+                found = np.unique(found, axis=0)
+                held = len(found)
+            if held > _PAIRS:
+                yield _pair_batch(found)
+                found, held = found[:0], 0
+        yield _pair_batch(np.unique(found, axis=0))
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[np.ndarray]]:
         waiting: list[dict[str, np.ndarray]] = []
         for batch in batches:
             if not batch.num_rows:
@@ -195,22 +210,25 @@ def _candidates(tiles: DataFrame, percent: int, keep: str) -> DataFrame:
             last = (columns["shingle"] == columns["shingle"][-1]) & (columns["band"] == columns["band"][-1])
             cut = int(np.argmax(last))
             if cut:
-                yield from settle([*waiting, {name: column[:cut] for name, column in columns.items()}])
+                yield settle([*waiting, {name: column[:cut] for name, column in columns.items()}])
                 waiting = []
             elif waiting and (waiting[-1]["shingle"][-1], waiting[-1]["band"][-1]) != (columns["shingle"][0], columns["band"][0]):
-                yield from settle(waiting)
+                yield settle(waiting)
                 waiting = []
             waiting.append({name: column[cut:] for name, column in columns.items()})
         if waiting:
-            yield from settle(waiting)
+            yield settle(waiting)
 
     dealt = tiles.repartition("shingle", "band").sortWithinPartitions("shingle", "band", "n", "doc")
     return dealt.mapInArrow(pairs, "a long, b long").distinct()
 
 
-def _pairs(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-    distinct = np.unique(np.stack([a, b], 1), axis=0) if len(a) else np.zeros((0, 2), np.int64)
-    return pa.record_batch({"a": distinct[:, 0].copy(), "b": distinct[:, 1].copy()})
+def _pairs(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.unique(np.stack([a, b], 1), axis=0) if len(a) else np.zeros((0, 2), np.int64)
+
+
+def _pair_batch(pairs: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"a": pairs[:, 0].copy(), "b": pairs[:, 1].copy()})
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -255,21 +273,20 @@ def link_similar(docs: DataFrame, percent: int = PERCENT, key: str = "doc_id", t
     shingles = shingles.select("doc", "shingles").checkpoint()
 
     links = _verified(first.where("a <> b"), shingles, percent).checkpoint()
-    left = tiles.join(small, "doc", "left_semi").checkpoint()
+    left = tiles.join(small, "doc", "left_semi")
     # One link joins two groups, however many there are between them. So each set
-    # is first compared with the closest one outside its group, until that links
-    # nothing more, and only then with all outside its group.
-    keep = "closest"
-    while True:
+    # is first compared with the closest one outside its group, twice, and only
+    # then with all that are still outside.
+    for keep in ("closest", "closest", "all"):
         components = connected_components(links)
         grouped = left.join(components.withColumnRenamed("node", "doc"), "doc", "left").withColumn("group", F.coalesce("component", "doc"))
-        more = _verified(_candidates(grouped, percent, keep), shingles, percent).checkpoint()
-        found = not more.isEmpty()
+        pairs = _candidates(grouped, percent, keep).checkpoint()
+        more = _verified(pairs, shingles, percent).checkpoint()
+        # Groups only grow, so a set that fits none outside its own is done.
+        left = left.join(_if_small(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()), "doc", "left_semi")
         links = links.union(more)
-        if keep == "all":
-            break
-        keep = "closest" if found else "all"
-    components = connected_components(links) if found else components
+    if not more.isEmpty():
+        components = connected_components(links)
 
     named = copies.drop("count").join(components.withColumnRenamed("node", "first"), "first", "left")
     named = named.select("digest", F.coalesce("component", "first").alias("component_id"))
