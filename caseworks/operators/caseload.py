@@ -161,21 +161,24 @@ def dashboard(cases: DataFrame, as_of=policy.AS_OF) -> DataFrame:
     )
 
 
-def flatten_dashboard(dash: DataFrame) -> DataFrame:
-    """The dashboard's maps as (dimension, label, n) rows."""
-    return dash.select(
-        F.explode(
-            F.array(
-                *[
-                    F.transform(
-                        F.map_entries(F.col(col)),
-                        lambda e, d=dim: F.struct(F.lit(d).alias("dimension"), e["key"].alias("label"), e["value"].alias("n")),
-                    )
-                    for dim, col in (("status", "by_status"), ("case_type", "by_type"), ("priority", "by_priority"))
-                ]
-            )
-        ).alias("a")
-    ).select(F.inline("a"))
+def dashboard_of_counts(counts: DataFrame) -> DataFrame:
+    """The dashboard from kept counts: (dimension, label, n), with the labels'
+    counts and, without a label, total, open, sla_breaches, closed_n and closed_us."""
+
+    def one(dimension: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("dimension") == dimension, F.col("n"))), F.lit(0).cast("decimal(38,0)"))
+
+    def labels(dimension: str) -> Column:
+        return F.collect_list(F.when(F.col("dimension") == dimension, F.struct("label", F.col("n").cast("long").alias("n"))))
+
+    totals = [one(c).cast("long").alias(c) for c in ("total", "open", "sla_breaches", "closed_n")]
+    folded = counts.agg(*totals, one("closed_us").alias("closed_us"), *[labels(column).alias(column) for column, _ in policy.DIMENSIONS])
+    maps = [
+        _zero_filled_map(F.col(column), domain).alias(name)
+        for name, (column, domain) in zip(("by_status", "by_type", "by_priority"), policy.DIMENSIONS)
+    ]
+    days = round_half_away_tenths(F.col("closed_us"), F.col("closed_n")).alias("avg_days_to_close")
+    return folded.select("total", "open", "sla_breaches", days, *maps)
 
 
 def officer_workload(cases: DataFrame, as_of=policy.AS_OF) -> DataFrame:

@@ -21,6 +21,7 @@ from caseworks.sources.tables import read_distinct, read_raw, table_path
 from caseworks.streaming import case_state as case_stream
 from caseworks.streaming import error_windows as error_stream
 from caseworks.streaming import flow_counters as flow_stream
+from caseworks.streaming import live_dashboard
 from caseworks.streaming import settings_tags as settings_stream
 
 
@@ -534,6 +535,13 @@ def stream_case_state(spark: SparkSession, location: str) -> DataFrame:
     return state.current_cases()
 
 
+def stream_dashboard(spark: SparkSession, location: str) -> DataFrame:
+    """The last report of the dashboard that follows the command stream."""
+    spark = prepare(spark)
+    source, folder = table_path(location, "command_log"), run_dir(spark, "stream_dashboard")
+    return live_dashboard.run(spark, source, folder, _cases(spark, location), _notes(spark, location)).report()
+
+
 def stream_with_settings(spark: SparkSession, location: str) -> DataFrame:
     spark = prepare(spark)
     return settings_stream.run(

@@ -14,7 +14,8 @@ delta holding only the cases that batch created or touched. Each micro-batch:
 * writes the delta, the notes it appends, its rejects and a one-row meta
   table (highest seq, case id and note id, and the latest base) under ``batch=<id>`` folders.
 
-The first batch and every ``compact_every``-th after it rewrite the base from base and deltas,
+The first batch writes the base. Every ``compact_every``-th after it writes those ranges of
+the base anew that deltas have changed, and a layout that says which batch wrote each range,
 so a batch never reads more than that many deltas. Batch ids are consecutive,
 so a batch opens the folders it needs without listing the earlier ones. The streaming checkpoint
 gives a batch id the same input on a re-run, and a re-run reads the state of
@@ -35,7 +36,7 @@ from caseworks.streaming.common import batch_folder, committed_batches, read_str
 
 META = "seq long, max_case_id long, max_note_id long, base long"
 DELTA = StructType([*CASES.fields, StructField("_v", LongType(), True)])
-STORED = StructType([*CASES.fields, StructField("_range", LongType(), True)])
+LAYOUT = "range long, batch long"
 COMPACT_EVERY = 20
 RANGE_BITS = 20  # about a million cases, or 100 MB, in a range
 
@@ -64,12 +65,34 @@ class CaseState:
         only those id ranges of the base."""
         rows = self.snapshot_cases
         if base >= 0:
-            rows = self.spark.read.schema(STORED).parquet(self.folder("base", base))
-            rows = (rows if ranges is None else rows.where(F.col("_range").isin(ranges))).drop("_range")
+            layout = self._layout(base)
+            wanted = layout if ranges is None else layout.keys() & set(ranges)
+            paths = [f"{self.folder('base', layout[r])}/_range={r}" for r in sorted(wanted)]
+            rows = self.spark.read.schema(CASES).parquet(*paths) if paths else self.spark.createDataFrame([], CASES)
         parts = rows.withColumn("_v", F.lit(base).cast("long"))
         deltas = [self.folder("cases", b) for b in range(base + 1, last + 1)]
         return parts.unionByName(self.spark.read.schema(DELTA).parquet(*deltas)) if deltas else parts
 
+    def _layout(self, base: int) -> dict[int, int]:
+        """Which batch wrote each range of a base: one entry for a million cases."""
+        if base < 0:
+            return {}
+        return {row["range"]: row["batch"] for row in self.spark.read.schema(LAYOUT).parquet(self.folder("layout", base)).collect()}
+
+    def _compact(self, batch_id: int, base: int) -> None:
+        """Merges the deltas since ``base`` into the ranges that they change."""
+        changed = None  # the snapshot isn't stored by ranges yet
+        if base >= 0:
+            deltas = self.spark.read.schema(DELTA).parquet(*[self.folder("cases", b) for b in range(base + 1, batch_id + 1)])
+            changed = [row["range"] for row in deltas.select(id_range("id").alias("range")).distinct().collect()]
+        rows = self._latest(self._cases_as_of(batch_id, base, changed)).withColumn("_range", id_range("id"))
+        rows.hint("rebalance", "_range").write.mode("overwrite").partitionBy("_range").parquet(self.folder("base", batch_id))
+        written = changed
+        if written is None:
+            written = [row["range"] for row in self._cases_as_of(batch_id, base).select(id_range("id").alias("range")).distinct().collect()]
+        layout = self._layout(base) | {r: batch_id for r in written}
+        self.spark.createDataFrame(sorted(layout.items()), LAYOUT).coalesce(1).write.mode("overwrite").parquet(self.folder("layout", batch_id))
+
     @staticmethod
     def _latest(versions: DataFrame) -> DataFrame:
         latest = versions.groupBy("id").agg(F.max_by(F.struct(*CASE_COLUMNS), "_v").alias("_row"))
@@ -83,7 +106,8 @@ class CaseState:
             return {"seq": None, "max_case_id": cases or 0, "max_note_id": notes or 0, "base": -1}
         return self.spark.read.schema(META).parquet(self.folder("meta", last)).collect()[0].asDict()
 
-    def apply(self, raw: DataFrame, batch_id: int) -> None:
+    def apply(self, raw: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Applies a batch; returns the rows of its cases before and after it."""
         meta = self.meta(batch_id - 1)
         base = meta["base"]
         commands = decode_commands(raw.distinct())
@@ -117,8 +141,7 @@ class CaseState:
         note_top = notes.agg(F.max("id")).collect()[0][0]
         seen = [x for x in (top, last_seq) if x is not None]
         if batch_id % self.compact_every == 0:
-            compacted = self._latest(self._cases_as_of(batch_id, base)).withColumn("_range", id_range("id"))
-            compacted.hint("rebalance", "_range").write.mode("overwrite").partitionBy("_range").parquet(self.folder("base", batch_id))
+            self._compact(batch_id, base)
             base = batch_id
         row = (
             max(seen) if seen else None,
@@ -127,6 +150,7 @@ class CaseState:
             base,
         )
         self.spark.createDataFrame([row], META).coalesce(1).write.mode("overwrite").parquet(self.folder("meta", batch_id))
+        return touched, delta.drop("_v")
 
     def current_cases(self) -> DataFrame:
         last = max(self.committed(), default=-1)

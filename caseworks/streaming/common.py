@@ -7,15 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caseworks.sources import sinks
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_rocksdb(spark: SparkSession) -> None:
-    """Keeps large streaming state (seen keys) on local disk instead of the
-    JVM heap."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-
-
 def stream_path(spark: SparkSession, path: str) -> str:
     """The file source watches folders. A single file is read through a glob
     that matches only that file, so its folder serves as the base path."""

@@ -3,8 +3,8 @@
 The settings table (four rows, it does not grow) is re-read for every
 micro-batch. When a read fails, the batch uses the last copy read
 successfully, which is also kept under the output folder so that a restart
-has it. Requests are deduplicated by ``seq`` in streaming state, and each
-batch writes its own folder, so a restart writes no row twice.
+has it. The ``seq`` values seen are kept as ranges, and each batch writes its
+own folder, so neither a redelivery nor a restart writes a row twice.
 """
 
 from __future__ import annotations
@@ -13,19 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseworks.operators.settings import settings_as_of, settings_columns, tag_with_values
 from caseworks.sources.schemas import REQUESTS, SETTINGS
-from caseworks.streaming.common import (
-    batch_folder,
-    committed_batches,
-    read_stream,
-    run_until_done,
-    trigger_options,
-    use_rocksdb,
-)
+from caseworks.streaming.common import batch_folder, committed_batches, read_stream, run_until_done, trigger_options
+from caseworks.streaming.seen_keys import SeenKeys
 
 
 class SettingsTagger:
     def __init__(self, spark: SparkSession, settings_path: str, out: str):
         self.spark, self.settings_path, self.out = spark, settings_path, out
+        self.seen = SeenKeys(spark, out)
         self.last_good: list | None = None
         self.failed_reads = 0
 
@@ -62,8 +57,9 @@ class SettingsTagger:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         events = batch.select("seq", "started_at", "flow", "http_status")
-        tagged = settings_columns(tag_with_values(events, self.settings_rows()))
+        tagged = settings_columns(tag_with_values(self.seen.fresh(events, batch_id), self.settings_rows()))
         tagged.write.mode("overwrite").parquet(batch_folder(f"{self.out}/tagged", batch_id))
+        self.seen.remember(events, batch_id)
 
 
 def start(
@@ -75,11 +71,9 @@ def start(
     interval: str = "10 seconds",
     files_per_trigger: int | None = None,
 ):
-    use_rocksdb(spark)
     tagger = SettingsTagger(spark, settings_path, out)
     query = (
         read_stream(spark, source, REQUESTS, files_per_trigger)
-        .dropDuplicates(["seq"])
         .writeStream.foreachBatch(tagger.apply)
         .option("checkpointLocation", f"{out}/_checkpoint")
         .trigger(**trigger_options(available_now, interval))
