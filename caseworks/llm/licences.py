@@ -2,10 +2,11 @@
 
 Single lines, and lines of a paragraph read together, become sparse sets of words
 and word pairs. Logistic regression gives each a licence family or none, with a
-probability scaled on notices that training had not seen. A notice counts as
+probability scaled on notices that training had not seen. Notices of licences
+outside the families have a class of their own, ``unknown``. A notice counts as
 confirmed if it also holds most of what one of the family's templates says.
-Everything here is DataFrame code; the model is a small table of weights that
-the passages are joined to.
+Everything here is DataFrame code. The model's weights stand in the plan as a
+constant and are summed inside each row, so only found notices leave it.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ import json
 import math
 import re
 from collections import Counter
+from collections.abc import Callable
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-NONE = "none"
+NONE, UNKNOWN = "none", "unknown"
 
 # Short notices as projects and sites print them, by licence family.
 NOTICES = {
@@ -51,7 +53,7 @@ NAMES = {
     "cc-by-nc": ["CC BY-NC", "CC BY-NC 4.0"], "cc-by-sa": ["CC BY-SA", "CC BY-SA 4.0"], "cc0": ["CC0", "CC0 1.0"], "gpl": ["GPL", "GPLv2", "GPLv3"],
     "lgpl": ["LGPL", "LGPLv3"], "mit": ["MIT"], "mpl": ["MPL", "MPL 2.0"],
 }
-PHRASES = ["Distributed under {}.", "Shared under the {} license.", "Publicado bajo la licencia {}.", "Lizenziert unter der {}-Lizenz.", "Distribué sous licence {}."]
+PHRASES = ["SPDX-License-Identifier: {}", "Distributed under {}.", "Shared under the {} license.", "Publicado bajo la licencia {}.", "Lizenziert unter der {}-Lizenz.", "Distribué sous licence {}."]
 for _family, _names in NAMES.items():
     NOTICES[_family] += [phrase.format(name) for name in _names for phrase in PHRASES]
 NOTICES["proprietary"] += ["Todos los derechos reservados.", "Alle Rechte vorbehalten.", "Tous droits réservés."]
@@ -61,15 +63,36 @@ OTHER += [
     "Der Mann, der mit der Bahn kam, ist mit ihr befreundet.", "Auch mit ein wenig Geduld und mit viel Zeit geht es nicht.", "Das Haus mit dem Garten liegt auf der Höhe.", "Wir sind mit den Gästen und mit euch zufrieden.",
     "Le livre a été distribué dans tous les pays.", "The Apache helicopter landed by the river.", "A professor at MIT shared the results under embargo.", "The food was distributed under the bridge by 4 people.",
 ]
+# Licences outside the families, from which the model learns what any notice looks like.
+FURTHER_NAMES = [
+    "Eclipse Public License 2.0", "EPL-2.0", "Boost Software License, Version 1.0", "BSL-1.0", "Artistic License 2.0", "ISC License", "zlib License",
+    "European Union Public Licence 1.2", "SIL Open Font License, Version 1.1", "Common Development and Distribution License 1.0", "Python Software Foundation License",
+    "Microsoft Public License", "PostgreSQL License", "Open Database License", "Academic Free License 3.0", "Open Software License 3.0", "Unlicense",
+]
+FURTHER_NOTICES = [
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+    "This is free and unencumbered software released into the public domain.",
+    "This software is provided as is, without any express or implied warranty. Permission is granted to anyone to use this software for any purpose.",
+    *(phrase.format(name) for name in FURTHER_NAMES for phrase in ("Licensed under the {}.", "Distributed under the {}.", "Released under the {}.", "SPDX-License-Identifier: {}")),
+]
+LICENCE = ["license", "licence", "licencia", "lizenz"]
 _OTHERS = 10  # passages without a notice for each one with, other than in training
 _TOGETHER = 8  # lines of a long paragraph that are read together
 
 
+def words(text: Column) -> Column:
+    """The words of a text, in lower case."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+
+
 def grams(text: Column) -> Column:
     """The distinct words of a text, in lower case, and its pairs of neighbours."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
-    pairs = F.zip_with(F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(F.concat(words, pairs))
+
+    def with_pairs(found: Column) -> Column:
+        first, second = F.slice(found, F.lit(1), F.greatest(F.size(found) - 1, F.lit(0))), F.slice(found, F.lit(2), F.size(found))
+        return F.array_distinct(F.concat(found, F.zip_with(first, second, lambda a, b: F.concat_ws(" ", a, b))))
+
+    return _named(words(text), with_pairs)
 
 
 def _passages(text: Column) -> Column:
@@ -95,35 +118,39 @@ def _passages(text: Column) -> Column:
         )
         return F.flatten(F.transform(F.filter(blocks, lambda block: block["count"] > 0), parts))
 
-    # As a lambda's argument, the lines are split once and not for each use.
-    return F.transform(F.array(F.split(text, "\n")), together)[0]
+    return _named(F.split(text, "\n"), together)
 
 
-def _table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A small table from rows that stand in the plan as one constant."""
-    names = [column.split()[0] for column in schema.split(", ")]
-    constant = json.dumps([dict(zip(names, row)) for row in rows])
-    return spark.range(1).select(F.inline(F.from_json(F.lit(constant), f"array<struct<{schema.replace(' ', ': ').replace(',:', ',')}>>")))
+def _constant(value: object, schema: str) -> Column:
+    """A small table or map that stands in the plan as one constant."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
 
 
 def _paragraphs(spark: SparkSession, rows: list[tuple[str, str]]) -> DataFrame:
-    return _table(spark, rows, "family string, paragraph string")
+    table = [{"family": family, "paragraph": text} for family, text in rows]
+    return spark.range(1).select(F.inline(_constant(table, "array<struct<family: string, paragraph: string>>")))
+
+
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 class LicenceModel:
     """Weights for each gram and family, and the scale of the probabilities."""
 
     def __init__(self, spark: SparkSession, notices: dict[str, list[str]] | None = None, other: list[str] | None = None):
-        notices, other = notices or NOTICES, other or OTHER
+        notices, other = {**(notices or NOTICES), UNKNOWN: FURTHER_NOTICES}, other or OTHER
         self.families = [NONE, *sorted(notices)]
-        self.templates = _paragraphs(spark, [(family, text) for family, texts in notices.items() for text in texts])
+        templates = _paragraphs(spark, [(family, text) for family, texts in notices.items() for text in texts])
+        self.templates = [row.asDict() for row in templates.select("family", grams(F.col("paragraph")).alias("held")).collect()]
         rows = [(NONE, text) for text in other] + [(family, text) for family in sorted(notices) for text in notices[family]]
         unseen = rows[::5]
         self._fit(spark, [row for row in rows if row not in unseen])
         self.scale = self._calibrated(spark, unseen)
         self._fit(spark, rows)
         self.intercepts[0] += math.log(_OTHERS) / self.scale
-        self.telling = self._telling_words([row["held"] for row in self.templates.select(grams(F.col("paragraph")).alias("held")).collect()], Counter(re.findall(r"\w+", " ".join(other).lower())))
+        self.telling = self._telling_words(Counter(re.findall(r"\w+", " ".join(other).lower())))
 
     def _fit(self, spark: SparkSession, rows: list[tuple[str, str]]) -> None:
         # Each notice also beside another sentence, which doesn't speak against it.
@@ -137,32 +164,54 @@ class LicenceModel:
         matrix = fitted.coefficientMatrix.toArray().T.tolist()
         self._weights = {gram: row + [0.0] * (len(self.families) - len(row)) for gram, row in zip(words.vocabulary, matrix) if any(row)}
 
-    def weights(self, spark: SparkSession) -> DataFrame:
-        """``gram`` and one weight column for each family; a few hundred rows."""
-        table = _table(spark, list(self._weights.items()), "gram string, w array<double>")
-        return table.select("gram", *(F.col("w")[i].alias(f"w{i}") for i in range(len(self.families))))
-
-    def _telling_words(self, templates: list[list[str]], ordinary: Counter[str]) -> list[str]:
-        """Words of which each passage that can get a family or holds a whole
-        template has at least one: all the others' weights together can't
-        outdo the start that no family has. Short and frequent words are avoided."""
-        gains = {gram: [max(0.0, w - row[0]) for w in row[1:]] for gram, row in self._weights.items()}
-        needed = [self.intercepts[0] - start - 1e-6 for start in self.intercepts[1:]]
-        strength: dict[str, float] = {word: 0.0 for held in templates for word in held if " " not in word}
-        for gram, gain in gains.items():
-            for word in gram.split():
-                strength[word] = max(strength.get(word, 0.0), *gain)
-        others: set[str] = set()
-        for word in sorted(strength, key=lambda word: (len(word) > 4, strength[word] / (1 + ordinary[word]), word)):
-            tried = others | {word}
-            reached = map(sum, zip([0.0] * len(needed), *(gain for gram, gain in gains.items() if tried.issuperset(gram.split()))))
-            if all(x < y for x, y in zip(reached, needed)) and not any(tried.issuperset(" ".join(held).split()) for held in templates):
-                others = tried
-        return sorted(strength.keys() - others)
+    def _telling_words(self, ordinary: Counter[str]) -> list[str]:
+        """The words for licence, and a few others of which each training notice
+        has at least one, and two if it has two long ones that no ordinary sentence
+        uses. Numbers never count."""
+        left, wanted = [], []
+        for template in self.templates:
+            held = {gram for gram in template["held"] if gram[:-1].isalpha()}
+            own = {word for word in held if len(word) > 4 and not ordinary[word]}
+            left.append(own or held)
+            wanted.append(min(2, len(own)) or 1)
+        telling = list(LICENCE)
+        while any(wanted):
+            covered = Counter(word for held, more in zip(left, wanted) if more for word in held.difference(telling))
+            telling.append(max(covered, key=lambda word: (covered[word] / (1 + ordinary[word]) ** 2, len(word), word)))
+            wanted = [more - (telling[-1] in held) if more else 0 for held, more in zip(left, wanted)]
+        return telling
 
     def may_name(self, text: Column) -> Column:
-        """False only for texts in which ``scan`` can't find a notice."""
-        return F.lower(text).rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(self.telling)})(?![\p{{L}}\p{{N}}])")
+        """Whether a text has any telling word. Without one, it holds no notice."""
+        return F.arrays_overlap(words(text), F.array(*map(F.lit, self.telling)))
+
+    def judge(self, passage: Column) -> Column:
+        """A passage's most likely ``predicted`` family, its ``probability``, and
+        the words and pairs ``held`` that the model or a template knows."""
+        none = [0.0] * len(self.families)
+        known = {gram: none for template in self.templates for gram in template["held"]} | self._weights
+        weights, vocabulary = _constant(known, "map<string, array<double>>"), _constant(sorted(known), "array<string>")
+        start = _constant(self.intercepts, "array<double>")
+
+        def likeliest(held: Column, odds: Column) -> Column:
+            best = F.array_max(odds)
+            family = F.element_at(F.array(*map(F.lit, self.families)), F.array_position(odds, best).cast("int"))
+            share = best / F.aggregate(odds, F.lit(0.0), lambda a, b: a + b)
+            return F.struct(family.alias("predicted"), share.alias("probability"), held.alias("held"))
+
+        def rated(held: Column) -> Column:
+            scores = F.aggregate(held, start, lambda sums, gram: F.zip_with(sums, weights[gram], lambda a, b: a + b))
+            return _named(F.transform(scores, lambda x: F.exp(self.scale * x)), lambda odds: likeliest(held, odds))
+
+        return _named(F.array_intersect(grams(passage), vocabulary), rated)
+
+    def nearest(self, held: Column, family: Column) -> Column:
+        """The largest ``share`` of a template's words and pairs that is held, and
+        the family ``of`` that template; of one family's templates unless null."""
+        templates = _constant(self.templates, "array<struct<family: string, held: array<string>>>")
+        fitting = F.filter(templates, lambda x: family.isNull() | (x["family"] == family))
+        share = lambda x: F.size(F.array_intersect(x["held"], held)) / F.size(x["held"])
+        return F.array_max(F.transform(fitting, lambda x: F.struct(share(x).alias("share"), x["family"].alias("of"))))
 
     def _calibrated(self, spark: SparkSession, unseen: list[tuple[str, str]]) -> float:
         """The factor on the scores that makes unseen notices most likely."""
@@ -185,40 +234,27 @@ def scan(docs: DataFrame, model: LicenceModel, min_probability: float = 0.5, min
 
     Each line is judged alone. A notice that only shows when lines of a
     paragraph are read together gives one row for each paragraph and family.
-    Notices of which no family has enough probability are ``unknown``, as are
-    passages that are probably none but hold a whole template. Null and empty
-    texts have none. Repeated rows stay repeated.
+    Notices of other licences are ``unknown``, as are those of which no family
+    has enough probability. Null and empty texts have none. Repeated rows stay
+    repeated.
     """
-    spark = docs.sparkSession
+
+    def judged(passage: Column) -> Column:
+        return F.struct(passage["block"], passage["paragraph"], passage["lines"], model.judge(passage["passage"]).alias("verdict"))
+
     texts = docs.select(F.col(key), F.col(text).alias("text")).where(model.may_name(F.col("text")))
-    texts = texts.withColumn("row", F.monotonically_increasing_id())
-    passages = texts.select("row", key, F.inline(_passages(F.col("text")))).where(model.may_name(F.col("passage")))
-    place = ["row", key, "block", "paragraph", "lines"]
-    found = passages.select(*place, F.explode(grams(F.col("passage"))).alias("gram"))
-
-    count = len(model.families)
-    sums = found.join(F.broadcast(model.weights(spark)), "gram").groupBy(place).agg(*(F.sum(f"w{i}").alias(f"w{i}") for i in range(count)))
-    odds = F.array(*(F.exp(F.lit(model.scale) * (F.col(f"w{i}") + F.lit(model.intercepts[i]))) for i in range(count)))
-    sums = sums.select(*place, odds.alias("odds"))
-    best = F.array_max("odds")
-    named = F.element_at(F.array(*map(F.lit, model.families)), F.array_position("odds", best).cast("int"))
-    predicted = sums.select(*place, named.alias("predicted"), (best / F.aggregate("odds", F.lit(0.0), lambda a, b: a + b)).alias("probability"))
-
-    templates = model.templates.withColumn("template", F.col("paragraph")).withColumn("grams", grams(F.col("template")))
-    templates = templates.select("template", F.col("family").alias("of"), F.size("grams").alias("size"), F.explode("grams").alias("gram"))
-    shares = found.join(F.broadcast(templates), "gram").groupBy(*place, "template", "of").agg((F.count("*") / F.first("size")).alias("share"))
-    shares = shares.groupBy(place).agg(F.map_from_entries(F.collect_list(F.struct("template", F.struct("of", "share")))).alias("held"))
-
-    joined = predicted.join(shares, place)
-    sure = (F.col("predicted") != NONE) & (F.col("probability") >= min_probability)
-    of_family = F.filter(F.map_values("held"), lambda x: ~sure | (x["of"] == F.col("predicted")))
-    nearest = F.array_max(F.transform(of_family, lambda x: F.struct(x["share"].alias("share"), x["of"].alias("of"))))
-    share = F.coalesce(nearest["share"], F.lit(0.0))
-    result = joined.select(
-        *place, "predicted", F.coalesce(nearest["of"], "predicted").alias("near"), F.when(sure, F.col("predicted")).otherwise("unknown").alias("family"), "probability", share.alias("template_share"), (sure & (share >= min_template)).alias("confirmed")
+    passages = F.filter(_passages(F.col("text")), lambda passage: model.may_name(passage["passage"]))
+    notices = F.filter(F.transform(passages, judged), lambda passage: passage["verdict"]["predicted"] != NONE)
+    found = texts.withColumn("row", F.monotonically_increasing_id()).select("row", key, F.inline(notices))
+
+    sure = (F.col("verdict.predicted") != UNKNOWN) & (F.col("verdict.probability") >= min_probability)
+    found = found.withColumn("family", F.when(sure, F.col("verdict.predicted")))
+    found = found.select("*", F.inline(F.array(model.nearest(F.col("verdict.held"), F.col("family")))))
+    found = found.select(
+        "row", key, "block", "paragraph", "lines", F.col("of").alias("near"), F.coalesce("family", F.lit(UNKNOWN)).alias("family"), "verdict.probability",
+        F.col("share").alias("template_share"), (F.col("family").isNotNull() & (F.col("share") >= min_template)).alias("confirmed"),
     )
-    result = result.where((F.col("predicted") != NONE) | (F.col("template_share") >= 1))
-    return _narrowest(result).select(key, "paragraph", "lines", "family", "probability", "template_share", "confirmed")
+    return _narrowest(found).select(key, "paragraph", "lines", "family", "probability", "template_share", "confirmed")
 
 
 def _narrowest(found: DataFrame) -> DataFrame:

@@ -232,6 +232,23 @@ def test_licence_job_returns_unconfirmed_and_unknown_notices(shipped, licence_mo
     assert sorted((row["doc_id"], row["family"], row["confirmed"]) for row in strict) == [(0, "unknown", False), (1, "unknown", False)]
 
 
+def test_licences_outside_the_families_are_unknown(shipped, licence_model):
+    # Made-up documents; no training notice names the last two licences.
+    notices = [
+        "Licensed under the Eclipse Public License 2.0.", "Distributed under the Boost Software License, Version 1.0.", "Licensed under the Artistic License 2.0",
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.",
+        "This is free and unencumbered software released into the public domain.", "Licensed under the Foxglove Public License 1.1.", "Released under the Harbour Software License, Version 3.0.",
+    ]
+    plain = [
+        "Her driving licence was renewed in spring.", "The shop lost its license to sell fireworks.", "A fishing license costs ten euros.", "He was released under strict conditions.",
+        "The software was distributed to all the schools.", "Permission to enter was granted to anyone with a ticket.",
+    ]
+    rows = licences.scan(frame(shipped, [*notices, *plain, "SPDX-License-Identifier: MIT"]), licence_model).collect()
+    families = {row["doc_id"]: row["family"] for row in rows}
+    assert families == dict.fromkeys(range(len(notices)), "unknown") | {len(notices) + len(plain): "mit"}
+    assert not any(row["confirmed"] for row in rows if row["family"] == "unknown")
+
+
 def test_licence_notices_without_usual_words_are_found(shipped, licence_model):
     # Made-up notices, and sentences that are none.
     notices = {"Shared under CC BY 4.0.": "cc-by", "Distributed under GPLv3.": "gpl", "Bajo la licencia MIT.": "mit", "Lizenziert unter der Apache-Lizenz": "apache"}
