@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseworks import policy
-from caseworks.operators import assignment, attachments, caseload, outlook, quality, queue, queue_log, records, seeding, traffic, workflow
+from caseworks.operators import assignment, attachments, caseload, incidents, outlook, quality, queue, queue_log, records, seeding, traffic, workflow
 from caseworks.operators import settings as settings_ops
 from caseworks.plans.ordering import stable
 from caseworks.session import prepare, run_dir
@@ -497,6 +497,10 @@ def flow_counters(spark: SparkSession, location: str) -> DataFrame:
     return traffic.flow_counters(_requests(spark, location, ["flow", "http_status"]))
 
 
+def detect_incidents(spark: SparkSession, location: str) -> DataFrame:
+    return incidents.detect_incidents(_requests(spark, location, ["flow", "started_at", "finished_at", "http_status"]))
+
+
 def hot_cases_top_k(spark: SparkSession, location: str) -> DataFrame:
     return traffic.hot_cases_top_k(_requests(spark, location, ["case_id", "http_status"]))
 
