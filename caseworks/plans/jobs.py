@@ -21,7 +21,7 @@ from caseworks.sources.tables import read_distinct, read_raw, table_path
 from caseworks.streaming import case_state as case_stream
 from caseworks.streaming import error_windows as error_stream
 from caseworks.streaming import flow_counters as flow_stream
-from caseworks.streaming import live_dashboard
+from caseworks.streaming import live_dashboard, ordered_replay, settings_history
 from caseworks.streaming import settings_tags as settings_stream
 
 
@@ -539,6 +539,15 @@ def stream_case_state(spark: SparkSession, location: str) -> DataFrame:
     return state.current_cases()
 
 
+def stream_ordered_replay(spark: SparkSession, location: str) -> DataFrame:
+    """The cases after a command stream in any order, put back in order."""
+    spark = prepare(spark)
+    source, folder = table_path(location, "command_log"), run_dir(spark, "stream_ordered_replay")
+    replay = ordered_replay.run(spark, source, folder, _cases(spark, location), _notes(spark, location))
+    replay.finish()
+    return replay.cases.current_cases()
+
+
 def stream_dashboard(spark: SparkSession, location: str) -> DataFrame:
     """The last report of the dashboard that follows the command stream."""
     spark = prepare(spark)
@@ -553,6 +562,13 @@ def stream_with_settings(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def stream_settings_as_of(spark: SparkSession, location: str) -> DataFrame:
+    """Requests tagged with the settings of their time, from streams of both."""
+    spark = prepare(spark)
+    requests, patches = (table_path(location, t) for t in ("requests", "setting_patches"))
+    return settings_history.run(spark, requests, patches, run_dir(spark, "stream_settings_as_of"), _settings(spark, location)).output()
+
+
 def stream_error_rate_windows(spark: SparkSession, location: str) -> DataFrame:
     spark = prepare(spark)
     return error_stream.run(spark, table_path(location, "requests"), run_dir(spark, "stream_error_rate_windows"))
