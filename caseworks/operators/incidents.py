@@ -29,11 +29,14 @@ def _at_rank(counts: DataFrame, value: str, rank: Column) -> DataFrame:
 
 def median_waits(answered: DataFrame) -> DataFrame:
     """Per ``flow``, the exact median of ``wait`` (the lower one of two), from
-    counts of coarse values first and then of the values inside one of them."""
+    counts of coarse values first and then of the values inside one of them.
+
+    Steps that give one row per flow are broadcast: a join that deals requests by
+    flow would bring all those of the busiest one to a single task."""
     rows = answered.select("flow", "wait", F.shiftright("wait", _FINE_BITS).alias("coarse"))
     middle = F.expr("(sum(count) OVER (PARTITION BY flow) + 1) div 2")
     coarse = _at_rank(rows.groupBy("flow", "coarse").count(), "coarse", middle)
-    fine = rows.join(coarse, ["flow", "coarse"]).groupBy("flow", "wait", "rank").count()
+    fine = rows.join(F.broadcast(coarse), ["flow", "coarse"]).groupBy("flow", "wait", "rank").count()
     return _at_rank(fine, "wait", F.col("rank")).select("flow", F.col("wait").alias("median"))
 
 
@@ -49,7 +52,8 @@ def detect_incidents(requests: DataFrame) -> DataFrame:
     answered = requests.where("http_status IS NOT NULL AND finished_at IS NOT NULL")
     wait = F.unix_micros("finished_at") - F.unix_micros("started_at")
     answered = answered.select("flow", "started_at", "seq", "http_status", wait.alias("wait"))
-    placed = number_within(answered, ["flow"], ["started_at", "seq"], "place").join(median_waits(answered), "flow")
+    placed = number_within(answered, ["flow"], ["started_at", "seq"], "place")
+    placed = placed.join(F.broadcast(median_waits(answered)), "flow")
 
     failures = F.when(~is_ok(F.col("http_status")), F.lit("failures"))
     slow = F.when(F.col("wait") > SLOWDOWN * F.col("median"), F.lit("slow"))

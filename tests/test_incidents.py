@@ -1,12 +1,15 @@
 """Incidents against a model that goes through the requests one by one."""
 
 import random
+import re
 from datetime import datetime, timedelta
 
 import pytest
 
+from caseworks.operators import incidents
 from caseworks.operators.incidents import detect_incidents
 from caseworks.plans import jobs
+from caseworks.plans.ordering import stable
 from caseworks.sources.tables import read_distinct
 
 COLUMNS = ["seq", "flow", "started_at", "finished_at", "http_status"]
@@ -66,3 +69,23 @@ def test_no_requests_no_incidents(spark):
 def test_incidents_of_the_log_equal_the_model(spark, root, folder):
     rows = read_distinct(spark, f"{root}/{folder}", "requests", COLUMNS).collect()
     assert sorted(map(tuple, jobs.detect_incidents(spark, f"{root}/{folder}").collect())) == modelled(rows)
+
+
+def test_no_task_gets_all_requests_of_a_flow(spark, root, monkeypatch):
+    """The medians join the requests without dealing these by flow."""
+    plans = []
+
+    def seen(frame):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return stable(frame)
+
+    monkeypatch.setattr(incidents, "stable", seen)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # large tables are not broadcast by their size either
+    try:
+        jobs.detect_incidents(spark, f"{root}/sf0.01")
+    finally:
+        spark.conf.set(threshold, before)
+    joins = re.findall(r"(\w+Join) \[flow#\d+(?:, coarse#\d+L)?\]", "".join(plans))
+    assert joins and set(joins) == {"BroadcastHashJoin"}
