@@ -66,7 +66,7 @@ class SettingsHistory:
         self.updates.settle(counted(history), batch_id)
 
         events = requests.select(*EVENT)
-        tagged = settings_as_of(self.seen_requests.fresh(events, batch_id), self.settings, history)
+        tagged = settings_as_of(self.seen_requests.fresh(events, batch_id), self.settings, history, repeated=False)
         tagged.write.mode("overwrite").parquet(self.folder("tagged", batch_id))
         self.seen_requests.remember(events, batch_id)
 
@@ -75,7 +75,7 @@ class SettingsHistory:
         if since is not None and since <= before:
             first = bisect_left(range(batch_id), since, key=self._newest)
             written = self._current(first, batch_id - 1).where(F.col("started_at") >= F.timestamp_micros(F.lit(since)))
-            changed = settings_as_of(written, self.settings, history).subtract(written)
+            changed = settings_as_of(written, self.settings, history, repeated=False).subtract(written)
             changed.withColumn("_v", F.lit(batch_id)).write.mode("overwrite").parquet(self.folder("corrected", batch_id))
         newest = events.agg(F.greatest(F.max(F.unix_micros("started_at")), F.lit(before)).alias("newest"))
         newest.write.mode("overwrite").parquet(self.folder("newest", batch_id))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from caseworks.operators.settings import settings_as_of
 from caseworks.plans import jobs
 from caseworks.sources.decoding import decode_setting_patches
-from caseworks.sources.schemas import CASE_NOTES, CASES, COMMAND_LOG, REQUESTS, SETTINGS
+from caseworks.sources.schemas import CASE_NOTES, CASES, COMMAND_LOG, REQUESTS, SETTING_PATCHES, SETTINGS
 from caseworks.sources.tables import read_distinct, read_raw
 from caseworks.streaming import kept_rows, ordered_replay, settings_history
 from tests.compare import rows_of_spark
@@ -111,6 +111,23 @@ def test_late_updates_correct_tagged_requests(spark, tmp_path, monkeypatch):
         assert rows_of_spark(history.output()) == rows_of_spark(want), batch
 
 
+def test_arriving_requests_are_searched_for_copies_once(spark, tmp_path, monkeypatch):
+    """A second search would keep all requests of a task in memory again."""
+    plans = []
+
+    def seen(*args, **options):
+        tagged = settings_as_of(*args, **options)
+        plans.append(tagged._jdf.queryExecution().executedPlan().toString())
+        return tagged
+
+    monkeypatch.setattr(settings_history, "settings_as_of", seen)
+    history = settings_history.SettingsHistory(spark, str(tmp_path), spark.createDataFrame([("loadgen", True, 10, START)], SETTINGS))
+    asked = [(k, START, None, "search", "GET", "/", None, 200) for k in (1, 2, 2)]
+    history.apply(spark.createDataFrame(asked, REQUESTS), spark.createDataFrame([], SETTING_PATCHES), 0)
+    assert history.output().count() == 2
+    assert [p.count("HashAggregate(keys=[seq#") for p in plans] == [2]  # in each task, then over all
+
+
 def test_two_streams_end_like_the_settings_job(spark, tmp_path):
     asked = _files(spark, "requests", 3, str(tmp_path / "requests"))
     changed = _files(spark, "setting_patches", 3, str(tmp_path / "patches"))
